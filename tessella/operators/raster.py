@@ -120,7 +120,8 @@ def fill_pixels(shapes: DataFrame, key: str, x0: float, y0: float, span_x: float
         )
 
     rows = rows.withColumn("_px", F.array_distinct(F.flatten(F.transform("_sp", span_pixels))))
-    return rows.select(key, F.explode("_px").alias("px").cast("int"), F.col("py").cast("int"))
+    rows = rows.select(key, F.explode("_px").alias("px"), "py")
+    return rows.select(key, F.col("px").cast("int"), F.col("py").cast("int"))
 
 
 def outline_pixels(segments: DataFrame, g: Grid, key: str | None = None) -> DataFrame:
