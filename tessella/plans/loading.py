@@ -283,3 +283,20 @@ def swath_to_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     pts = swath_points(L.read_table(spark, sf_dir, "granules"), L.read_table(spark, sf_dir, "swath_rows"))
     path = _store(spark, pts, "swath_points")
     return spark.read.parquet(path)
+
+
+def landmark_geojson_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landmarks written as GeoJSON feature lines, then read back as a layer."""
+    from tessella.sources.geojson import read_features, write_features
+
+    lm = L.read_table(spark, sf_dir, "landmarks")
+    layer = G.with_polygon_wkt(lm, "geom_wkt").where(F.col("error").isNull())
+    path = new_table_path(spark, "landmarks_geojson")
+    write_features(layer, path, ["landmark_id", "fullname", "mtfcc"])
+    back = read_features(spark, path, "landmark_id BIGINT, fullname STRING, mtfcc STRING")
+    v = G.vertices_of(F.col("parts"))
+    b = G.bbox_cols(v)
+    return back.select(
+        "landmark_id", "fullname", "mtfcc", "kind", G.vertex_count(F.col("parts")).alias("vertex_count"),
+        b["xmin"].alias("xmin"), b["ymin"].alias("ymin"), b["xmax"].alias("xmax"), b["ymax"].alias("ymax"),
+    )
