@@ -217,8 +217,8 @@ def z_key(x: str, y: str, box, bits: int = 16) -> F.Column:
     null outside ``box``."""
     x0, y0, x1, y1 = box
     full = (1 << bits) - 1
-    gx = F.least(F.lit(full), F.floor((F.col(x) - F.lit(x0)) / F.lit(x1 - x0) * F.lit(1 << bits))).cast("long")
-    gy = F.least(F.lit(full), F.floor((F.col(y) - F.lit(y0)) / F.lit(y1 - y0) * F.lit(1 << bits))).cast("long")
+    gx = F.least(F.lit(full), F.floor((F.col(x) - F.lit(x0)) / F.lit(round(x1 - x0, 9)) * F.lit(1 << bits))).cast("long")
+    gy = F.least(F.lit(full), F.floor((F.col(y) - F.lit(y0)) / F.lit(round(y1 - y0, 9)) * F.lit(1 << bits))).cast("long")
     inside = (F.col(x) >= x0) & (F.col(x) <= x1) & (F.col(y) >= y0) & (F.col(y) <= y1)
 
     def bit(v, b):

@@ -32,11 +32,13 @@ class Grid:
 
     @property
     def span_x(self) -> float:
-        return self.xmax - self.xmin
+        """Width in degrees, rounded to the precision the bounds are written
+        in, so it equals the decimal difference (0.56, not 0.5600000000000023)."""
+        return round(self.xmax - self.xmin, 9)
 
     @property
     def span_y(self) -> float:
-        return self.ymax - self.ymin
+        return round(self.ymax - self.ymin, 9)
 
 
 def _c(v) -> Column:
@@ -51,11 +53,11 @@ def inside_grid(x, y, g: Grid, strict: bool = False) -> Column:
 
 
 def pixel_x(x, g: Grid) -> Column:
-    return F.least(F.lit(g.w - 1), F.floor((_c(x) - F.lit(g.xmin)) / F.lit(g.xmax - g.xmin) * F.lit(g.w))).cast("int")
+    return F.least(F.lit(g.w - 1), F.floor((_c(x) - F.lit(g.xmin)) / F.lit(g.span_x) * F.lit(g.w))).cast("int")
 
 
 def pixel_y(y, g: Grid) -> Column:
-    return F.least(F.lit(g.h - 1), F.floor((_c(y) - F.lit(g.ymin)) / F.lit(g.ymax - g.ymin) * F.lit(g.h))).cast("int")
+    return F.least(F.lit(g.h - 1), F.floor((_c(y) - F.lit(g.ymin)) / F.lit(g.span_y) * F.lit(g.h))).cast("int")
 
 
 def count_pixels(points: DataFrame, g: Grid, x="x", y="y", strict: bool = False, out: str = "n") -> DataFrame:

@@ -180,9 +180,9 @@ def zip_landmark_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_trips(trips: DataFrame) -> DataFrame:
     """One row per trip_id: the version with the greatest received_at."""
-    cols = trips.columns
-    best = trips.groupBy("trip_id").agg(F.max_by(F.struct(*cols), F.col("received_at")).alias("_r"))
-    return best.select("_r.*")
+    from tessella.streaming.merge import latest_per_key
+
+    return latest_per_key(trips)
 
 
 def trip_landmark_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -240,3 +240,55 @@ def county_mean_lst(spark: SparkSession, sf_dir: str) -> DataFrame:
     counties = L.county_shapes(L.read_table(spark, sf_dir, "counties")).select("geoid", "xmin", "ymin", "xmax", "ymax", "edges")
     pairs = J.join_points_to_shapes(pts, counties, "geoid", cell_size=COUNTY_CELL)
     return pairs.groupBy("geoid").agg(F.count(F.lit(1)).alias("observations"), F.avg(F.col("lst") * 0.02).alias("mean_lst_k"))
+
+
+# Reference SQL (DuckDB) for the rectangle and distance joins: brute-force
+# theta joins over the raw tables.
+_PICKUPS_CTE = r"""
+p AS (
+  SELECT trip_id, CAST(trim(pickup_lon) AS DOUBLE) AS x, CAST(trim(pickup_lat) AS DOUBLE) AS y
+  FROM trips
+  WHERE regexp_full_match(trim(pickup_lon), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(pickup_lat), '[+-]?[0-9]+(\.[0-9]+)?')
+)"""
+
+ZIP_PICKUP_COUNTS_SQL = "WITH" + _PICKUPS_CTE + """,
+z AS (SELECT DISTINCT zcta, least(x1, x2) AS xmin, least(y1, y2) AS ymin, greatest(x1, x2) AS xmax, greatest(y1, y2) AS ymax
+      FROM zip_boxes WHERE x1 IS NOT NULL AND y1 IS NOT NULL AND x2 IS NOT NULL AND y2 IS NOT NULL)
+SELECT zcta, count(*) AS pickups FROM z JOIN p ON p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax
+GROUP BY zcta
+"""
+
+ENVELOPE_POINT_JOIN_SQL = "WITH" + _PICKUPS_CTE + """,
+z AS (SELECT zcta, least(x1, x2) AS xmin, least(y1, y2) AS ymin, greatest(x1, x2) AS xmax, greatest(y1, y2) AS ymax
+      FROM zip_boxes WHERE x1 IS NOT NULL AND y1 IS NOT NULL AND x2 IS NOT NULL AND y2 IS NOT NULL)
+SELECT zcta, trip_id, p.x AS pickup_x, p.y AS pickup_y
+FROM z JOIN p ON p.x > z.xmin AND p.x < z.xmax AND p.y > z.ymin AND p.y < z.ymax
+WHERE z.xmin >= -74.02 AND z.xmax <= -73.90 AND z.ymin >= 40.70 AND z.ymax <= 40.82
+"""
+
+PLACE_DISTANCE_SELF_JOIN_SQL = """
+WITH p AS (SELECT place_id, lon AS x, lat AS y FROM places WHERE lon IS NOT NULL AND lat IS NOT NULL)
+SELECT a.place_id AS left_place_id, b.place_id AS right_place_id, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+FROM p a JOIN p b ON abs(a.x - b.x) < 0.001 AND abs(a.y - b.y) < 0.001
+WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < 0.001
+"""
+
+PLACE_NEIGHBOUR_COUNTS_SQL = """
+WITH p AS (SELECT place_id, lon AS x, lat AS y FROM places WHERE lon IS NOT NULL AND lat IS NOT NULL),
+c AS (SELECT DISTINCT place_id, x, y FROM p)
+SELECT c.place_id, count(*) AS neighbours
+FROM c JOIN p ON abs(c.x - p.x) <= 0.1 AND abs(c.y - p.y) <= 0.1
+WHERE sqrt((c.x - p.x) * (c.x - p.x) + (c.y - p.y) * (c.y - p.y)) <= 0.1
+GROUP BY c.place_id
+"""
+
+ZIP_PLACE_MATCH_COUNTS_SQL = """
+WITH z AS (SELECT least(x1, x2) AS xmin, least(y1, y2) AS ymin, greatest(x1, x2) AS xmax, greatest(y1, y2) AS ymax
+           FROM zip_boxes WHERE x1 IS NOT NULL AND y1 IS NOT NULL AND x2 IS NOT NULL AND y2 IS NOT NULL),
+p AS (SELECT lon AS x, lat AS y FROM places WHERE lon IS NOT NULL AND lat IS NOT NULL),
+a AS (SELECT count(*) AS n FROM z JOIN p ON p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax),
+zd AS (SELECT DISTINCT * FROM z), pd AS (SELECT DISTINCT * FROM p),
+d AS (SELECT count(*) AS n FROM zd JOIN pd ON pd.x BETWEEN zd.xmin AND zd.xmax AND pd.y BETWEEN zd.ymin AND zd.ymax)
+SELECT a.n AS pairs_all, d.n AS pairs_distinct FROM a, d
+"""

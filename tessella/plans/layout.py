@@ -96,3 +96,37 @@ def range_clustered(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         out = c if out is None else out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB): window counts over a plain scan of the raw table.
+RANGE_CLUSTERED_SQL = r"""
+WITH p AS (
+  SELECT CAST(trim(pickup_lon) AS DOUBLE) AS x, CAST(trim(pickup_lat) AS DOUBLE) AS y
+  FROM trips
+  WHERE regexp_full_match(trim(pickup_lon), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(pickup_lat), '[+-]?[0-9]+(\.[0-9]+)?')
+),
+w AS (SELECT * FROM (VALUES (1, -74.00, 40.74, -73.97, 40.77), (2, -73.83, 40.62, -73.74, 40.67),
+                            (3, -74.26, 40.49, -73.70, 40.92), (4, -73.95, 40.80, -73.94, 40.81),
+                            (5, -0.0001, -0.0001, 0.0001, 0.0001)) t(window_id, x0, y0, x1, y1))
+SELECT w.window_id, count(p.x) AS pickups FROM w LEFT JOIN p ON p.x BETWEEN w.x0 AND w.x1 AND p.y BETWEEN w.y0 AND w.y1
+GROUP BY w.window_id
+"""
+
+# Reference SQL (DuckDB): STR cells from global row positions.
+CELLS_STR_SQL = r"""
+WITH p AS (
+  SELECT trip_id, received_at, CAST(trim(pickup_lon) AS DOUBLE) AS x, CAST(trim(pickup_lat) AS DOUBLE) AS y
+  FROM trips
+  WHERE regexp_full_match(trim(pickup_lon), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(pickup_lat), '[+-]?[0-9]+(\.[0-9]+)?')
+),
+c AS (SELECT * FROM p WHERE x BETWEEN -74.26 AND -73.70 AND y BETWEEN 40.49 AND 40.92),
+n AS (SELECT count(*) AS n FROM c),
+s AS (SELECT c.*, CAST(floor((row_number() OVER (ORDER BY x, y, trip_id, received_at) - 1) / ceil(n.n / 8.0)) AS INTEGER) AS strip FROM c, n),
+m AS (SELECT strip, count(*) AS m FROM s GROUP BY strip),
+t AS (SELECT s.*, CAST(floor((row_number() OVER (PARTITION BY s.strip ORDER BY y, x, trip_id, received_at) - 1) / ceil(m.m / 8.0)) AS INTEGER) AS slot
+      FROM s JOIN m USING (strip))
+SELECT strip * 8 + slot AS cell_id, min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax, count(*) AS n
+FROM t GROUP BY strip * 8 + slot
+"""

@@ -300,3 +300,48 @@ def landmark_geojson_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "landmark_id", "fullname", "mtfcc", "kind", G.vertex_count(F.col("parts")).alias("vertex_count"),
         b["xmin"].alias("xmin"), b["ymin"].alias("ymin"), b["xmax"].alias("xmax"), b["ymax"].alias("ymax"),
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above whose
+# result plain SQL can state. Tests compare the jobs with these.
+PICKUP_TEXT_SQL = r"""
+WITH p AS (
+  SELECT trip_id, CAST(trim(pickup_lon) AS DOUBLE) AS x, CAST(trim(pickup_lat) AS DOUBLE) AS y
+  FROM trips
+  WHERE regexp_full_match(trim(pickup_lon), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(pickup_lat), '[+-]?[0-9]+(\.[0-9]+)?')
+)
+"""
+
+PICKUP_POINTS_SQL = PICKUP_TEXT_SQL + "SELECT trip_id, x, y FROM p"
+
+TRIP_DISTANCE_SQL = r"""
+WITH t AS (
+  SELECT trip_id,
+         CAST(trim(pickup_lon) AS DOUBLE) AS x1, CAST(trim(pickup_lat) AS DOUBLE) AS y1,
+         CAST(trim(dropoff_lon) AS DOUBLE) AS x2, CAST(trim(dropoff_lat) AS DOUBLE) AS y2
+  FROM trips
+  WHERE regexp_full_match(trim(pickup_lon), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(pickup_lat), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(dropoff_lon), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(dropoff_lat), '[+-]?[0-9]+(\.[0-9]+)?')
+)
+SELECT trip_id, sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)) AS distance FROM t
+"""
+
+PLACE_CIRCLES_SQL = """
+SELECT place_id, lon AS cx, lat AS cy, 0.1 AS radius,
+       lon - 0.1 AS xmin, lat - 0.1 AS ymin, lon + 0.1 AS xmax, lat + 0.1 AS ymax
+FROM places WHERE lon IS NOT NULL AND lat IS NOT NULL
+"""
+
+ZIP_RECTANGLES_SQL = """
+WITH z AS (SELECT DISTINCT zcta, least(x1, x2) AS xmin, least(y1, y2) AS ymin, greatest(x1, x2) AS xmax, greatest(y1, y2) AS ymax
+           FROM zip_boxes WHERE x1 IS NOT NULL AND y1 IS NOT NULL AND x2 IS NOT NULL AND y2 IS NOT NULL)
+SELECT zcta, xmin, ymin, xmax, ymax, xmax - xmin AS width, ymax - ymin AS height, (xmax - xmin) * (ymax - ymin) AS area FROM z
+"""
+
+COUNTY_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY geoid) AS INTEGER) AS rank, geoid, name, namelsad, substr(wkt, 1, 200) AS wkt
+FROM counties ORDER BY geoid LIMIT 20
+"""

@@ -289,3 +289,30 @@ def colocation_map(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     write_files(img.withColumn("_name", F.lit("colocation_map.png")), _out_dir(spark, "colocation_map", out_dir), "_name", "png").collect()
     return img
 
+
+
+# Reference SQL (DuckDB) for the pixel tables.
+PICKUP_PIXEL_COUNTS_SQL = r"""
+WITH p AS (
+  SELECT CAST(trim(pickup_lon) AS DOUBLE) AS x, CAST(trim(pickup_lat) AS DOUBLE) AS y
+  FROM trips
+  WHERE regexp_full_match(trim(pickup_lon), '[+-]?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(trim(pickup_lat), '[+-]?[0-9]+(\.[0-9]+)?')
+)
+SELECT CAST(least(999, floor((x + 74.26) / 0.56 * 1000)) AS INTEGER) AS px,
+       CAST(least(999, floor((y - 40.49) / 0.43 * 1000)) AS INTEGER) AS py, count(*) AS n
+FROM p WHERE x BETWEEN -74.26 AND -73.70 AND y BETWEEN 40.49 AND 40.92
+GROUP BY 1, 2
+"""
+
+PICKUP_PIXEL_COLOURS_SQL = "WITH c AS (" + PICKUP_PIXEL_COUNTS_SQL + """),
+m AS (SELECT max(n) AS max_n FROM c)
+SELECT px, py, n, max_n, (255::BIGINT << 24) + (CAST(ceil(255.0 * n / max_n) AS BIGINT) << 16) AS argb FROM c, m
+"""
+
+PLACES_SCATTER_MAP_SQL = """
+SELECT DISTINCT CAST(least(999, floor((lon + 126.790180) / 62.159254 * 1000)) AS INTEGER) AS px,
+       CAST(least(599, floor((lat - 24.863836) / 25.136164 * 600)) AS INTEGER) AS py,
+       ((255::BIGINT << 24) + (30 << 16) + (60 << 8) + 200) AS argb
+FROM places WHERE lon BETWEEN -126.790180 AND -64.630926 AND lat BETWEEN 24.863836 AND 50
+"""

@@ -85,3 +85,16 @@ def landmark_nearest_roads(spark: SparkSession, sf_dir: str, k: int = 3) -> Data
     segs = road_segments(L.road_lines(L.read_table(spark, sf_dir, "roads"))).select("road_id", "x1", "y1", "x2", "y2")
     return knn_join_lines(spark, cents, segs, k, qid="landmark_id", lid="road_id", start_radius=0.05)
 
+
+
+# Reference SQL (DuckDB) for the window and kNN queries.
+PLACES_RANGE_QUERY_SQL = """
+SELECT place_id, lon, lat FROM places WHERE lon BETWEEN -90.01 AND -80.01 AND lat BETWEEN 30.01 AND 40.01
+"""
+
+PLACES_KNN_SQL = """
+WITH d AS (SELECT place_id, lon, lat, sqrt((lon + 84.01) * (lon + 84.01) + (lat - 34.01) * (lat - 34.01)) AS distance
+           FROM places WHERE lon IS NOT NULL AND lat IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY distance, place_id) AS INTEGER) AS rank, place_id, lon, lat, distance
+FROM d ORDER BY distance, place_id LIMIT 1000
+"""

@@ -20,9 +20,13 @@ DEFAULT_BUCKETS = 16
 
 
 def latest_per_key(df: DataFrame, key: str = "trip_id", order: str = "received_at") -> DataFrame:
-    """One row per key: the one with the greatest ``order`` value."""
+    """One row per key: the one with the greatest ``order`` value; among
+    versions received at the same instant, the most complete one (fewest
+    nulls), so a damaged re-send never replaces a whole row."""
     cols = df.columns
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r")).select("_r.*")
+    filled = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
+    rank = F.struct(F.col(order).alias("_o"), filled.alias("_f"))
+    return df.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("_r")).select("_r.*")
 
 
 def _committed(spark: SparkSession, table: str) -> set[int]:
