@@ -29,6 +29,69 @@ def _normalise_wkt(c: Column) -> Column:
     return F.trim(F.regexp_replace(s, r" ?([(),]) ?", "$1"))
 
 
+def _let(value: Column, body) -> Column:
+    """Bind ``value`` once and evaluate ``body(value)``: a one-element
+    ``transform``, so Catalyst sees a single expression instead of copies of
+    ``value`` wherever the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def polygon_wkt_struct(wkt: Column) -> Column:
+    """struct(kind, parts, error) parsed from POLYGON / MULTIPOLYGON WKT."""
+
+    def with_text(s):
+        kind = F.when(s.rlike(POLYGON_PATTERN), F.lit("POLYGON")).when(s.rlike(MULTIPOLYGON_PATTERN), F.lit("MULTIPOLYGON"))
+
+        def with_kind(k):
+            part_texts = F.when(k == "POLYGON", F.array(F.regexp_extract(s, r"^POLYGON\(\((.*)\)\)$", 1))).when(
+                k == "MULTIPOLYGON", F.split(F.regexp_extract(s, r"^MULTIPOLYGON\(\(\((.*)\)\)\)$", 1), r"\)\),\(\(")
+            )
+            texts = F.transform(part_texts, lambda p: F.transform(F.split(p, r"\),\("), lambda r: F.split(r, ",")))
+
+            def with_texts(t):
+                ok = F.forall(F.flatten(F.flatten(t)), lambda v: v.rlike(VERTEX_PATTERN))
+                parsed = F.transform(
+                    t,
+                    lambda p: F.transform(
+                        p,
+                        lambda r: F.transform(
+                            r,
+                            lambda v: F.struct(
+                                F.substring_index(v, " ", 1).try_cast("double").alias("x"),
+                                F.substring_index(v, " ", -1).try_cast("double").alias("y"),
+                            ),
+                        ),
+                    ),
+                )
+
+                def with_parts(parts):
+                    rings = F.flatten(parts)
+                    too_few = F.exists(rings, lambda r: F.size(r) < 4)
+                    open_ring = F.exists(
+                        rings, lambda r: (r[0]["x"] != F.element_at(r, -1)["x"]) | (r[0]["y"] != F.element_at(r, -1)["y"])
+                    )
+                    error = (
+                        F.when(wkt.isNull(), F.lit("null"))
+                        .when(s.rlike("EMPTY"), F.lit("empty"))
+                        .when(parts.isNull(), F.lit("malformed"))
+                        .when(too_few, F.lit("too few vertices"))
+                        .when(open_ring, F.lit("open ring"))
+                    )
+                    return F.struct(
+                        F.when(error.isNull(), k).alias("kind"),
+                        F.when(error.isNull(), parts).alias("parts"),
+                        error.alias("error"),
+                    )
+
+                return _let(F.when(k.isNotNull() & ok, parsed), with_parts)
+
+            return _let(texts, with_texts)
+
+        return _let(kind, with_kind)
+
+    return _let(_normalise_wkt(wkt), with_text)
+
+
 def with_polygon_wkt(df: DataFrame, wkt_col: str, prefix: str = "") -> DataFrame:
     """Parse POLYGON / MULTIPOLYGON WKT (any case and spacing).
 
@@ -37,62 +100,14 @@ def with_polygon_wkt(df: DataFrame, wkt_col: str, prefix: str = "") -> DataFrame
     ('null', 'empty', 'malformed', 'too few vertices', 'open ring'). ``parts``
     is null whenever ``error`` is not.
     """
-    s, k, t, e = (f"{prefix}_wkt_s", f"{prefix}kind", f"{prefix}_wkt_t", f"{prefix}error")
-    parts = f"{prefix}parts"
-    df = df.withColumn(s, _normalise_wkt(F.col(wkt_col)))
-    df = df.withColumn(
-        k,
-        F.when(F.col(s).rlike(POLYGON_PATTERN), F.lit("POLYGON")).when(
-            F.col(s).rlike(MULTIPOLYGON_PATTERN), F.lit("MULTIPOLYGON")
-        ),
-    )
-    part_texts = (
-        F.when(F.col(k) == "POLYGON", F.array(F.regexp_extract(F.col(s), r"^POLYGON\(\((.*)\)\)$", 1)))
-        .when(
-            F.col(k) == "MULTIPOLYGON",
-            F.split(F.regexp_extract(F.col(s), r"^MULTIPOLYGON\(\(\((.*)\)\)\)$", 1), r"\)\),\(\("),
-        )
-    )
-    df = df.withColumn(
-        t,
-        F.transform(part_texts, lambda p: F.transform(F.split(p, r"\),\("), lambda r: F.split(r, ","))),
-    )
-    vertices_ok = F.forall(F.flatten(F.flatten(F.col(t))), lambda v: v.rlike(VERTEX_PATTERN))
-    df = df.withColumn(
-        parts,
-        F.when(
-            F.col(k).isNotNull() & vertices_ok,
-            F.transform(
-                F.col(t),
-                lambda p: F.transform(
-                    p,
-                    lambda r: F.transform(
-                        r,
-                        lambda v: F.struct(
-                            F.substring_index(v, " ", 1).try_cast("double").alias("x"),
-                            F.substring_index(v, " ", -1).try_cast("double").alias("y"),
-                        ),
-                    ),
-                ),
-            ),
-        ),
-    )
-    rings = F.flatten(F.col(parts))
-    too_few = F.exists(rings, lambda r: F.size(r) < 4)
-    open_ring = F.exists(
-        rings, lambda r: (r[0]["x"] != F.element_at(r, -1)["x"]) | (r[0]["y"] != F.element_at(r, -1)["y"])
-    )
-    reason = (
-        F.when(F.col(wkt_col).isNull(), F.lit("null"))
-        .when(F.col(s).rlike(r"EMPTY"), F.lit("empty"))
-        .when(F.col(parts).isNull(), F.lit("malformed"))
-        .when(too_few, F.lit("too few vertices"))
-        .when(open_ring, F.lit("open ring"))
+    g = f"{prefix}_wkt_g"
+    df = df.withColumn(g, polygon_wkt_struct(F.col(wkt_col)))
+    return (
+        df.withColumn(f"{prefix}kind", F.col(g)["kind"])
+        .withColumn(f"{prefix}parts", F.col(g)["parts"])
+        .withColumn(f"{prefix}error", F.col(g)["error"])
+        .drop(g)
     )
-    df = df.withColumn(e, reason)
-    df = df.withColumn(parts, F.when(F.col(e).isNull(), F.col(parts)))
-    df = df.withColumn(k, F.when(F.col(e).isNull(), F.col(k)))
-    return df.drop(s, t)
 
 
 def rings_of(parts: Column) -> Column:
