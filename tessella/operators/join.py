@@ -79,6 +79,37 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
+# Target number of edges per strip of a shape's strip index.
+EDGES_PER_STRIP = 8
+MAX_STRIPS = 256
+
+
+def shape_strips(shapes: DataFrame, shape_id: str, edges_per_strip: int = EDGES_PER_STRIP, max_strips: int = MAX_STRIPS) -> DataFrame:
+    """Cut each shape into horizontal strips, each keeping only the edges
+    that overlap its band: a per-shape index that bounds the edges any
+    point or segment test has to visit.
+
+    Returns (shape_id, _k, _last, _y0, _y1, xmin, xmax, edges): strip k covers
+    y in [_y0, _y1), the last strip [_y0, _y1]. Every edge crossing or
+    touching a band is in that band's strip, so an even-odd ray or an edge
+    test for a point of the band needs no other edges.
+    """
+    h = F.col("ymax") - F.col("ymin")
+    n = F.when(h > 0, F.least(F.lit(max_strips), F.greatest(F.lit(1), F.ceil(F.size("edges") / F.lit(edges_per_strip))))).otherwise(F.lit(1)).cast("int")
+    st = shapes.select(shape_id, "xmin", "ymin", "xmax", "ymax", "edges", n.alias("_n"))
+    st = st.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    y0 = F.col("ymin") + (F.col("ymax") - F.col("ymin")) * F.col("_k") / F.col("_n")
+    y1 = F.when(F.col("_k") == F.col("_n") - 1, F.col("ymax")).otherwise(F.col("ymin") + (F.col("ymax") - F.col("ymin")) * (F.col("_k") + 1) / F.col("_n"))
+    st = st.withColumn("_y0", y0).withColumn("_y1", y1)
+    band = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= F.col("_y0")) & (F.least(e["y1"], e["y2"]) <= F.col("_y1")))
+    return st.select(shape_id, "_k", (F.col("_k") == F.col("_n") - 1).alias("_last"), "_y0", "_y1", "xmin", "xmax", band.alias("edges"))
+
+
+def in_strip(y: Column) -> Column:
+    """Half-open band membership of a y value in a strip row."""
+    return (y >= F.col("_y0")) & ((y < F.col("_y1")) | (F.col("_last") & (y <= F.col("_y1"))))
+
+
 def join_points_to_shapes(
     points: DataFrame,
     shapes: DataFrame,
@@ -96,26 +127,27 @@ def join_points_to_shapes(
     ``shapes`` needs ``shape_id``, ``xmin, ymin, xmax, ymax`` and ``edges``
     (see ``geometry.edges_of``); its other columns are carried to the output.
     Every point row is kept as often as it occurs; points with a null
-    coordinate match nothing.
+    coordinate match nothing. Shapes are cut into strips (``shape_strips``),
+    the strips are keyed on grid cells, and each candidate point is tested
+    only against the edges of the one strip whose band holds it.
     """
     if predicate not in ("covers", "contains"):
         raise ValueError("predicate must be 'covers' or 'contains'")
     shapes = shapes.where(F.col("edges").isNotNull() & F.col("xmin").isNotNull())
     if cell_size is None:
         cell_size = choose_cell_size(shapes)
-    w, h = F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")
-    keyed = shapes.select(
-        F.col(shape_id).alias("_sid"),
-        F.col("xmin").alias("_sxmin"),
-        F.col("ymin").alias("_symin"),
-        F.col("xmax").alias("_sxmax"),
-        F.col("ymax").alias("_symax"),
+    attrs = shapes.drop("xmin", "ymin", "xmax", "ymax", "edges").withColumnRenamed(shape_id, "_sid")
+    strips = shape_strips(shapes.withColumnRenamed(shape_id, "_sid"), "_sid")
+    w, h = F.col("xmax") - F.col("xmin"), F.col("_y1") - F.col("_y0")
+    keyed = strips.select(
+        "_sid", "_k", "_last", "_y0", "_y1",
+        F.col("xmin").alias("_sxmin"), F.col("xmax").alias("_sxmax"),
         _level_for(w, h, cell_size, max_cells).alias("_lvl"),
         F.size("edges").alias("_ne"),
     )
     size_l = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_lvl"))
     ncells = (F.floor(F.col("_sxmax") / size_l) - F.floor(F.col("_sxmin") / size_l) + 1) * (
-        F.floor(F.col("_symax") / size_l) - F.floor(F.col("_symin") / size_l) + 1
+        F.floor(F.col("_y1") / size_l) - F.floor(F.col("_y0") / size_l) + 1
     )
     st = keyed.agg(
         F.collect_set("_lvl").alias("levels"),
@@ -123,10 +155,10 @@ def join_points_to_shapes(
         F.sum(F.col("_ne") * 32 + 64).alias("edge_bytes"),
     ).first()
     levels = sorted(st["levels"] or [0])
-    small_keys = _should_broadcast((st["cells"] or 0) * 56.0, broadcast_limit)
+    small_keys = _should_broadcast((st["cells"] or 0) * 64.0, broadcast_limit)
     small_geom = _should_broadcast(float(st["edge_bytes"] or 0), broadcast_limit)
 
-    keys = explode_box_cells(keyed.drop("_ne"), cell_size, "_sxmin", "_symin", "_sxmax", "_symax", level="_lvl")
+    keys = explode_box_cells(keyed.drop("_ne"), cell_size, "_sxmin", "_y0", "_sxmax", "_y1", level="_lvl")
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     if len(levels) == 1:
         pts = pts.withColumn("_lvl", F.lit(levels[0]))
@@ -135,14 +167,18 @@ def join_points_to_shapes(
     ps = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_lvl"))
     pts = pts.withColumn("cx", F.floor(F.col(x) / ps).cast("long")).withColumn("cy", F.floor(F.col(y) / ps).cast("long"))
     cand = pts.join(_maybe_broadcast(keys, small_keys), ["_lvl", "cx", "cy"]).where(
-        (F.col(x) >= F.col("_sxmin")) & (F.col(x) <= F.col("_sxmax")) & (F.col(y) >= F.col("_symin")) & (F.col(y) <= F.col("_symax"))
+        (F.col(x) >= F.col("_sxmin")) & (F.col(x) <= F.col("_sxmax")) & in_strip(F.col(y))
     )
-    cand = cand.drop("_lvl", "cx", "cy", "_sxmin", "_symin", "_sxmax", "_symax")
-    geom = shapes.withColumnRenamed(shape_id, "_sid").drop("xmin", "ymin", "xmax", "ymax")
-    joined = cand.join(_maybe_broadcast(geom, small_geom), "_sid")
+    cand = cand.drop("_lvl", "cx", "cy", "_sxmin", "_sxmax", "_last", "_y0", "_y1")
+    geom = strips.select("_sid", "_k", "edges")
+    joined = cand.join(_maybe_broadcast(geom, small_geom), ["_sid", "_k"])
     code = P.point_polygon_code(F.col(x), F.col(y), F.col("edges"))
     test = P.code_covers(code) if predicate == "covers" else P.code_contains(code)
-    return joined.where(test).drop("edges").withColumnRenamed("_sid", shape_id)
+    hits = joined.where(test).drop("edges", "_k")
+    if len(attrs.columns) > 1:
+        small_attrs = _should_broadcast(float(st["edge_bytes"] or 0), broadcast_limit)
+        hits = hits.join(_maybe_broadcast(attrs, small_attrs), "_sid")
+    return hits.withColumnRenamed("_sid", shape_id)
 
 
 def count_points_in_shapes(

@@ -76,12 +76,16 @@ def quad_bounds(cell_id: F.Column, box) -> dict[str, F.Column]:
 
 
 def quad_cells(points: DataFrame, box, capacity: int = 1000, max_depth: int = 12) -> DataFrame:
-    """Leaves of the quadrant tree: (cell_id, depth, bounds, n)."""
-    paths = quad_paths(points, box, max_depth)
-    prefixes = paths.select(F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("d"), "path").select(
-        F.expr("substring(path, 1, d)").alias("cell_id")
+    """Leaves of the quadrant tree: (cell_id, depth, bounds, n).
+
+    Points are collapsed to weighted distinct coordinates first (identical
+    coordinates never separate), so a hot spot costs one path."""
+    weighted = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("_w"))
+    paths = quad_paths(weighted, box, max_depth)
+    prefixes = paths.select(F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("d"), "path", "_w").select(
+        F.expr("substring(path, 1, d)").alias("cell_id"), "_w"
     )
-    counts = prefixes.groupBy("cell_id").agg(F.count(F.lit(1)).alias("n")).withColumn("depth", F.length("cell_id"))
+    counts = prefixes.groupBy("cell_id").agg(F.sum("_w").alias("n")).withColumn("depth", F.length("cell_id"))
     parents = counts.select(F.col("cell_id").alias("_parent"), F.col("n").alias("_pn"))
     c = counts.withColumn("_parent", F.expr("substring(cell_id, 1, length(cell_id) - 1)"))
     c = c.join(parents, "_parent", "left")
@@ -112,11 +116,10 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
     x0, y0, x1, y1 = box
     cell_schema = "cell_id string, depth int, xmin double, ymin double, xmax double, ymax double, n bigint"
     pts = _checkpoint(spark, points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")).withColumn("cell_id", F.lit("")), "kdb_points")
-    cells = [("", 0, float(x0), float(y0), float(x1), float(y1))]
+    total = pts.agg(F.sum("w")).first()[0] or 0
+    level = [("", 0, float(x0), float(y0), float(x1), float(y1), int(total))]
     leaves: list[tuple] = []
     for depth in range(max_depth + 1):
-        counts = {r["cell_id"]: r["n"] for r in pts.groupBy("cell_id").agg(F.sum("w").alias("n")).collect()}
-        level = [c + (int(counts.get(c[0], 0)),) for c in cells]
         splitting = [c for c in level if c[6] > capacity and depth < max_depth]
         leaves.extend(c for c in level if not (c[6] > capacity and depth < max_depth))
         if not splitting:
@@ -133,31 +136,44 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
                 F.greatest(F.lit(0), F.floor((F.col(axis) - F.col("_lo")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * HISTOGRAM_BINS)),
             ).cast("int"),
         )
+        # Step 1: the histogram bin holding the k-th value (at most 4096 rows per cell).
         hist = ps.groupBy("cell_id", "_k", "_b").agg(F.sum("w").alias("_c"))
         wb = Window.partitionBy("cell_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(wb))
         target = hist.where(F.col("_cum") >= F.col("_k")).groupBy("cell_id").agg(
             F.min_by(F.struct("_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k2")), F.col("_b")).alias("_t")
         )
-        target = target.select("cell_id", F.col("_t._b").alias("_tb"), F.col("_t._k2").alias("_k2"))
-        inbin = ps.join(F.broadcast(target), "cell_id").where(F.col("_b") == F.col("_tb"))
-        vals = inbin.groupBy("cell_id", "_k2", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))
+        target = target.select("cell_id", F.col("_t._b").alias("_tb"), F.col("_t._k2").alias("_k2"), (F.col("_t._k2") * 0).alias("_z"))
+        target = target.join(sp.select("cell_id", "_k"), "cell_id")
+        # Step 2: rank only the distinct values inside that bin.
+        inbin = ps.drop("_k").join(F.broadcast(target), "cell_id").where(F.col("_b") == F.col("_tb"))
+        vals = inbin.groupBy("cell_id", "_k", "_k2", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))
         wv = Window.partitionBy("cell_id").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         vals = vals.withColumn("_cum", F.sum("_c").over(wv))
-        split_at = {r["cell_id"]: r["s"] for r in vals.where(F.col("_cum") >= F.col("_k2")).groupBy("cell_id").agg(F.min("_v").alias("s")).collect()}
-        cells = []
+        # The split value and the weight strictly below it: the weight before
+        # the bin (k - k2) plus the weight before the value inside the bin.
+        found = vals.where(F.col("_cum") >= F.col("_k2")).groupBy("cell_id").agg(
+            F.min_by(F.struct(F.col("_v").alias("s"), (F.col("_k") - F.col("_k2") + F.col("_cum") - F.col("_c")).alias("below")), F.col("_v")).alias("_r")
+        ).select("cell_id", "_r.s", "_r.below")
+        split_at = {r["cell_id"]: (r["s"], int(r["below"])) for r in found.collect()}
+        level = []
         for c in splitting:
-            sv = split_at[c[0]]
-            cid, _, xa, ya, xb, yb, _ = c
+            sv, below = split_at[c[0]]
+            cid, _, xa, ya, xb, yb, n = c
             if axis == "x":
-                cells += [(cid + "0", depth + 1, xa, ya, sv, yb), (cid + "1", depth + 1, sv, ya, xb, yb)]
+                level += [(cid + "0", depth + 1, xa, ya, sv, yb, below), (cid + "1", depth + 1, sv, ya, xb, yb, n - below)]
             else:
-                cells += [(cid + "0", depth + 1, xa, ya, xb, sv), (cid + "1", depth + 1, xa, sv, xb, yb)]
-        sdf = spark.createDataFrame([(k, float(v)) for k, v in split_at.items()], "cell_id string, s double")
+                level += [(cid + "0", depth + 1, xa, ya, xb, sv, below), (cid + "1", depth + 1, xa, sv, xb, yb, n - below)]
+        next_splitting = {c[0] for c in level if c[6] > capacity and depth + 1 < max_depth}
+        sdf = spark.createDataFrame([(k, float(v[0])) for k, v in split_at.items()], "cell_id string, s double")
         moved = pts.join(F.broadcast(sdf), "cell_id").select(
             "x", "y", "w", F.concat("cell_id", F.when(F.col(axis) < F.col("s"), F.lit("0")).otherwise(F.lit("1"))).alias("cell_id")
         )
-        pts = _checkpoint(spark, moved, "kdb_points")
+        # Only points of cells that split again are carried to the next level.
+        keep = spark.createDataFrame([(k,) for k in sorted(next_splitting)] or [("\u0000",)], "cell_id string")
+        moved = moved.join(F.broadcast(keep), "cell_id", "left_semi")
+        # Persist each level; cut the lineage with a stored copy every fourth.
+        pts = _checkpoint(spark, moved, "kdb_points") if depth % 4 == 3 else moved.persist()
     all_leaves = spark.createDataFrame(leaves, cell_schema)
     return all_leaves.where(F.col("n") > 0), all_leaves
 

@@ -135,19 +135,25 @@ def road_segments(lines: DataFrame, key: str = "road_id") -> DataFrame:
 
 
 def road_county_intersections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(road, county) pairs where the road line touches or crosses the county."""
+    """(road, county) pairs where the road line touches or crosses the county.
+
+    Roads are cut into segments and counties into strips (``shape_strips``);
+    each (segment, strip) pair whose boxes meet tests the segment's endpoints
+    that fall in the strip's band and the segment against that band's edges.
+    """
     segs = road_segments(L.road_lines(L.read_table(spark, sf_dir, "roads")))
-    counties = L.county_shapes(L.read_table(spark, sf_dir, "counties")).select(
-        "geoid", F.col("xmin").alias("r_xmin"), F.col("ymin").alias("r_ymin"), F.col("xmax").alias("r_xmax"), F.col("ymax").alias("r_ymax"), "edges"
+    counties = L.county_shapes(L.read_table(spark, sf_dir, "counties")).select("geoid", "xmin", "ymin", "xmax", "ymax", "edges")
+    strips = J.shape_strips(counties, "geoid").select(
+        "geoid", "_k", "_last", "_y0", "_y1", "edges",
+        F.col("xmin").alias("r_xmin"), F.col("_y0").alias("r_ymin"), F.col("xmax").alias("r_xmax"), F.col("_y1").alias("r_ymax"),
     )
-    cand = J.box_pairs(segs, counties, COUNTY_CELL)
+    cand = J.box_pairs(segs, strips, COUNTY_CELL)
     hit = (
-        P.polygon_covers_point("x1", "y1", "edges")
-        | P.polygon_covers_point("x2", "y2", "edges")
+        (J.in_strip(F.col("y1")) & P.polygon_covers_point("x1", "y1", "edges"))
+        | (J.in_strip(F.col("y2")) & P.polygon_covers_point("x2", "y2", "edges"))
         | P.segment_crosses_edges("x1", "y1", "x2", "y2", "edges")
     )
-    # Each segment reaches a county in only one cell, but a road has many
-    # segments, so the pair set is made distinct.
+    # A road has many segments, so the (road, county) pair set is made distinct.
     return cand.where(hit).select("road_id", "geoid").distinct()
 
 

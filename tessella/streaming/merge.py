@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.session import new_table_path
 
 DEFAULT_BUCKETS = 16
 
@@ -36,31 +35,36 @@ def _committed(spark: SparkSession, table: str) -> set[int]:
         return set()
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch into the stored table at ``table`` (idempotent)."""
-    if batch_id in _committed(spark, table):
+def committed_batches(spark: SparkSession, table: str) -> set[int]:
+    """Batch ids already merged into ``table``."""
+    return _committed(spark, table)
+
+
+def merge_batch(
+    spark: SparkSession, table: str, batch: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS, committed: set[int] | None = None
+) -> None:
+    """Merge one batch into the stored table at ``table`` (idempotent).
+
+    Only the buckets the batch touches are read and rewritten; Spark writes
+    the new bucket folders aside and swaps them in at commit, after the read
+    of the old rows has finished.
+    """
+    done = committed if committed is not None else _committed(spark, table)
+    if batch_id in done:
         return
     cols = batch.columns
-    new = latest_per_key(batch).withColumn("bucket", F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int"))
-    new = new.persist()
+    new = latest_per_key(batch).withColumn("bucket", F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int")).persist()
     touched = [r[0] for r in new.select("bucket").distinct().collect()]
     if touched:
         try:
             old = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
-            merged = latest_per_key(old.unionByName(new)).select(*cols, "bucket")
+            merged = latest_per_key(old.unionByName(new.select(*cols, "bucket"))).select(*cols, "bucket")
         except Exception:
             merged = new.select(*cols, "bucket")
-        stage = new_table_path(spark, "merge_stage")
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-        (
-            spark.read.parquet(stage)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
     new.unpersist()
     spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(f"{table}/_commits/batch={int(batch_id)}")
+    done.add(batch_id)
 
 
 def read_merged(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
