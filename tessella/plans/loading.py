@@ -345,3 +345,41 @@ COUNTY_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY geoid) AS INTEGER) AS rank, geoid, name, namelsad, substr(wkt, 1, 200) AS wkt
 FROM counties ORDER BY geoid LIMIT 20
 """
+
+
+# Attribute columns of the landmark shapefile: (name, dBase type, width).
+LANDMARK_SHAPEFILE_FIELDS = [
+    ("landmark_id", "N", 18),
+    ("statefp", "C", 2),
+    ("ansicode", "C", 8),
+    ("areaid", "C", 22),
+    ("fullname", "C", 254),
+    ("mtfcc", "C", 5),
+    ("aland", "N", 18),
+    ("awater", "N", 18),
+    ("intptlat", "C", 11),
+    ("intptlon", "C", 12),
+]
+
+
+def landmark_shapefile_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landmarks written as shapefile sets (geometry, index, attributes,
+    charset and CRS sidecars), then read back as a layer with measures."""
+    from pyspark.sql.types import StructType
+
+    from tessella.sources.shapefile import read_shapefiles, write_shapefiles
+
+    lm = L.read_table(spark, sf_dir, "landmarks")
+    layer = G.with_polygon_wkt(lm, "geom_wkt").where(F.col("error").isNull())
+    folder = new_table_path(spark, "landmark_shapefiles")
+    write_shapefiles(layer, folder, "landmark_id", LANDMARK_SHAPEFILE_FIELDS).collect()
+    attrs = StructType.fromDDL(
+        "landmark_id BIGINT, statefp STRING, ansicode STRING, areaid STRING, fullname STRING, mtfcc STRING, "
+        "aland BIGINT, awater BIGINT, intptlat STRING, intptlon STRING"
+    )
+    back = read_shapefiles(spark, folder, attrs)
+    back = back.withColumn("kind", F.when(F.size("parts") > 1, F.lit("MULTIPOLYGON")).otherwise(F.lit("POLYGON")))
+    return G.with_shape_measures(back).select(
+        "landmark_id", "fullname", "mtfcc", "statefp", "ansicode", "aland", "kind", "part_count", "ring_count", "vertex_count", "area",
+        "xmin", "ymin", "xmax", "ymax",
+    )

@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tessella.session import local_path
+
 WRITTEN_SCHEMA = StructType([StructField("name", StringType()), StructField("path", StringType()), StructField("bytes", LongType())])
 
 
 def _writer(folder: str, content_col: str, binary: bool):
+    folder = local_path(folder)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(folder, exist_ok=True)
         for pdf in batches:

@@ -292,3 +292,16 @@ def test_stream_daily_cabs_matches_batch_rule(spark, small):
                 want[(lm.landmark_id, day.date())].add(r.medallion.strip(" "))
     got = {(r.landmark_id, r.day): r.cabs for r in streams.stream_landmark_daily_cabs(spark, small).collect()}
     assert got == {k: len(v) for k, v in want.items()}
+
+
+def test_shapefile_round_trip_keeps_shapes(spark, odd):
+    cols = ["landmark_id", "mtfcc", "part_count", "ring_count", "vertex_count", "xmin", "ymin", "xmax", "ymax"]
+    a = {r.landmark_id: r for r in loading.landmarks_wkt_load(spark, odd).collect()}
+    b = {r.landmark_id: r for r in loading.landmark_shapefile_roundtrip(spark, odd).collect()}
+    assert set(a) == set(b)
+    for k in a:
+        assert tuple(a[k][c] for c in cols) == tuple(b[k][c] for c in cols)
+        assert close(a[k].area, b[k].area)
+        full = a[k].fullname
+        if full is None or len(full.encode("utf-8")) <= 254:
+            assert (b[k].fullname or None) == (full.rstrip(" ") or None if full is not None else None)
