@@ -237,16 +237,14 @@ def z_key(x: str, y: str, box, bits: int = 16) -> F.Column:
     gy = F.least(F.lit(full), F.floor((F.col(y) - F.lit(y0)) / F.lit(round(y1 - y0, 9)) * F.lit(1 << bits))).cast("long")
     inside = (F.col(x) >= x0) & (F.col(x) <= x1) & (F.col(y) >= y0) & (F.col(y) <= y1)
 
-    def bit(v, b):
-        return (F.floor(v / F.pow(F.lit(2.0), b)) % 2).cast("long")
-
-    z = F.aggregate(
-        F.sequence(F.lit(0), F.lit(bits - 1)),
-        F.lit(0).cast("long"),
-        lambda acc, b: acc
-        + bit(gx, b) * F.pow(F.lit(2.0), b * 2).cast("long")
-        + bit(gy, b) * F.pow(F.lit(2.0), b * 2 + 1).cast("long"),
-    )
+    def spread(v: F.Column) -> F.Column:
+        # Move bit b of a 16-bit value to bit 2b (shift-and-mask Morton step).
+        v = v.bitwiseAND(F.lit(0xFFFF))
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
+        return v
+
+    z = spread(gx).bitwiseOR(F.shiftleft(spread(gy), 1))
     return F.when(inside, z)
 
 
