@@ -305,3 +305,100 @@ def test_shapefile_round_trip_keeps_shapes(spark, odd):
         full = a[k].fullname
         if full is None or len(full.encode("utf-8")) <= 254:
             assert (b[k].fullname or None) == (full.rstrip(" ") or None if full is not None else None)
+
+
+def _seg_inter(a, b, c, d):
+    def orient(p, q, r):
+        v = (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+        return (v > 0) - (v < 0)
+
+    d1, d2, d3, d4 = orient(c, d, a), orient(c, d, b), orient(a, b, c), orient(a, b, d)
+    if d1 == 0 and d2 == 0:
+        return max(a[0], b[0]) >= min(c[0], d[0]) and max(c[0], d[0]) >= min(a[0], b[0]) and max(a[1], b[1]) >= min(c[1], d[1]) and max(c[1], d[1]) >= min(a[1], b[1])
+    return d1 * d2 <= 0 and d3 * d4 <= 0
+
+
+def test_zip_landmark_pairs(spark, odd):
+    zips = B.table(odd, "zip_boxes").dropna(subset=["x1", "y1", "x2", "y2"]).drop_duplicates("zcta")
+    want = set()
+    for r, parts in B.landmarks(odd):
+        es = B.edges(parts)
+        verts = [v for p in parts for ring in p for v in ring]
+        for z in zips.itertuples(index=False):
+            x0, x1, y0, y1 = min(z.x1, z.x2), max(z.x1, z.x2), min(z.y1, z.y2), max(z.y1, z.y2)
+            corners = [(x0, y0), (x0, y1), (x1, y1), (x1, y0)]
+            hit = any(x0 <= x <= x1 and y0 <= y <= y1 for x, y in verts)
+            hit = hit or any(any(B.pip(cx, cy, es)) for cx, cy in corners)
+            hit = hit or any(_seg_inter(corners[i], corners[(i + 1) % 4], (e[0], e[1]), (e[2], e[3])) for i in range(4) for e in es)
+            if hit:
+                want.add((z.zcta, r.landmark_id))
+    got = {(r.zcta, r.landmark_id) for r in joins.zip_landmark_pairs(spark, odd).collect()}
+    assert got == want and want
+
+
+def test_road_county_intersections(spark, odd):
+    roads = B.table(odd, "roads").drop_duplicates("road_id")
+    lines = {}
+    for r in roads.itertuples(index=False):
+        toks = [t.strip() for t in r.path.split(",")]
+        if len(toks) >= 4 and len(toks) % 2 == 0 and all(B.DEC.fullmatch(t) for t in toks):
+            lines[r.road_id] = [(float(toks[i]), float(toks[i + 1])) for i in range(0, len(toks), 2)]
+    want = set()
+    for c in B.table(odd, "counties").itertuples(index=False):
+        parts = B.parse_wkt(c.wkt)
+        if not parts:
+            continue
+        es = B.edges(parts)
+        for rid, v in lines.items():
+            if any(any(B.pip(x, y, es)) for x, y in v) or any(
+                _seg_inter(v[i], v[i + 1], (e[0], e[1]), (e[2], e[3])) for i in range(len(v) - 1) for e in es
+            ):
+                want.add((rid, c.geoid))
+    got = {(r.road_id, r.geoid) for r in joins.road_county_intersections(spark, odd).collect()}
+    assert got == want and want
+
+
+def test_road_outline_place_join(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    places = B.table(d, "places").dropna(subset=["lon", "lat"])
+    want = {}
+    for r in B.table(d, "roads").drop_duplicates("road_id").itertuples(index=False):
+        if r.outline is None:
+            continue
+        toks = [t.strip() for t in r.outline.split(",")]
+        if len(toks) < 8 or len(toks) % 2 or not all(B.DEC.fullmatch(t) for t in toks):
+            continue
+        ring = [(float(toks[i]), float(toks[i + 1])) for i in range(0, len(toks), 2)]
+        if ring[0] != ring[-1]:
+            continue
+        es = B.edges([[ring]])
+        ids = sorted(p.place_id for p in places.itertuples(index=False) if any(B.pip(p.lon, p.lat, es)))
+        if ids:
+            want[r.road_id] = ids
+    got = {r.road_id: list(r.place_ids) for r in joins.road_outline_place_join(spark, d).collect()}
+    assert got == want
+
+
+def test_landmark_trip_distance_pairs(spark, small):
+    cents = [(r.landmark_id, *B.centroid(p)) for r, p in B.landmarks(small)]
+    want = Counter()
+    for t, x, y in B.pickups(small):
+        for lid, cx, cy in cents:
+            if math.sqrt((x - cx) ** 2 + (y - cy) ** 2) <= 0.001:
+                want[(lid, t)] += 1
+    got = Counter((r.landmark_id, r.trip_id) for r in joins.landmark_trip_distance_pairs(spark, small).collect())
+    assert got == want
+
+
+def test_projections(spark):
+    from pyspark.sql import functions as F
+
+    from tessella.functions import crs
+
+    df = spark.createDataFrame([(-126.0, 45.0), (-123.1, 49.25), (0.0, 0.0)], "lon double, lat double")
+    x, y = crs.albers_xy(F.col("lon"), F.col("lat"))
+    rows = df.select(x.alias("x"), y.alias("y"), crs.mercator_x("lon").alias("mx"), crs.mercator_y("lat").alias("my")).collect()
+    assert abs(rows[0].x - 1000000.0) < 1e-6 and abs(rows[0].y) < 1e-6
+    # Vancouver in BC Albers is near (1.21e6, 4.77e5) metres.
+    assert abs(rows[1].x - 1211000) < 5000 and abs(rows[1].y - 477000) < 5000
+    assert rows[2].mx == 0.0 and abs(rows[2].my) < 1e-9
