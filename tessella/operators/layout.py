@@ -25,6 +25,9 @@ from pyspark.sql.window import Window
 from tessella.session import new_table_path
 
 HISTOGRAM_BINS = 4096
+# Cells with at most this many points rank their distinct values directly;
+# larger ones first narrow the median to one histogram bin.
+DIRECT_RANK_LIMIT = 200_000
 
 
 def quad_paths(points: DataFrame, box, depth: int, x: str = "x", y: str = "y") -> DataFrame:
@@ -126,35 +129,46 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
             break
         axis = "x" if depth % 2 == 0 else "y"
         lo_i, hi_i = (2, 4) if axis == "x" else (3, 5)
-        sp = spark.createDataFrame([(c[0], c[lo_i], c[hi_i], -(-c[6] // 2)) for c in splitting], "cell_id string, _lo double, _hi double, _k long")
-        ps = pts.join(F.broadcast(sp), "cell_id")
-        span = F.col("_hi") - F.col("_lo")
-        ps = ps.withColumn(
-            "_b",
-            F.least(
-                F.lit(HISTOGRAM_BINS - 1),
-                F.greatest(F.lit(0), F.floor((F.col(axis) - F.col("_lo")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * HISTOGRAM_BINS)),
-            ).cast("int"),
-        )
-        # Step 1: the histogram bin holding the k-th value (at most 4096 rows per cell).
-        hist = ps.groupBy("cell_id", "_k", "_b").agg(F.sum("w").alias("_c"))
-        wb = Window.partitionBy("cell_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        hist = hist.withColumn("_cum", F.sum("_c").over(wb))
-        target = hist.where(F.col("_cum") >= F.col("_k")).groupBy("cell_id").agg(
-            F.min_by(F.struct("_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k2")), F.col("_b")).alias("_t")
-        )
-        target = target.select("cell_id", F.col("_t._b").alias("_tb"), F.col("_t._k2").alias("_k2"), (F.col("_t._k2") * 0).alias("_z"))
-        target = target.join(sp.select("cell_id", "_k"), "cell_id")
-        # Step 2: rank only the distinct values inside that bin.
-        inbin = ps.drop("_k").join(F.broadcast(target), "cell_id").where(F.col("_b") == F.col("_tb"))
-        vals = inbin.groupBy("cell_id", "_k", "_k2", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))
         wv = Window.partitionBy("cell_id").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        vals = vals.withColumn("_cum", F.sum("_c").over(wv))
-        # The split value and the weight strictly below it: the weight before
-        # the bin (k - k2) plus the weight before the value inside the bin.
-        found = vals.where(F.col("_cum") >= F.col("_k2")).groupBy("cell_id").agg(
-            F.min_by(F.struct(F.col("_v").alias("s"), (F.col("_k") - F.col("_k2") + F.col("_cum") - F.col("_c")).alias("below")), F.col("_v")).alias("_r")
-        ).select("cell_id", "_r.s", "_r.below")
+
+        def kth(vals):
+            # The split value and the weight strictly below it: weight before
+            # the ranked values (k - k2) plus the weight before the value.
+            vals = vals.withColumn("_cum", F.sum("_c").over(wv))
+            return vals.where(F.col("_cum") >= F.col("_k2")).groupBy("cell_id").agg(
+                F.min_by(F.struct(F.col("_v").alias("s"), (F.col("_k") - F.col("_k2") + F.col("_cum") - F.col("_c")).alias("below")), F.col("_v")).alias("_r")
+            ).select("cell_id", "_r.s", "_r.below")
+
+        small = [c for c in splitting if c[6] <= DIRECT_RANK_LIMIT]
+        large = [c for c in splitting if c[6] > DIRECT_RANK_LIMIT]
+        parts = []
+        if small:
+            sp = spark.createDataFrame([(c[0], -(-c[6] // 2)) for c in small], "cell_id string, _k long")
+            vals = pts.join(F.broadcast(sp), "cell_id").groupBy("cell_id", "_k", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))
+            parts.append(kth(vals.withColumn("_k2", F.col("_k"))))
+        if large:
+            sp = spark.createDataFrame([(c[0], c[lo_i], c[hi_i], -(-c[6] // 2)) for c in large], "cell_id string, _lo double, _hi double, _k long")
+            ps = pts.join(F.broadcast(sp), "cell_id")
+            span = F.col("_hi") - F.col("_lo")
+            ps = ps.withColumn(
+                "_b",
+                F.least(
+                    F.lit(HISTOGRAM_BINS - 1),
+                    F.greatest(F.lit(0), F.floor((F.col(axis) - F.col("_lo")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * HISTOGRAM_BINS)),
+                ).cast("int"),
+            )
+            # Step 1: the histogram bin holding the k-th value (at most 4096 rows per cell).
+            hist = ps.groupBy("cell_id", "_k", "_b").agg(F.sum("w").alias("_c"))
+            wb = Window.partitionBy("cell_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            hist = hist.withColumn("_cum", F.sum("_c").over(wb))
+            target = hist.where(F.col("_cum") >= F.col("_k")).groupBy("cell_id", "_k").agg(
+                F.min_by(F.struct("_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k2")), F.col("_b")).alias("_t")
+            )
+            target = target.select("cell_id", "_k", F.col("_t._b").alias("_tb"), F.col("_t._k2").alias("_k2"))
+            # Step 2: rank only the distinct values inside that bin.
+            inbin = ps.drop("_k").join(F.broadcast(target), "cell_id").where(F.col("_b") == F.col("_tb"))
+            parts.append(kth(inbin.groupBy("cell_id", "_k", "_k2", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))))
+        found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         split_at = {r["cell_id"]: (r["s"], int(r["below"])) for r in found.collect()}
         level = []
         for c in splitting:

@@ -202,10 +202,13 @@ def trip_landmark_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
         decimal_or_null("dropoff_lon").alias("dx"), decimal_or_null("dropoff_lat").alias("dy"),
     ).na.drop()
     lm = _landmarks(spark, sf_dir).select("landmark_id", "xmin", "ymin", "xmax", "ymax", "edges")
-    o = J.join_points_to_shapes(t.select("trip_id", F.col("px").alias("x"), F.col("py").alias("y")), lm, "landmark_id", cell_size=CITY_CELL)
-    d = J.join_points_to_shapes(t.select("trip_id", F.col("dx").alias("x"), F.col("dy").alias("y")), lm, "landmark_id", cell_size=CITY_CELL)
-    o = o.select("trip_id", F.col("landmark_id").alias("origin_landmark_id"))
-    d = d.select("trip_id", F.col("landmark_id").alias("destination_landmark_id"))
+    # Both ends of every trip go through one join, tagged by their role.
+    ends = t.select("trip_id", F.lit("o").alias("role"), F.col("px").alias("x"), F.col("py").alias("y")).unionByName(
+        t.select("trip_id", F.lit("d").alias("role"), F.col("dx").alias("x"), F.col("dy").alias("y"))
+    )
+    hits = J.join_points_to_shapes(ends, lm, "landmark_id", cell_size=CITY_CELL).select("trip_id", "role", "landmark_id")
+    o = hits.where(F.col("role") == "o").select("trip_id", F.col("landmark_id").alias("origin_landmark_id"))
+    d = hits.where(F.col("role") == "d").select("trip_id", F.col("landmark_id").alias("destination_landmark_id"))
     return o.join(d, "trip_id").groupBy("origin_landmark_id", "destination_landmark_id").agg(F.count(F.lit(1)).alias("trips"))
 
 

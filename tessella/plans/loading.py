@@ -8,13 +8,15 @@ what they wrote.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tessella.functions import crs
 from tessella.functions import geometry as G
-from tessella.functions.text import DECIMAL_PATTERN, coordinate_run, decimal_or_null, run_is_readable, run_to_vertices
+from tessella.functions.text import DECIMAL_PATTERN, coordinate_run, decimal_or_null, run_to_vertices
 from tessella.session import new_table_path
 from tessella.sources import layers as L
 from tessella.sources.custom import map_points, map_records, swap_axes
@@ -99,16 +101,12 @@ def landmarks_wkt_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _county_measures(df: DataFrame) -> DataFrame:
-    return G.with_shape_measures(df)
-
-
 def county_wkt_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """County layer from the WKT column and the 17 text fields, as stored."""
     c = L.read_table(spark, sf_dir, "counties")
     df = G.with_polygon_wkt(c, "wkt")
     bad = df.where(F.col("error").isNotNull()).select("geoid", F.col("error").alias("reason"))
-    good = _county_measures(df.where(F.col("error").isNull()))
+    good = G.with_shape_measures(df.where(F.col("error").isNull()))
     _store(spark, bad, "county_wkt_quarantine")
     cols = ["geoid", "statefp", "countyfp", "name", "namelsad", "intptlon", "vertex_count", "ring_count", "xmin", "ymin", "xmax", "ymax", "area"]
     path = _store(spark, good.select(*cols, "countyns", "lsad", "classfp", "mtfcc", "csafp", "cbsafp", "metdivfp", "funcstat", "aland", "awater", "intptlat", "kind", "parts"), "county_layer")
@@ -121,7 +119,7 @@ def county_wkb_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = c.withColumn("_g", wkb_polygon("wkb")).select("geoid", "_g.kind", "_g.parts", "_g.error")
     bad = df.where(F.col("error").isNotNull()).select("geoid", F.col("error").alias("reason"))
     _store(spark, bad, "county_wkb_quarantine")
-    good = _county_measures(df.where(F.col("error").isNull()))
+    good = G.with_shape_measures(df.where(F.col("error").isNull()))
     return good.select("geoid", "vertex_count", "ring_count", "xmin", "ymin", "xmax", "ymax", "area")
 
 
@@ -262,8 +260,6 @@ def road_vertex_mapper(rec: dict):
     if path is None:
         return []
     toks = [t.strip() for t in path.split(",")]
-    import re
-
     if len(toks) % 2 or not all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t) for t in toks):
         return []
     return [

@@ -402,3 +402,22 @@ def test_projections(spark):
     # Vancouver in BC Albers is near (1.21e6, 4.77e5) metres.
     assert abs(rows[1].x - 1211000) < 5000 and abs(rows[1].y - 477000) < 5000
     assert rows[2].mx == 0.0 and abs(rows[2].my) < 1e-9
+
+
+def test_trip_landmark_flows(spark, odd):
+    tr = B.table(odd, "trips")
+    filled = tr.notna().sum(axis=1)
+    tr = tr.assign(_f=filled).sort_values(["trip_id", "received_at", "_f"]).groupby("trip_id").tail(1)
+    lms = [(r.landmark_id, B.edges(p)) for r, p in B.landmarks(odd)]
+    want = Counter()
+    for r in tr.itertuples(index=False):
+        px, py, dx, dy = B.dec(r.pickup_lon), B.dec(r.pickup_lat), B.dec(r.dropoff_lon), B.dec(r.dropoff_lat)
+        if None in (px, py, dx, dy):
+            continue
+        orig = [lid for lid, es in lms if any(B.pip(px, py, es))]
+        dest = [lid for lid, es in lms if any(B.pip(dx, dy, es))]
+        for o in orig:
+            for d in dest:
+                want[(o, d)] += 1
+    got = {(r.origin_landmark_id, r.destination_landmark_id): r.trips for r in joins.trip_landmark_flows(spark, odd).collect()}
+    assert got == dict(want) and want
