@@ -109,3 +109,27 @@ def road_outlines(roads: DataFrame, *keep: str) -> DataFrame:
     for k, v in G.bbox_cols(G.vertices_of(F.col("parts"))).items():
         df = df.withColumn(k, v)
     return df.withColumn("edges", G.edges_of(F.col("parts")))
+
+
+def as_layer(df: DataFrame, geometry: str = "parts", key: str | None = None) -> DataFrame:
+    """Treat a table's polygonal geometry column as a layer: checks that it
+    has the ``parts`` shape and adds the box and edge columns the spatial
+    operators need (other columns are kept as attributes)."""
+    from pyspark.sql.types import ArrayType, StructType
+
+    t = df.schema[geometry].dataType
+    ok = (
+        isinstance(t, ArrayType)
+        and isinstance(t.elementType, ArrayType)
+        and isinstance(t.elementType.elementType, ArrayType)
+        and isinstance(t.elementType.elementType.elementType, StructType)
+        and {"x", "y"} <= set(t.elementType.elementType.elementType.fieldNames())
+    )
+    if not ok:
+        raise TypeError(f"column {geometry!r} is not array<array<array<struct<x, y>>>>")
+    if key is not None and key not in df.columns:
+        raise KeyError(key)
+    out = df.withColumnRenamed(geometry, "parts") if geometry != "parts" else df
+    for k, v in G.bbox_cols(G.vertices_of(F.col("parts"))).items():
+        out = out.withColumn(k, v)
+    return out.withColumn("edges", G.edges_of(F.col("parts")))

@@ -128,3 +128,43 @@ def test_box_pairs_keep_each_pair_once(spark):
     for cell in (0.5, 1.0, 3.0):
         got = Counter((r.a, r.b) for r in J.box_pairs(left, right, cell, broadcast_right=True).collect())
         assert got == Counter({(1, 7): 1, (2, 7): 1, (1, 8): 1, (2, 8): 1})
+
+
+def test_delimited_readers_and_policies(spark, tmp_path):
+    from tessella.sources import delimited as D
+
+    # Made-up feed lines: runs of different lengths, one bad token, one open ring.
+    lines = [
+        "1,0,0,0,2,2,2,2,0,0,0",
+        "2,5,5,6,5,6,6,5,6",
+        "3,0,0,1,x,1,1,0,0",
+        "4,0,0,0,1,1,1,0,0,0,0,0,3,3,3,3,0,0,0",
+    ]
+    path = tmp_path / "runs.txt"
+    path.write_text("\n".join(lines) + "\n")
+    fields = D.read_fields(spark, str(path), ",")
+    polys = {r.id: r for r in D.polygons_from_run(fields, 1, None, {"id": 0}, policy="null").collect()}
+    assert polys["1"].error is None and (polys["1"].xmax, polys["1"].ymax) == (2.0, 2.0)
+    assert polys["2"].error == "open ring" and polys["3"].error == "unreadable run"
+    assert polys["4"].error is None and polys["4"].xmax == 3.0
+    assert {r.id for r in D.polygons_from_run(fields, 1, None, {"id": 0}, policy="skip").collect()} == {"1", "4"}
+    with pytest.raises(ValueError):
+        D.polygons_from_run(fields, 1, None, {"id": 0}, policy="fail")
+    lines_ = {r.id: r for r in D.linestrings_from_run(fields, 1, None, {"id": 0}).collect()}
+    assert set(lines_) == {"1", "2", "4"} and len(lines_["4"].vertices) == 9
+
+    csv = tmp_path / "pts.csv"
+    csv.write_text("a, 1.5 ,2\nb,NaN,3\nc,-4,+5.25\n")
+    pts = D.points_from_columns(D.read_delimited(spark, str(csv)), "_c1", "_c2", carry=["_c0"]).collect()
+    assert sorted((r._c0, r.x, r.y) for r in pts) == [("a", 1.5, 2.0), ("c", -4.0, 5.25)]
+
+
+def test_as_layer_checks_the_geometry_column(spark, shapes):
+    from tessella.sources.layers import as_layer
+
+    df = spark.createDataFrame([(1, "POLYGON ((0 0, 0 1, 1 1, 0 0))")], "id int, wkt string")
+    parsed = G.with_polygon_wkt(df, "wkt").select("id", F.col("parts").alias("geom"))
+    layer = as_layer(parsed, "geom", key="id").first()
+    assert (layer.xmin, layer.ymax) == (0.0, 1.0) and len(layer.edges) == 3
+    with pytest.raises(TypeError):
+        as_layer(df, "wkt")
