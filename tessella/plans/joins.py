@@ -301,3 +301,15 @@ zd AS (SELECT DISTINCT * FROM z), pd AS (SELECT DISTINCT * FROM p),
 d AS (SELECT count(*) AS n FROM zd JOIN pd ON pd.x BETWEEN zd.xmin AND zd.xmax AND pd.y BETWEEN zd.ymin AND zd.ymax)
 SELECT a.n AS pairs_all, d.n AS pairs_distinct FROM a, d
 """
+
+
+def place_neighbour_groups(spark: SparkSession, sf_dir: str, radius: float = 0.1) -> DataFrame:
+    """For each place, the sorted ids of the place rows within ``radius``
+    (boundary included, itself and repeated rows included): the grouped form
+    of the distance join. A group holds one neighbourhood, so its size is
+    bounded by local density; ``place_neighbour_counts`` is the counted form."""
+    pts = L.place_points(L.read_table(spark, sf_dir, "places"))
+    centres = pts.dropDuplicates(["place_id"]).select("place_id", F.col("x").alias("cx"), F.col("y").alias("cy"))
+    others = pts.select(F.col("place_id").alias("neighbour_id"), "x", "y")
+    pairs = J.distance_join(centres, others, radius, distance_col=None)
+    return pairs.groupBy("place_id").agg(F.sort_array(F.collect_list("neighbour_id")).alias("neighbour_ids"))

@@ -421,3 +421,10 @@ def test_trip_landmark_flows(spark, odd):
                 want[(o, d)] += 1
     got = {(r.origin_landmark_id, r.destination_landmark_id): r.trips for r in joins.trip_landmark_flows(spark, odd).collect()}
     assert got == dict(want) and want
+
+
+def test_place_neighbour_groups_match_counts(spark, odd):
+    groups = {r.place_id: list(r.neighbour_ids) for r in joins.place_neighbour_groups(spark, odd).collect()}
+    counts = {r.place_id: r.neighbours for r in joins.place_neighbour_counts(spark, odd).collect()}
+    assert {k: len(v) for k, v in groups.items()} == counts
+    assert all(k in v and v == sorted(v) for k, v in groups.items())
