@@ -144,7 +144,14 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
         parts = []
         if small:
             sp = spark.createDataFrame([(c[0], -(-c[6] // 2)) for c in small], "cell_id string, _k long")
-            vals = pts.join(F.broadcast(sp), "cell_id").groupBy("cell_id", "_k", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))
+            # These cells hold at most DIRECT_RANK_LIMIT points, so clustering
+            # by cell once serves the aggregate, the window and the pick.
+            vals = (
+                pts.join(F.broadcast(sp), "cell_id")
+                .repartition("cell_id")
+                .groupBy("cell_id", "_k", F.col(axis).alias("_v"))
+                .agg(F.sum("w").alias("_c"))
+            )
             parts.append(kth(vals.withColumn("_k2", F.col("_k"))))
         if large:
             sp = spark.createDataFrame([(c[0], c[lo_i], c[hi_i], -(-c[6] // 2)) for c in large], "cell_id string, _lo double, _hi double, _k long")
