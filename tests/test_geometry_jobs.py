@@ -428,3 +428,48 @@ def test_place_neighbour_groups_match_counts(spark, odd):
     counts = {r.place_id: r.neighbours for r in joins.place_neighbour_counts(spark, odd).collect()}
     assert {k: len(v) for k, v in groups.items()} == counts
     assert all(k in v and v == sorted(v) for k, v in groups.items())
+
+
+def _swath_points(d):
+    import numpy as np
+
+    listed = {g.strip().lower() for g in B.table(d, "granules").granule}
+    rows = B.table(d, "swath_rows")
+    rows = rows[rows.granule.str.strip().str.lower().isin(listed)]
+    lines = {}
+    for r in rows.itertuples(index=False):
+        lines.setdefault((r.granule, r.variable, r.line), list(r.samples))
+    out = {}
+    for (g, var, i), lat in lines.items():
+        if var != "Latitude" or (g, "Longitude", i) not in lines:
+            continue
+        lon = lines[(g, "Longitude", i)]
+        for j in range(len(lat)):
+            if j >= len(lon) or lat[j] is None or lon[j] is None or np.isnan(lat[j]) or np.isnan(lon[j]):
+                continue
+            vals = []
+            for v in ("LST", "QC", "Error_LST", "Emis_31", "Emis_32"):
+                data = lines.get((g, v, 2 + 5 * i))
+                k = 2 + 5 * j
+                x = data[k] if data is not None and k < len(data) else None
+                vals.append(None if x is None or (isinstance(x, float) and np.isnan(x)) else float(x))
+            out[(g, i, j)] = (lon[j], lat[j], *vals)
+    return out
+
+
+def test_swath_points_and_county_mean(spark, odd):
+    want = _swath_points(odd)
+    got = {(r.granule, r.line, r.sample): (r.lon, r.lat, r.lst, r.qc, r.error_lst, r.emis_31, r.emis_32) for r in loading.swath_to_points(spark, odd).collect()}
+    assert got == want and want
+    counties = [(r.geoid, B.edges(B.parse_wkt(r.wkt))) for r in B.table(odd, "counties").itertuples(index=False) if B.parse_wkt(r.wkt)]
+    sums = defaultdict(list)
+    for lon, lat, lst, *_ in want.values():
+        if lst is None or lst == 0:
+            continue
+        for geoid, es in counties:
+            if any(B.pip(lon, lat, es)):
+                sums[geoid].append(0.02 * lst)
+    got_mean = {r.geoid: (r.observations, r.mean_lst_k) for r in joins.county_mean_lst(spark, odd).collect()}
+    assert set(got_mean) == set(sums)
+    for k, v in sums.items():
+        assert got_mean[k][0] == len(v) and close(got_mean[k][1], sum(v) / len(v))
