@@ -54,10 +54,11 @@ def rectangles_from_columns(df: DataFrame, cols: tuple[str, str, str, str], carr
     """Rectangle layer from two opposite corners given as four text columns."""
     carry = list(carry or [])
     v = [decimal_or_null(c) for c in cols]
+    # least/greatest skip nulls, so readability is judged on the four inputs.
+    readable = v[0].isNotNull() & v[1].isNotNull() & v[2].isNotNull() & v[3].isNotNull()
     box = G.normalised_box(*v)
-    out = df.select(*carry, *[e.alias(k) for k, e in box.items()])
-    reason = F.when(F.col("xmin").isNull() | F.col("ymin").isNull() | F.col("xmax").isNull() | F.col("ymax").isNull(), F.lit("unreadable coordinate"))
-    return _apply_policy(out, reason, policy)
+    out = df.select(*carry, *[F.when(readable, e).alias(k) for k, e in box.items()], F.when(~readable, F.lit("unreadable coordinate")).alias("_err"))
+    return _apply_policy(out, F.col("_err"), policy).drop("_err")
 
 
 def read_fields(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

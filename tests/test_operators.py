@@ -168,3 +168,13 @@ def test_as_layer_checks_the_geometry_column(spark, shapes):
     assert (layer.xmin, layer.ymax) == (0.0, 1.0) and len(layer.edges) == 3
     with pytest.raises(TypeError):
         as_layer(df, "wkt")
+
+
+def test_rectangle_reader_refuses_missing_ordinates(spark, tmp_path):
+    from tessella.sources import delimited as D
+
+    # Made-up rows: corners in any order, one missing ordinate.
+    csv = tmp_path / "boxes.csv"
+    csv.write_text("a,3,1,1,4\nb,,1,2,2\nc,0,0,0,5\n")
+    got = {r._c0: (r.xmin, r.ymin, r.xmax, r.ymax) for r in D.rectangles_from_columns(D.read_delimited(spark, str(csv)), ("_c1", "_c2", "_c3", "_c4"), carry=["_c0"]).collect()}
+    assert got == {"a": (1.0, 1.0, 3.0, 4.0), "c": (0.0, 0.0, 0.0, 5.0)}
