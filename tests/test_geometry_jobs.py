@@ -473,3 +473,16 @@ def test_swath_points_and_county_mean(spark, odd):
     assert set(got_mean) == set(sums)
     for k, v in sums.items():
         assert got_mean[k][0] == len(v) and close(got_mean[k][1], sum(v) / len(v))
+
+
+def test_trips_ingest_rerun_leaves_the_same_tables(spark, odd, tmp_path):
+    out = str(tmp_path / "ingest")
+    first = sorted(tuple(r) for r in loading.trips_ingest(spark, odd, out_dir=out).collect())
+    again = sorted(tuple(r) for r in loading.trips_ingest(spark, odd, out_dir=out).collect())
+    assert first == again
+    quarantine = spark.read.parquet(out + "/quarantine").count()
+    total = B.table(odd, "trips").shape[0]
+    assert len(first) + quarantine == total
+    for r in loading.trips_ingest(spark, odd, out_dir=out).collect():
+        assert -180 <= r.pickup_x <= 180 and -90 <= r.pickup_y <= 90 and (r.pickup_x, r.pickup_y) != (0.0, 0.0)
+        assert r.vendor == r.vendor.strip().upper()
