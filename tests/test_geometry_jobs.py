@@ -477,8 +477,8 @@ def test_swath_points_and_county_mean(spark, odd):
 
 def test_trips_ingest_rerun_leaves_the_same_tables(spark, odd, tmp_path):
     out = str(tmp_path / "ingest")
-    first = sorted(tuple(r) for r in loading.trips_ingest(spark, odd, out_dir=out).collect())
-    again = sorted(tuple(r) for r in loading.trips_ingest(spark, odd, out_dir=out).collect())
+    first = sorted((tuple(r) for r in loading.trips_ingest(spark, odd, out_dir=out).collect()), key=repr)
+    again = sorted((tuple(r) for r in loading.trips_ingest(spark, odd, out_dir=out).collect()), key=repr)
     assert first == again
     quarantine = spark.read.parquet(out + "/quarantine").count()
     total = B.table(odd, "trips").shape[0]
