@@ -486,3 +486,71 @@ def test_trips_ingest_rerun_leaves_the_same_tables(spark, odd, tmp_path):
     for r in loading.trips_ingest(spark, odd, out_dir=out).collect():
         assert -180 <= r.pickup_x <= 180 and -90 <= r.pickup_y <= 90 and (r.pickup_x, r.pickup_y) != (0.0, 0.0)
         assert r.vendor == r.vendor.strip().upper()
+
+
+def _albers(lon, lat):
+    # GRS80, standard parallels 50 and 58.5 N, origin 45 N 126 W, false easting 1e6.
+    a, f = 6378137.0, 1 / 298.257222101
+    e2 = 2 * f - f * f
+    e = math.sqrt(e2)
+
+    def m(p):
+        return math.cos(p) / math.sqrt(1 - e2 * math.sin(p) ** 2)
+
+    def q(p):
+        s = math.sin(p)
+        return (1 - e2) * (s / (1 - e2 * s * s) - math.log((1 - e * s) / (1 + e * s)) / (2 * e))
+
+    p1, p2, p0 = map(math.radians, (50.0, 58.5, 45.0))
+    n = (m(p1) ** 2 - m(p2) ** 2) / (q(p2) - q(p1))
+    c = m(p1) ** 2 + n * q(p1)
+    rho0 = a * math.sqrt(c - n * q(p0)) / n
+    rho = a * math.sqrt(c - n * q(math.radians(lat))) / n
+    theta = n * math.radians(lon + 126.0)
+    return 1000000.0 + rho * math.sin(theta), rho0 - rho * math.cos(theta)
+
+
+def test_projected_layers(spark, odd):
+    R = 6378137.0
+    merc = {}
+    for r, parts in B.landmarks(odd):
+        proj = [[[(R * x * math.pi / 180, R * math.log(math.tan(math.pi / 4 + y * math.pi / 360))) for x, y in ring] for ring in p] for p in parts]
+        xs = [v[0] for p in proj for ring in p for v in ring]
+        merc[r.landmark_id] = (min(xs), max(xs), B.area(proj))
+    got = {r.landmark_id: (r.xmin, r.xmax, r.area_m2) for r in loading.landmarks_mercator(spark, odd).collect()}
+    assert set(got) == set(merc)
+    for k, v in merc.items():
+        assert all(close(a, b, 1e-9) for a, b in zip(got[k], v))
+    alb = {}
+    for c in B.table(odd, "counties").itertuples(index=False):
+        parts = B.parse_wkt(c.wkt)
+        if parts:
+            proj = [[[_albers(x, y) for x, y in ring] for ring in p] for p in parts]
+            alb[c.geoid] = B.area(proj)
+    got = {r.geoid: r.area_m2 for r in loading.counties_albers(spark, odd).collect()}
+    assert set(got) == set(alb)
+    assert all(close(got[k], alb[k], 1e-9) for k in alb)
+
+
+def test_colocation_by_class_matches_single_class_curves(spark, small):
+    by_class = {(r.mtfcc, r.step): r for r in stats.colocation_by_class(spark, small).collect()}
+    R = 6378137.0
+
+    def merc(lon, lat):
+        return R * lon * math.pi / 180, R * math.log(math.tan(math.pi / 4 + lat * math.pi / 360))
+
+    pts = [merc(x, y) for _, x, y in B.pickups(small) if -74.26 <= x <= -73.70 and 40.49 <= y <= 40.92]
+    xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+    w, h = max(xs) - min(xs), max(ys) - min(ys)
+    m = 0.01 * max(w, h)
+    classes = defaultdict(list)
+    for r, p in B.landmarks(small):
+        classes[r.mtfcc].append(merc(*B.centroid(p)))
+    assert {k[0] for k in by_class} == set(classes)
+    for cls, cents in classes.items():
+        for i in range(1, 11):
+            r = i * m / 10
+            pairs = sum(1 for c in cents for p in pts if math.sqrt((c[0] - p[0]) ** 2 + (c[1] - p[1]) ** 2) <= r)
+            g = by_class[(cls, i)]
+            assert g.pairs == pairs
+            assert close(g.observed_l, math.sqrt(pairs * w * h / (len(cents) * len(pts)) / math.pi), 1e-7)
