@@ -178,3 +178,12 @@ def test_rectangle_reader_refuses_missing_ordinates(spark, tmp_path):
     csv.write_text("a,3,1,1,4\nb,,1,2,2\nc,0,0,0,5\n")
     got = {r._c0: (r.xmin, r.ymin, r.xmax, r.ymax) for r in D.rectangles_from_columns(D.read_delimited(spark, str(csv)), ("_c1", "_c2", "_c3", "_c4"), carry=["_c0"]).collect()}
     assert got == {"a": (1.0, 1.0, 3.0, 4.0), "c": (0.0, 0.0, 0.0, 5.0)}
+
+
+def test_empty_pixel_table_still_renders_one_image(spark):
+    from tessella.operators.render import decode_png, render_images
+
+    empty = spark.createDataFrame([], "px int, py int, argb long")
+    rows = render_images(empty, 4, 3).collect()
+    assert len(rows) == 1 and decode_png(bytes(rows[0].png)).shape == (3, 4, 4)
+    assert int(decode_png(bytes(rows[0].png))[:, :, 3].sum()) == 0
