@@ -110,10 +110,6 @@ def with_polygon_wkt(df: DataFrame, wkt_col: str, prefix: str = "") -> DataFrame
     )
 
 
-def rings_of(parts: Column) -> Column:
-    return F.flatten(parts)
-
-
 def vertices_of(parts: Column) -> Column:
     return F.flatten(F.flatten(parts))
 

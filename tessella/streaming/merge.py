@@ -65,7 +65,3 @@ def merge_batch(
     new.unpersist()
     spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(f"{table}/_commits/batch={int(batch_id)}")
     done.add(batch_id)
-
-
-def read_merged(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*columns)
