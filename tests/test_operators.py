@@ -187,3 +187,32 @@ def test_empty_pixel_table_still_renders_one_image(spark):
     rows = render_images(empty, 4, 3).collect()
     assert len(rows) == 1 and decode_png(bytes(rows[0].png)).shape == (3, 4, 4)
     assert int(decode_png(bytes(rows[0].png))[:, :, 3].sum()) == 0
+
+
+def _golden_points(spark):
+    # Points i+0.1, i+100.1 for i = 1..1000, built from decimal text.
+    return spark.createDataFrame([(i, float(f"{i}.1"), float(f"{i + 100}.1")) for i in range(1, 1001)], "pid long, x double, y double")
+
+
+def test_golden_containment_join(spark):
+    # Envelopes (i+0.01, i+100.01, i+0.5, i+100.5); those inside the box
+    # (1, 101, 501, 601) paired with the points strictly inside them.
+    env = spark.createDataFrame(
+        [(i, float(f"{i}.01"), float(f"{i + 100}.01"), float(f"{i}.5"), float(f"{i + 100}.5")) for i in range(1, 1001)],
+        "eid long, xmin double, ymin double, xmax double, ymax double",
+    )
+    inside = env.where((F.col("xmin") >= 1) & (F.col("ymin") >= 101) & (F.col("xmax") <= 501) & (F.col("ymax") <= 601))
+    assert J.join_points_to_boxes(_golden_points(spark), inside, strict=True).count() == 500
+
+
+def test_golden_distance_self_join(spark):
+    pts = _golden_points(spark)
+    centres = pts.select(F.col("pid").alias("cid"), F.col("x").alias("cx"), F.col("y").alias("cy"))
+    assert J.distance_join(centres, pts, 2.0, strict=True).count() == 2998
+
+
+def test_golden_envelope(spark):
+    pts = _golden_points(spark)
+    s = pts.agg(F.min("x").alias("xmin"), F.min("y").alias("ymin"), F.max("x").alias("xmax"), F.max("y").alias("ymax"))
+    wkt = s.select(G.polygon_wkt(F.lit("POLYGON"), F.array(F.array(G.rectangle_ring("xmin", "ymin", "xmax", "ymax"))))).first()[0]
+    assert wkt == "POLYGON ((1.1 101.1, 1.1 1100.1, 1000.1 1100.1, 1000.1 101.1, 1.1 101.1))"
