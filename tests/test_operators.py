@@ -216,3 +216,12 @@ def test_golden_envelope(spark):
     s = pts.agg(F.min("x").alias("xmin"), F.min("y").alias("ymin"), F.max("x").alias("xmax"), F.max("y").alias("ymax"))
     wkt = s.select(G.polygon_wkt(F.lit("POLYGON"), F.array(F.array(G.rectangle_ring("xmin", "ymin", "xmax", "ymax"))))).first()[0]
     assert wkt == "POLYGON ((1.1 101.1, 1.1 1100.1, 1000.1 1100.1, 1000.1 101.1, 1.1 101.1))"
+
+
+def test_knn_order_is_planar(spark):
+    # Five neighbours whose planar order differs from their ground-distance order.
+    q = (-87.637437, 41.888812)
+    pts = [(-87.626236, 41.882401), (-87.628749, 41.881699), (-87.636686, 41.896596), (-87.626005, 41.892693), (-87.639603, 41.878045)]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "id long, x double, y double")
+    got = [(r.x, r.y) for r in knn_points(df, q[0], q[1], 5, "id").orderBy("rank").collect()]
+    assert got == [(-87.636686, 41.896596), (-87.639603, 41.878045), (-87.628749, 41.881699), (-87.626005, 41.892693), (-87.626236, 41.882401)]
