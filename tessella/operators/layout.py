@@ -269,13 +269,16 @@ def z_key(x: str, y: str, box, bits: int = 16) -> F.Column:
     return F.when(inside, z)
 
 
-def write_clustered(df: DataFrame, path: str, key: str = "z_key", partitions: int = 16) -> None:
+def write_clustered(df: DataFrame, path: str, key: str = "z_key", partitions: int = 16, tie: str | None = None) -> None:
     """Store a layer range-partitioned and sorted by ``key`` (nulls last), so
     each file and row group covers a narrow key range and its min/max
-    statistics let range filters skip the rest."""
+    statistics let range filters skip the rest. ``tie`` (a row id) breaks
+    equal keys, so a hot key or the null keys spread over several ranges
+    instead of one task."""
+    order = [F.col(key).asc_nulls_last()] + ([F.col(tie)] if tie else [])
     (
-        df.repartitionByRange(partitions, F.col(key).asc_nulls_last())
-        .sortWithinPartitions(F.col(key).asc_nulls_last())
+        df.repartitionByRange(partitions, *order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("parquet.block.size", 1 << 20)
         .parquet(path)

@@ -63,7 +63,7 @@ def clustered_pickups(spark: SparkSession, sf_dir: str, path: str | None = None)
     pts = L.pickups(L.read_table(spark, sf_dir, "trips")).withColumn("z_key", LO.z_key("x", "y", BOX))
     path = path or new_table_path(spark, "pickups_clustered")
     parts = max(1, spark.sparkContext.defaultParallelism)
-    LO.write_clustered(pts.select("trip_id", "x", "y", "z_key"), path, "z_key", parts)
+    LO.write_clustered(pts.select("trip_id", "x", "y", "z_key"), path, "z_key", parts, tie="trip_id")
     return path
 
 
