@@ -172,6 +172,9 @@ def _clean_pair(lon: str, lat: str) -> tuple[F.Column, F.Column, F.Column]:
     return x, y, ok
 
 
+# Tasks that share the rows of one pickup date when the clean table is written.
+INGEST_DATE_SPREAD = 8
+
 TRIP_COLUMNS = [
     "trip_id", "medallion", "vendor", "pickup_at", "dropoff_at", "passengers",
     "pickup_x", "pickup_y", "dropoff_x", "dropoff_y", "fare", "received_at",
@@ -197,7 +200,10 @@ def trips_ingest(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -
         "fare", "received_at", F.to_date("pickup_at").alias("pickup_date"),
     )
     _store(spark, bad, "quarantine", path=f"{out_dir}/quarantine")
-    _store(spark, good, "clean", partition_by=["pickup_date"], path=f"{out_dir}/clean")
+    # Each date is written by a few tasks (few files per date folder), and a
+    # salt on trip_id spreads a busy date over several of them.
+    salted = good.repartition(F.col("pickup_date"), F.pmod(F.xxhash64("trip_id"), F.lit(INGEST_DATE_SPREAD)))
+    _store(spark, salted, "clean", partition_by=["pickup_date"], path=f"{out_dir}/clean")
     return spark.read.parquet(f"{out_dir}/clean").select(*TRIP_COLUMNS)
 
 
