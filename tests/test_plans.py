@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tessella.plans import joins, layout, maps, queries
+from tessella.plans import joins, layout, maps, queries, sql_jobs
 
 
 def plan(df) -> str:
@@ -33,6 +33,7 @@ def sf(data_root):
         joins.road_county_intersections,
         joins.zip_landmark_pairs,
         joins.landmark_trip_distance_pairs,
+        sql_jobs.sql_zip_place_counts,
     ],
     ids=lambda f: f.__name__,
 )
