@@ -554,3 +554,55 @@ def test_colocation_by_class_matches_single_class_curves(spark, small):
             g = by_class[(cls, i)]
             assert g.pairs == pairs
             assert close(g.observed_l, math.sqrt(pairs * w * h / (len(cents) * len(pts)) / math.pi), 1e-7)
+
+
+def _quad(points, box, cap=1000, maxd=12):
+    leaves = []
+
+    def split(cid, b, pts):
+        if len(pts) > cap and len(cid) < maxd:
+            mx, my = (b[0] + b[2]) / 2.0, (b[1] + b[3]) / 2.0
+            kids = {0: [], 1: [], 2: [], 3: []}
+            for x, y in pts:
+                kids[(2 if y >= my else 0) + (1 if x >= mx else 0)].append((x, y))
+            boxes = {0: (b[0], b[1], mx, my), 1: (mx, b[1], b[2], my), 2: (b[0], my, mx, b[3]), 3: (mx, my, b[2], b[3])}
+            for k in range(4):
+                if kids[k]:
+                    split(cid + str(k), boxes[k], kids[k])
+        elif pts:
+            leaves.append((cid, len(cid), *b, len(pts)))
+
+    split("", box, points)
+    return leaves
+
+
+def test_cells_quad_equals_brute_force(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    pts = [(x, y) for _, x, y in B.pickups(d) if -74.26 <= x <= -73.70 and 40.49 <= y <= 40.92]
+    want = sorted(_quad(pts, (-74.26, 40.49, -73.70, 40.92)))
+    got = sorted(tuple(r) for r in layout.cells_quad(spark, d).collect())
+    assert got == want
+
+
+def test_cluster_layer_keys_and_order(spark, small):
+    def z(x, y):
+        if not (-74.26 <= x <= -73.70 and 40.49 <= y <= 40.92):
+            return None
+        gx = min(65535, math.floor((x + 74.26) / 0.56 * 65536))
+        gy = min(65535, math.floor((y - 40.49) / 0.43 * 65536))
+        return sum(((gx >> b) & 1) << (2 * b) | ((gy >> b) & 1) << (2 * b + 1) for b in range(16))
+
+    import pyarrow.parquet as pq
+
+    layer = layout.cluster_layer(spark, small)
+    want = Counter((t, x, y, z(x, y)) for t, x, y in B.pickups(small))
+    assert Counter((r.trip_id, r.x, r.y, r.z_key) for r in layer.collect()) == want
+    # Stored files: each sorted by key with nulls last, files on disjoint ranges.
+    ranges = []
+    for f in sorted(layer.inputFiles()):
+        keys = pq.read_table(f.replace("file://", "").replace("file:", "")).column("z_key").to_pylist()
+        present = [k for k in keys if k is not None]
+        assert present == sorted(present) and all(k is None for k in keys[len(present):])
+        if present:
+            ranges.append((present[0], present[-1]))
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
