@@ -1 +1 @@
-
+"""Jobs: one function per query, each taking (spark, tables_dir)."""

@@ -1 +1 @@
-
+"""File writers for rendered images and vector maps."""
