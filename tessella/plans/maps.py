@@ -179,7 +179,7 @@ def heat_map_tiled_stitched(spark: SparkSession, sf_dir: str, out_dir: str | Non
     heat = zip_heat_map_pixels(spark, sf_dir).persist()
     tiles = R.to_tiles(heat.select("px", "py", "argb"), tw, th)
     folder = _out_dir(spark, "heat_map_tiles", out_dir)
-    imgs = render_images(tiles, tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("heat", "png"))
+    imgs = render_images(tiles, tw, th, keys=["tile_x", "tile_y"], tiles=(4, 4)).withColumn("_name", tile_name("heat", "png"))
     write_files(imgs, folder, "_name", "png").collect()
     stitched = R.mosaic(tiles, tw, th)
     img = render_images(stitched, US_GRID.w, US_GRID.h)
@@ -225,6 +225,13 @@ def svg_documents(elements: DataFrame, w: int, h: int, keys: list[str] | None =
     return grouped.select(F.concat(F.lit(head), F.coalesce(F.col("_body"), F.lit("")), F.lit("\n</svg>\n")).alias("svg"))
 
 
+def _with_blank_tiles(spark: SparkSession, tiled: DataFrame, n: int = 4) -> DataFrame:
+    """Add an empty element for every tile of the n x n grid, so each tile
+    gets its document even where no feature is drawn."""
+    blank = spark.createDataFrame([(tx, ty, "") for tx in range(n) for ty in range(n)], "tile_x int, tile_y int, element string")
+    return tiled.select("tile_x", "tile_y", "element").unionByName(blank)
+
+
 def vector_map_svg(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Road corridors as SVG elements, saved whole and as 4 x 4 tiles.
 
@@ -237,7 +244,7 @@ def vector_map_svg(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     tiled = tiled.where(F.col("tile_x") <= 3)
     folder = _out_dir(spark, "vector_map", out_dir)
     write_files(svg_documents(el, US_GRID.w, US_GRID.h).withColumn("_name", F.lit("roads.svg")), folder, "_name", "svg", binary=False).collect()
-    docs = svg_documents(tiled, tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("roads", "svg"))
+    docs = svg_documents(_with_blank_tiles(spark, tiled), tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("roads", "svg"))
     write_files(docs, folder, "_name", "svg", binary=False).collect()
     return tiled.select("tile_x", "tile_y", "road_id", "element")
 
@@ -250,7 +257,7 @@ def write_png_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     a = write_files(whole, folder, "_name", "png")
     tw, th = US_GRID.w // 4, US_GRID.h // 4
     tiles = R.to_tiles(zip_heat_map_pixels(spark, sf_dir).select("px", "py", "argb"), tw, th)
-    imgs = render_images(tiles, tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("zip-heat", "png"))
+    imgs = render_images(tiles, tw, th, keys=["tile_x", "tile_y"], tiles=(4, 4)).withColumn("_name", tile_name("zip-heat", "png"))
     b = write_files(imgs, folder, "_name", "png")
     return a.unionByName(b)
 
@@ -263,7 +270,7 @@ def write_svg_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     tw, th = US_GRID.w // 4, US_GRID.h // 4
     tiled = el.withColumn("tile_x", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("px0") / tw)).cast("int"), F.least(F.lit(3), F.floor(F.col("px1") / tw)).cast("int"))))
     tiled = tiled.withColumn("tile_y", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("py0") / th)).cast("int"), F.least(F.lit(3), F.floor(F.col("py1") / th)).cast("int"))))
-    docs = svg_documents(tiled, tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("roads", "svg"))
+    docs = svg_documents(_with_blank_tiles(spark, tiled), tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("roads", "svg"))
     return whole.unionByName(write_files(docs, folder, "_name", "svg", binary=False))
 
 
