@@ -606,3 +606,13 @@ def test_cluster_layer_keys_and_order(spark, small):
         if present:
             ranges.append((present[0], present[-1]))
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_places_range_albers(spark, odd):
+    want = Counter()
+    for p in B.table(odd, "places").dropna(subset=["lon", "lat"]).itertuples(index=False):
+        x, y = _albers(p.lon, p.lat)
+        if 1500000 <= x <= 3500000 and -2000000 <= y <= 0:
+            want[p.place_id] += 1
+    got = Counter(r.place_id for r in queries.places_range_albers(spark, odd).collect())
+    assert got == want and want
