@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessella.functions import geometry as G
 from tessella.functions import predicates as P
 from tessella.operators import join as J
+from tessella.operators.groups import sorted_lists
 from tessella.sources import layers as L
 from tessella.sources.swath import swath_points
 
@@ -65,11 +66,11 @@ def landmark_trip_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def landmark_trip_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each landmark, the ascending list of trips picked up within it.
 
-    The list of the busiest landmark holds a tenth of all trips; the flat
-    pairs of ``landmark_trip_pairs`` are the form to use at scale.
+    The list of the busiest landmark holds a tenth of all trips, so lists are
+    sorted in range-partitioned chunks and concatenated (``sorted_lists``);
+    the flat pairs of ``landmark_trip_pairs`` avoid the one large row.
     """
-    pairs = landmark_trip_pairs(spark, sf_dir)
-    return pairs.groupBy("landmark_id").agg(F.sort_array(F.collect_list("trip_id")).alias("trip_ids"))
+    return sorted_lists(landmark_trip_pairs(spark, sf_dir), "landmark_id", "trip_id", "trip_ids")
 
 
 def zip_pickup_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def road_outline_place_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     outlines = L.road_outlines(L.read_table(spark, sf_dir, "roads"))
     pts = L.place_points(L.read_table(spark, sf_dir, "places"))
     pairs = J.join_points_to_shapes(pts, outlines.select("road_id", "xmin", "ymin", "xmax", "ymax", "edges"), "road_id", cell_size=0.05)
-    return pairs.groupBy("road_id").agg(F.sort_array(F.collect_list("place_id")).alias("place_ids"))
+    return sorted_lists(pairs.select("road_id", "place_id"), "road_id", "place_id", "place_ids")
 
 
 def road_segments(lines: DataFrame, key: str = "road_id") -> DataFrame:
@@ -312,4 +313,4 @@ def place_neighbour_groups(spark: SparkSession, sf_dir: str, radius: float = 0.1
     centres = pts.dropDuplicates(["place_id"]).select("place_id", F.col("x").alias("cx"), F.col("y").alias("cy"))
     others = pts.select(F.col("place_id").alias("neighbour_id"), "x", "y")
     pairs = J.distance_join(centres, others, radius, distance_col=None)
-    return pairs.groupBy("place_id").agg(F.sort_array(F.collect_list("neighbour_id")).alias("neighbour_ids"))
+    return sorted_lists(pairs.select("place_id", "neighbour_id"), "place_id", "neighbour_id", "neighbour_ids")

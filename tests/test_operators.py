@@ -225,3 +225,19 @@ def test_knn_order_is_planar(spark):
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "id long, x double, y double")
     got = [(r.x, r.y) for r in knn_points(df, q[0], q[1], 5, "id").orderBy("rank").collect()]
     assert got == [(-87.636686, 41.896596), (-87.639603, 41.878045), (-87.628749, 41.881699), (-87.626005, 41.892693), (-87.626236, 41.882401)]
+
+
+def test_sorted_lists_split_a_hot_group(spark):
+    import random
+
+    from tessella.operators.groups import sorted_lists
+
+    rnd = random.Random(7)
+    hot = [rnd.randrange(100000) for _ in range(6000)] + [42, 42]
+    rows = [(1, v) for v in hot] + [(2, 5), (2, 3), (3, 9)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r.k: list(r.vs) for r in sorted_lists(df, "k", "v", "vs", partitions=8).collect()}
+    assert got == {1: sorted(hot), 2: [3, 5], 3: [9]}
+    ranged = df.repartitionByRange(8, "k", "v").where(F.col("k") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert ranged > 1
