@@ -54,3 +54,13 @@ def run_to_vertices(tokens: Column) -> Column:
             tokens[i * 2 + 1].try_cast("double").alias("y"),
         ),
     )
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """The start of the UTC hour holding a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)

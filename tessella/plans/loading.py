@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from tessella.functions import crs
 from tessella.functions import geometry as G
-from tessella.functions.text import DECIMAL_PATTERN, coordinate_run, decimal_or_null, run_to_vertices
+from tessella.functions.text import DECIMAL_PATTERN, coordinate_run, decimal_or_null, run_to_vertices, utc_date
 from tessella.session import new_table_path
 from tessella.sources import layers as L
 from tessella.sources.custom import map_points, map_records, swap_axes
@@ -197,7 +197,7 @@ def trips_ingest(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -
     good = t.where(F.col("_ok")).select(
         "trip_id", "medallion", F.upper(F.trim("vendor")).alias("vendor"), "pickup_at", "dropoff_at", "passengers",
         px.alias("pickup_x"), py.alias("pickup_y"), F.when(dok, dx).alias("dropoff_x"), F.when(dok, dy).alias("dropoff_y"),
-        "fare", "received_at", F.to_date("pickup_at").alias("pickup_date"),
+        "fare", "received_at", utc_date("pickup_at").alias("pickup_date"),
     )
     _store(spark, bad, "quarantine", path=f"{out_dir}/quarantine")
     # Each date is written by a few tasks (few files per date folder), and a
