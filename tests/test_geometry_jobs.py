@@ -616,3 +616,18 @@ def test_places_range_albers(spark, odd):
             want[p.place_id] += 1
     got = Counter(r.place_id for r in queries.places_range_albers(spark, odd).collect())
     assert got == want and want
+
+
+def test_colocation_sampled_within_bound(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    exact = {r.step: r for r in stats.trip_landmark_colocation(spark, d).collect()}
+    approx = {r.step: r for r in stats.colocation_sampled(spark, d).collect()}
+    assert set(exact) == set(approx) == set(range(1, 11))
+    checked = 0
+    for i, e in exact.items():
+        assert close(approx[i].radius, e.radius)
+        if e.pairs >= 1000:
+            checked += 1
+            assert abs(approx[i].observed_l - e.observed_l) <= 0.02 * e.observed_l
+            assert approx[i].status == ("Co-located" if approx[i].observed_l - e.radius > 0 else "Dispersed")
+    assert checked > 0
