@@ -122,6 +122,7 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
     total = pts.agg(F.sum("w")).first()[0] or 0
     level = [("", 0, float(x0), float(y0), float(x1), float(y1), int(total))]
     leaves: list[tuple] = []
+    stale = None
     for depth in range(max_depth + 1):
         splitting = [c for c in level if c[6] > capacity and depth < max_depth]
         leaves.extend(c for c in level if not (c[6] > capacity and depth < max_depth))
@@ -177,6 +178,9 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
             parts.append(kth(inbin.groupBy("cell_id", "_k", "_k2", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))))
         found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         split_at = {r["cell_id"]: (r["s"], int(r["below"])) for r in found.collect()}
+        if stale is not None:
+            stale.unpersist()
+            stale = None
         level = []
         for c in splitting:
             sv, below = split_at[c[0]]
@@ -194,6 +198,9 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
         keep = spark.createDataFrame([(k,) for k in sorted(next_splitting)] or [("\u0000",)], "cell_id string")
         moved = moved.join(F.broadcast(keep), "cell_id", "left_semi")
         # Persist each level; cut the lineage with a stored copy every fourth.
+        # The level before is released after the next level's job has
+        # computed (and cached) this one.
+        stale = pts
         pts = _checkpoint(spark, moved, "kdb_points") if depth % 4 == 3 else moved.persist()
     all_leaves = spark.createDataFrame(leaves, cell_schema)
     return all_leaves.where(F.col("n") > 0), all_leaves
