@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessella.llm import simhash, token_counts
+from tessella.llm import repeats, simhash, token_counts, token_files
 from tessella.session import table_path
 
 
@@ -27,3 +28,14 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2,048."""
     return token_counts.token_counts(read(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), limit=2048)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token-id files in doc_id order, read back and summed up per document."""
+    return token_files.token_files(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without passages of 13 words or more that an earlier document has."""
+    kept = repeats.remove_repeats(read(spark, tables_dir, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

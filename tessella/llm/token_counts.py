@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words remembered by one task; beyond them it starts afresh, so memory stays bounded.
-WORDS_KEPT = 400_000
+#: Words remembered at once; beyond them a task starts afresh, so memory stays bounded.
+WORDS_KEPT = 1_000_000
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
 
@@ -81,6 +81,17 @@ class WordCounter(dict):
         return count
 
 
+#: The last vocabulary used in this process: tasks that follow each other share its words.
+_last: dict[str, WordCounter] = {}
+
+
+def counter_of(vocabulary: str) -> WordCounter:
+    if vocabulary not in _last:
+        _last.clear()
+        _last[vocabulary] = WordCounter(vocabulary)
+    return _last[vocabulary]
+
+
 def token_counts(docs: DataFrame, vocabulary_file: str, limit: int = 2048) -> DataFrame:
     """Columns doc_id, n_bytes, n_tokens, over_limit for every row of ``docs`` (doc_id, text).
 
@@ -95,7 +106,7 @@ def token_counts(docs: DataFrame, vocabulary_file: str, limit: int = 2048) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = WordCounter(shared.value)
+        counter = counter_of(shared.value)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             tokens = np.array([sum(map(counter.__getitem__, filter(None, SPACES.split(t)))) for t in texts], np.int64)
