@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import repeats, simhash, token_counts, token_files
+from tessella.llm import decontaminate, embeddings, mixing, ppm, repeats, simhash, token_counts, token_files, toxicity, warc
 from tessella.session import table_path
 
 
@@ -39,3 +39,35 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """All documents without passages of 13 words or more that an earlier document has."""
     kept = repeats.remove_repeats(read(spark, tables_dir, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units in it."""
+    return decontaminate.contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, repeated payloads as revisits."""
+    records = warc.archive_pages(read(spark, tables_dir, "pages"))
+    return records.select(warc.page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_id("refers_to").alias("refers_to"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from nine tenths of them."""
+    return ppm.score_documents(read(spark, tables_dir, "documents"), folds=10)
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings: cosine of 0.9 or more."""
+    return embeddings.near_duplicates(read(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mix of half again as many words as the documents have, sources weighing 3, 1, 2 in turn."""
+    taken = mixing.mix(read(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from four fifths of the labels."""
+    return toxicity.toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), folds=5)

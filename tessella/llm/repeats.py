@@ -27,7 +27,7 @@ from tessella.llm.text import byte_texts, text_blocks
 
 ROUNDS = 4
 NO_ID = np.iinfo(np.int64).max
-EXCHANGE = "bucket long, block int, keys binary, least binary, most binary"
+EXCHANGE = "bucket long, block int, keys binary, least binary, several binary"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -88,15 +88,13 @@ def recompress(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return name[fits], low[fits], high[fits]
 
 
-def by_bucket(block: int, keys: np.ndarray, buckets: int, *values: np.ndarray) -> pa.Table:
-    """One row per bucket with its keys and what belongs to them."""
-    bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    parts = [[a.tobytes() for a in np.split(x[order], cuts)] if len(keys) else [] for x in (keys, *values)]
-    parts += [[b""] * len(parts[0])] * (3 - len(parts))
-    found = bucket[order][np.r_[0, cuts]].astype(np.int64) if len(keys) else np.empty(0, np.int64)
-    return pa.table({"bucket": found, "block": pa.array([block] * len(found), pa.int32()), "keys": pa.array(parts[0], pa.binary()), "least": pa.array(parts[1], pa.binary()), "most": pa.array(parts[2], pa.binary())})
+def by_bucket(block: int, buckets: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """One row per bucket with its keys and what belongs to them; ``buckets`` must be sorted."""
+    cuts = np.flatnonzero(buckets[1:] != buckets[:-1]) + 1
+    found = buckets[np.r_[0, cuts]] if len(keys) else buckets
+    columns = [pa.array([v.tobytes() for v in np.split(x, cuts)] if len(keys) else [], pa.binary()) for x in (keys, *values)]
+    columns += [pa.array([None] * len(found), pa.binary())] * (3 - len(columns))
+    return pa.table([pa.array(found.astype(np.int64)), pa.array([block] * len(found), pa.int32()), *columns], ["bucket", "block", "keys", "least", "several"])
 
 
 def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -126,51 +124,57 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     a doc_id come after all others, and rows of equal doc_id don't affect each
     other. Other columns are ignored.
     """
-    blocks = text_blocks(docs)
-    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks, count = text_blocks(docs)
+
+    def short(names: np.ndarray) -> np.ndarray:
+        """A bucket and 32 bits more: enough to tell names apart that a bucket's few may be taken for."""
+        return (names >> np.uint64(32)) % np.uint64(count) << np.uint64(32) | names & np.uint64(0xFFFFFFFF)
 
     def own_names(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        names = np.unique(recompress(Words(table["text"]), window)[0])
-        return by_bucket(key[0].as_py(), names, parts)
+        names = np.unique(short(recompress(Words(table["text"]), window)[0]))
+        return by_bucket(key[0].as_py(), names >> np.uint64(32), names.astype(np.uint32))
 
     def shared_names(table: pa.Table) -> pa.Table:
         """Tell each block which of its names other blocks have too."""
-        lists = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        lists = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
         names = np.sort(np.concatenate(lists))
         twice = np.unique(names[1:][names[1:] == names[:-1]])
         found = pa.array([x[np.isin(x, twice, assume_unique=True)].tobytes() for x in lists], pa.binary())
         return table.set_column(table.schema.get_field_index("keys"), "keys", found)
 
     def open_windows(key: tuple[pa.Scalar], table: pa.Table, shared: pa.Table) -> pa.Table:
-        """Windows that no name rules out, with the smallest and largest doc_id here."""
+        """Windows that no name rules out, their smallest doc_id here and whether there are others."""
         words = Words(table["text"])
         names, low, high = recompress(words, window)
+        names = short(names)
+        elsewhere = [np.frombuffer(k, np.uint32) | np.uint64(b << 32) for b, k in zip(shared["bucket"].to_pylist(), shared["keys"].to_pylist(), strict=True)]
         _, inverse, counts = np.unique(names, return_inverse=True, return_counts=True)
         alone = counts[inverse] == 1
-        alone[lookup(np.sort(joined(shared["keys"], "u8")), names)[0]] = False
+        alone[lookup(np.sort(np.concatenate([np.empty(0, np.uint64), *elsewhere])), names)[0]] = False
         out = np.bincount(np.maximum(high[alone] - window, 0), minlength=len(words.gap) + 1) - np.bincount(low[alone] + 1, minlength=len(words.gap) + 1)
         at = np.flatnonzero(words.window_starts(window) & (np.cumsum(out[: len(words.gap)]) == 0))
         doc = ids(table)[np.searchsorted(words.starts, at, "right") - 1]
         found = words.window_names(at, window)
-        order = np.lexsort((doc, found))
-        found, doc = found[order], doc[order]
-        first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]]) if len(found) else order
-        last = np.r_[first[1:], len(found)] - 1 if len(found) else order
-        return by_bucket(key[0].as_py(), found[first], parts, doc[first], doc[last])
+        bucket = (found >> np.uint64(32)) % np.uint64(count)
+        order = np.lexsort((doc, found, bucket))
+        found, doc, bucket = found[order], doc[order], bucket[order]
+        first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][: len(found)])
+        several = doc[first] != doc[np.r_[first[1:], len(found)][: len(first)] - 1]
+        return by_bucket(key[0].as_py(), bucket[first], found[first], doc[first], several)
 
     def first_documents(table: pa.Table) -> pa.Table:
         """Tell each block the smallest doc_id of its windows where that isn't its only one."""
-        lists = [[np.frombuffer(v, t) for v in table[c].to_pylist()] for c, t in (("keys", "u8"), ("least", "i8"), ("most", "i8"))]
+        lists = [[np.frombuffer(v, t) for v in table[c].to_pylist()] for c, t in (("keys", "u8"), ("least", "i8"), ("several", "?"))]
         windows, inverse = np.unique(np.concatenate(lists[0]), return_inverse=True)
         least = np.full(len(windows), NO_ID)
         np.minimum.at(least, inverse, np.concatenate(lists[1]))
         first = np.split(least[inverse], np.cumsum([len(x) for x in lists[0]])[:-1])
-        keep = [a < b for a, b in zip(first, lists[2], strict=True)]
+        keep = [s | (a < b) for a, b, s in zip(first, *lists[1:], strict=True)]
         return pa.table({
             "bucket": table["bucket"], "block": table["block"],
             "keys": pa.array([x[k].tobytes() for x, k in zip(lists[0], keep, strict=True)], pa.binary()),
             "least": pa.array([x[k].tobytes() for x, k in zip(first, keep, strict=True)], pa.binary()),
-            "most": pa.array([b""] * len(keep), pa.binary()),
+            "several": pa.array([None] * len(keep), pa.binary()),
         })
 
     def kept(table: pa.Table, repeats: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessella.session import new_table_path
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def byte_texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
@@ -35,12 +35,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Columns doc_id, text, block: documents dealt at random to blocks of about ``block_bytes`` text.
+def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """Documents (doc_id, text, block) dealt at random to blocks of about ``block_bytes`` text, and the number of blocks.
 
     A block fits in one task whatever the size of the corpus, because their
     number follows the total length of the texts.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = total // block_bytes + 1
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"))
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block")), count

@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 
 #: Words remembered at once; beyond them a task starts afresh, so memory stays bounded.
 WORDS_KEPT = 1_000_000
-SPACES = re.compile(r"[\x20\x09-\x0D]+")
+#: Words between white space; Latin letters stand alone where ASCII punctuation follows, so that they are merged once with and without.
+WORDS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x20\x09-\x0D!-&(-/:-@\[-`{-~]|\Z)|[^\x20\x09-\x0D]+")
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -109,7 +110,7 @@ def token_counts(docs: DataFrame, vocabulary_file: str, limit: int = 2048) -> Da
         counter = counter_of(shared.value)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            tokens = np.array([sum(map(counter.__getitem__, filter(None, SPACES.split(t)))) for t in texts], np.int64)
+            tokens = np.array([sum(map(counter.__getitem__, WORDS.findall(t))) for t in texts], np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(tokens), pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))

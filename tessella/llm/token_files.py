@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessella.llm.text import BLOCK_BYTES, stored
+from tessella.llm.text import stored
 from tessella.session import new_table_path
 from tessella.storage import open_store
 
@@ -38,7 +38,9 @@ SELECT_STEP = 256
 PIECES_KEPT = 1_000_000
 #: White space as the byte-level splitter sees it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: A word of Latin letters is a piece of its own where ASCII punctuation follows, so that it is encoded once with and without.
+LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ɏ", "!-&(-/:-@\\[-`{-~"
+PIECES = re.compile(f" ?[{LETTERS}]++(?=[{SPACE}{PUNCTUATION}]|\\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 class EliasFano:
@@ -151,7 +153,7 @@ class Shard:
         return self.ids[self.ends[i - 1] if i else 0 : self.ends[i]]
 
 
-def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, folder: str, shard_bytes: int = BLOCK_BYTES) -> DataFrame:
+def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, folder: str, shard_bytes: int = 16 << 20) -> DataFrame:
     """Encode all texts and write them in ascending doc_id order; return the list of files.
 
     Takes doc_id and text; null texts are empty, each document ends with
