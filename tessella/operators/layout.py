@@ -206,15 +206,26 @@ def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000,
     return all_leaves.where(F.col("n") > 0), all_leaves
 
 
+def _flat_neighbour(cells: DataFrame, axis: str, other: str, edge: float) -> DataFrame:
+    """Add ``_open_<axis>``: a cell of no width on the outer edge takes that edge from this cell."""
+    low, high = F.col(f"{other}min"), F.col(f"{other}max")
+    flat = cells.where((F.col(f"{axis}min") == edge) & (F.col(f"{axis}max") == edge)).select(F.col(f"{axis}max").alias("_edge"), low.alias("_low"), high.alias("_high"))
+    overlap = (F.greatest(low, "_low") < F.least(high, "_high")) | ((low == high) & (low >= F.col("_low")) & (low <= F.col("_high"))) | ((F.col("_low") == F.col("_high")) & (F.col("_low") >= low) & (F.col("_low") <= high))
+    met = cells.where(F.col(f"{axis}min") < F.col(f"{axis}max")).join(flat, (F.col(f"{axis}max") == F.col("_edge")) & overlap, "left_semi").select("cell_id", F.lit(True).alias("_met"))
+    return cells.join(met, "cell_id", "left").withColumn(f"_open_{axis}", F.coalesce("_met", F.lit(False))).drop("_met")
+
+
 def assign_to_cells(points: DataFrame, cells: DataFrame, box, x: str = "x", y: str = "y") -> DataFrame:
     """Bucket points by a tiling cell table (half-open boxes, closed at the
-    outer box's upper edges); points outside ``box`` get a null cell_id."""
+    outer box's upper edges); points outside ``box`` get a null cell_id. Where
+    a split lies on that edge, the edge belongs to the flat cell beyond it."""
     from tessella.operators import join as J
 
     X1, Y1 = box[2], box[3]
     ctab = cells.select("cell_id", "xmin", "ymin", "xmax", "ymax")
+    ctab = _flat_neighbour(_flat_neighbour(ctab, "x", "y", X1), "y", "x", Y1)
     pairs = J.join_points_to_boxes(points, ctab, x=x, y=y)
-    half_open = ((F.col(x) < F.col("xmax")) | (F.col("xmax") == X1)) & ((F.col(y) < F.col("ymax")) | (F.col("ymax") == Y1))
+    half_open = ((F.col(x) < F.col("xmax")) | ((F.col("xmax") == X1) & ~F.col("_open_x"))) & ((F.col(y) < F.col("ymax")) | ((F.col("ymax") == Y1) & ~F.col("_open_y")))
     keep = [c for c in points.columns]
     inside = pairs.where(half_open).select(*keep, "cell_id")
     x0, y0, x1, y1 = box
@@ -231,7 +242,8 @@ def global_positions(df: DataFrame, order: list, partitions: int) -> DataFrame:
     """
     r = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid").orderBy(*order)
-    r = r.withColumn("_rn", F.row_number().over(w) - 1)
+    # Stored once: positions and partition sizes must come from the same ranges.
+    r = _checkpoint(df.sparkSession, r.withColumn("_rn", F.row_number().over(w) - 1), "ranged_rows")
     sizes = r.groupBy("_pid").agg(F.count(F.lit(1)).alias("_sz"))
     offs = sizes.withColumn("_off", F.coalesce(F.sum("_sz").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return r.join(F.broadcast(offs.select("_pid", "_off")), "_pid").withColumn("_pos", F.col("_off") + F.col("_rn")).drop("_pid", "_rn", "_off")

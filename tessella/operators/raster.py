@@ -126,6 +126,18 @@ def fill_pixels(shapes: DataFrame, key: str, x0: float, y0: float, span_x: float
     return rows.select(key, F.col("px").cast("int"), F.col("py").cast("int"))
 
 
+def touched_pixels(rects: DataFrame, key: str, g: Grid) -> DataFrame:
+    """Every pixel that a rectangle touches, so that small ones stay visible.
+
+    Needs ``key``, ``xmin``, ``ymin``, ``xmax``, ``ymax``; returns (key, px, py).
+    """
+    here = (F.col("xmax") >= g.xmin) & (F.col("xmin") <= g.xmax) & (F.col("ymax") >= g.ymin) & (F.col("ymin") <= g.ymax)
+    rows = F.sequence(F.greatest(F.lit(0), pixel_y("ymin", g)), pixel_y("ymax", g))
+    columns = F.sequence(F.greatest(F.lit(0), pixel_x("xmin", g)), pixel_x("xmax", g))
+    spans = rects.where(here).select(key, F.explode(rows).alias("py"), columns.alias("_xs"))
+    return spans.select(key, F.explode("_xs").alias("px"), "py")
+
+
 def outline_pixels(segments: DataFrame, g: Grid, key: str | None = None) -> DataFrame:
     """Pixels touched by segments struct columns x1, y1, x2, y2 (one row each).
 

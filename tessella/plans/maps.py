@@ -134,8 +134,8 @@ def road_scatter_map(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 
 def _zip_fill_pixels(spark, sf_dir, grid: R.Grid, keep_key: bool = False) -> DataFrame:
-    rects = L.rectangle_shapes(L.zip_rectangles(L.read_table(spark, sf_dir, "zip_boxes")))
-    px = R.fill_pixels(rects, "zcta", grid.xmin, grid.ymin, grid.span_x, grid.span_y, grid.w, grid.h)
+    rects = L.zip_rectangles(L.read_table(spark, sf_dir, "zip_boxes"))
+    px = R.touched_pixels(rects, "zcta", grid)
     return px if keep_key else px.select("px", "py")
 
 

@@ -1,12 +1,11 @@
-"""Keyed merge of trip batches into a stored, bucketed trip table.
-
-The stored table is Parquet partitioned by ``bucket = pmod(xxhash64(trip_id),
-B)``. A batch is reduced to its latest version per trip_id, and only the
-buckets it touches are read, merged (latest ``received_at`` wins; equal
-``received_at`` rows are identical re-sends) and rewritten with dynamic
-partition overwrite. Merging is idempotent, so a replayed batch changes
-nothing, and a commit marker per batch id lets a restarted run skip batches
-it has already applied.
+"""Keyed merge of trip batches into a stored trip table.
+
+Each batch is reduced to its latest version per trip_id and written to a
+folder of its own, which nothing rewrites later; reading the table picks the
+latest version among all batches. A batch counts once Spark has marked its
+folder complete, so a stop during a write loses nothing and the replay simply
+writes that folder again. ``compact`` merges the batches gathered so far into
+a new table when reading gets slow.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.storage import names_in
 
-DEFAULT_BUCKETS = 16
+BATCH = "batch_id="
 
 
 def latest_per_key(df: DataFrame, key: str = "trip_id", order: str = "received_at") -> DataFrame:
@@ -28,40 +28,28 @@ def latest_per_key(df: DataFrame, key: str = "trip_id", order: str = "received_a
     return df.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("_r")).select("_r.*")
 
 
-def _committed(spark: SparkSession, table: str) -> set[int]:
-    try:
-        return {r[0] for r in spark.read.parquet(f"{table}/_commits").select("batch_id").distinct().collect()}
-    except Exception:
-        return set()
+def committed_batches(table: str) -> set[int]:
+    """Batch ids whose rows are completely in ``table``."""
+    found = [n for n in names_in(table) if n.startswith(BATCH)]
+    return {int(n.removeprefix(BATCH)) for n in found if "_SUCCESS" in names_in(f"{table}/{n}")}
+
 
+def merge_batch(table: str, batch: DataFrame, batch_id: int) -> None:
+    """Add one batch to the stored table; a batch that is there already is left alone."""
+    if batch_id not in committed_batches(table):
+        latest_per_key(batch).write.mode("overwrite").parquet(f"{table}/{BATCH}{batch_id}")
 
-def committed_batches(spark: SparkSession, table: str) -> set[int]:
-    """Batch ids already merged into ``table``."""
-    return _committed(spark, table)
 
+def read_merged(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The latest version of every trip; columns that only some batches have are null in the others."""
+    batches = sorted(committed_batches(table))
+    if not batches:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.option("mergeSchema", "true").parquet(*(f"{table}/{BATCH}{b}" for b in batches))
+    return latest_per_key(stored)
 
-def merge_batch(
-    spark: SparkSession, table: str, batch: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS, committed: set[int] | None = None
-) -> None:
-    """Merge one batch into the stored table at ``table`` (idempotent).
 
-    Only the buckets the batch touches are read and rewritten; Spark writes
-    the new bucket folders aside and swaps them in at commit, after the read
-    of the old rows has finished.
-    """
-    done = committed if committed is not None else _committed(spark, table)
-    if batch_id in done:
-        return
-    cols = batch.columns
-    new = latest_per_key(batch).withColumn("bucket", F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int")).persist()
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
-    if touched:
-        try:
-            old = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
-            merged = latest_per_key(old.unionByName(new.select(*cols, "bucket"))).select(*cols, "bucket")
-        except Exception:
-            merged = new.select(*cols, "bucket")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-    new.unpersist()
-    spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(f"{table}/_commits/batch={int(batch_id)}")
-    done.add(batch_id)
+def compact(spark: SparkSession, table: str, target: str, schema: str) -> None:
+    """Write the merged rows of ``table`` to the new table ``target`` as its last batch; later batches can follow there."""
+    last = max(committed_batches(table), default=0)
+    read_merged(spark, table, schema).write.parquet(f"{target}/{BATCH}{last}")
