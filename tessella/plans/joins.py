@@ -17,6 +17,7 @@ from tessella.operators import join as J
 from tessella.operators.groups import sorted_lists
 from tessella.sources import layers as L
 from tessella.sources.swath import swath_points
+from tessella.streaming.merge import latest_version
 
 # The airport landmark whose polygon has a hole (the taxi stand lies inside).
 AIRPORT_LANDMARK_ID = 1104471100001
@@ -35,16 +36,20 @@ def _landmarks(spark, sf_dir, *keep):
     return L.landmark_shapes(L.read_table(spark, sf_dir, "landmarks"), *keep)
 
 
+# What a join of points and shapes needs of a landmark; other columns would cost it a second join.
+OUTLINE = ["landmark_id", "xmin", "ymin", "xmax", "ymax", "edges"]
+
+
 def airport_pickups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pickups strictly inside the airport polygon (outside its hole)."""
-    shapes = _landmarks(spark, sf_dir).where(F.col("landmark_id") == AIRPORT_LANDMARK_ID)
+    shapes = _landmarks(spark, sf_dir).where(F.col("landmark_id") == AIRPORT_LANDMARK_ID).select(*OUTLINE)
     pairs = J.join_points_to_shapes(L.pickups(_trips(spark, sf_dir)), shapes, "landmark_id", predicate="contains", cell_size=CITY_CELL)
     return pairs.select("trip_id", "x", "y")
 
 
 def hospital_pickup_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hospital landmarks paired with the pickups strictly inside them."""
-    shapes = L.landmark_shapes(L.read_table(spark, sf_dir, "landmarks").where(F.col("mtfcc") == HOSPITAL_MTFCC))
+    shapes = L.landmark_shapes(L.read_table(spark, sf_dir, "landmarks").where(F.col("mtfcc") == HOSPITAL_MTFCC)).select(*OUTLINE)
     pairs = J.join_points_to_shapes(L.pickups(_trips(spark, sf_dir)), shapes, "landmark_id", predicate="contains", cell_size=CITY_CELL)
     return pairs.select("landmark_id", "trip_id")
 
@@ -59,7 +64,7 @@ def landmark_pickup_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def landmark_trip_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flat (landmark_id, trip_id) pairs of covered pickups: the scalable form
     of the grouped result."""
-    pairs = J.join_points_to_shapes(L.pickups(_trips(spark, sf_dir)), _landmarks(spark, sf_dir), "landmark_id", cell_size=CITY_CELL)
+    pairs = J.join_points_to_shapes(L.pickups(_trips(spark, sf_dir)), _landmarks(spark, sf_dir).select(*OUTLINE), "landmark_id", cell_size=CITY_CELL)
     return pairs.select("landmark_id", "trip_id")
 
 
@@ -185,24 +190,18 @@ def zip_landmark_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def latest_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip_id: the version with the greatest received_at."""
-    from tessella.streaming.merge import latest_per_key
-
-    return latest_per_key(trips)
-
-
 def trip_landmark_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trip counts between the landmark covering each pickup and the one
     covering its dropoff."""
     from tessella.functions.text import decimal_or_null
 
-    t = latest_trips(_trips(spark, sf_dir)).select(
+    coordinates = ["pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"]
+    t = latest_version(_trips(spark, sf_dir).select("trip_id", "received_at", *coordinates)).select(
         "trip_id",
         decimal_or_null("pickup_lon").alias("px"), decimal_or_null("pickup_lat").alias("py"),
         decimal_or_null("dropoff_lon").alias("dx"), decimal_or_null("dropoff_lat").alias("dy"),
     ).na.drop()
-    lm = _landmarks(spark, sf_dir).select("landmark_id", "xmin", "ymin", "xmax", "ymax", "edges")
+    lm = _landmarks(spark, sf_dir).select(*OUTLINE)
     # Both ends of every trip go through one join, tagged by their role.
     ends = t.select("trip_id", F.lit("o").alias("role"), F.col("px").alias("x"), F.col("py").alias("y")).unionByName(
         t.select("trip_id", F.lit("d").alias("role"), F.col("dx").alias("x"), F.col("dy").alias("y"))
