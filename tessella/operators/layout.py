@@ -98,6 +98,24 @@ def quad_cells(points: DataFrame, box, capacity: int = 1000, max_depth: int = 12
     return out.select("cell_id", F.col("depth").cast("int"), b["xmin"].alias("xmin"), b["ymin"].alias("ymin"), b["xmax"].alias("xmax"), b["ymax"].alias("ymax"), F.col("n").cast("long"))
 
 
+def assign_to_quad_cells(points: DataFrame, cells: DataFrame, box, x: str = "x", y: str = "y") -> DataFrame:
+    """Add to each point the ``cell_id`` of the quadrant leaf it falls in, null outside ``box``.
+
+    ``cells`` are the leaves that hold points (``quad_cells``), read from a
+    stored table; the empty leaves beside them follow from their ids."""
+    splits = cells.where("cell_id != ''").select(F.explode(F.expr("transform(sequence(0, length(cell_id) - 1), d -> substring(cell_id, 1, d))")).alias("cell_id")).distinct()
+    children = splits.select(F.explode(F.expr("transform(array('0', '1', '2', '3'), q -> concat(cell_id, q))")).alias("cell_id"))
+    root = cells.sparkSession.createDataFrame([("",)], "cell_id string")
+    leaves = children.union(root).join(splits, "cell_id", "left_anti")
+    depths = sorted(r[0] for r in leaves.select(F.length("cell_id")).distinct().collect())
+    x0, y0, x1, y1 = box
+    within = (F.col(x) >= x0) & (F.col(x) <= x1) & (F.col(y) >= y0) & (F.col(y) <= y1)
+    paths = quad_paths(points.where(within), box, max(1, *depths), x, y)
+    keyed = paths.withColumn("_depth", F.explode(F.array(*[F.lit(d) for d in depths]))).withColumn("cell_id", F.expr("substring(path, 1, _depth)"))
+    inside = keyed.join(leaves, "cell_id").select(*points.columns, "cell_id")
+    return inside.unionByName(points.where(~within).withColumn("cell_id", F.lit(None).cast("string")))
+
+
 def _checkpoint(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Cut lineage by writing to the shared checkpoint folder."""
     path = new_table_path(spark, name)

@@ -51,6 +51,14 @@ def cells_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
     return LO.assign_to_cells(drops, cells, BOX).select("trip_id", "cell_id")
 
 
+def cells_quad_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trip dropoffs bucketed by the quadrant cells built from the pickups."""
+    path = new_table_path(spark, "quad_cells")
+    cells_quad(spark, sf_dir).write.parquet(path)
+    drops = L.dropoffs(L.read_table(spark, sf_dir, "trips"))
+    return LO.assign_to_quad_cells(drops, spark.read.parquet(path), BOX).select("trip_id", "cell_id")
+
+
 def cells_str(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sixty-four STR cells: eight x strips, each cut into eight by y."""
     pts = _pickups_in_box(spark, sf_dir, "received_at")

@@ -374,7 +374,7 @@ def landmark_shapefile_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     lm = L.read_table(spark, sf_dir, "landmarks")
     layer = G.with_polygon_wkt(lm, "geom_wkt").where(F.col("error").isNull())
     folder = new_table_path(spark, "landmark_shapefiles")
-    write_shapefiles(layer, folder, "landmark_id", LANDMARK_SHAPEFILE_FIELDS).collect()
+    write_shapefiles(layer, folder, LANDMARK_SHAPEFILE_FIELDS).collect()
     attrs = StructType.fromDDL(
         "landmark_id BIGINT, statefp STRING, ansicode STRING, areaid STRING, fullname STRING, mtfcc STRING, "
         "aland BIGINT, awater BIGINT, intptlat STRING, intptlon STRING"

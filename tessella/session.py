@@ -60,20 +60,3 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
-
-
-def local_path(path: str) -> str:
-    """An OS path for a folder written with Python file calls on executors.
-
-    ``file:`` URIs (what Spark reports for local and mounted shared folders)
-    become plain paths; other schemes cannot be written with Python's file
-    API, so such sinks need the shared storage mounted as a path.
-    """
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" in path:
-        raise ValueError(f"file sinks need a mounted path, not {path!r}")
-    return path

@@ -9,39 +9,39 @@ below ``spark.checkpoint.dir`` or another shared path).
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessella.session import local_path
+from tessella.storage import open_store
 
 WRITTEN_SCHEMA = StructType([StructField("name", StringType()), StructField("path", StringType()), StructField("bytes", LongType())])
 
 
 def _writer(folder: str, content_col: str, binary: bool):
-    folder = local_path(folder)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(folder, exist_ok=True)
         for pdf in batches:
-            out = []
-            for name, body in zip(pdf["_name"], pdf[content_col]):
-                path = os.path.join(folder, name)
-                data = bytes(body) if binary else str(body).encode("utf-8")
-                tmp = path + ".part"
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, path)
-                out.append((name, path, len(data)))
-            yield pd.DataFrame(out, columns=["name", "path", "bytes"])
+            bodies = [bytes(body) if binary else str(body).encode("utf-8") for body in pdf[content_col]]
+            yield pd.DataFrame(save(folder, zip(pdf["_name"], bodies)), columns=["name", "path", "bytes"])
 
     return run
 
 
+def save(folder: str, files: Iterable[tuple[str, bytes]]) -> list[tuple[str, str, int]]:
+    """Write named contents to a folder on any storage; returns (name, path within the storage, bytes) of each."""
+    store, root = open_store(folder)
+    store.create_dir(root, recursive=True)
+    written = []
+    for name, data in files:
+        with store.open_output_stream(f"{root}/{name}") as out:
+            out.write(data)
+        written.append((name, f"{root}/{name}", len(data)))
+    return written
+
+
 def write_files(df: DataFrame, folder: str, name_col, content_col: str, binary: bool = True) -> DataFrame:
     """Write each row's ``content_col`` to ``folder/<name>``; returns the
     (name, path, bytes) of every written file. Runs when the result is read."""

@@ -1,24 +1,24 @@
 """Shapefile sets (.shp geometry, .shx index, .dbf attributes, .cpg charset,
 .prj CRS) written from and read into polygon layers.
 
-Writing: the layer is hash-partitioned by its id and each task writes one
-shapefile set named after its partition, so a retried task rewrites the same
-files. Reading: ``binaryFile`` lists the .shp, .dbf and .cpg files, they are
-joined on their file stem, and each set is decoded in Arrow batches on the
-executors; many sets are read in parallel.
+Writing: each task writes one shapefile set per Arrow batch, named after its
+partition and batch, so no task holds more than a batch of shapes and a retried
+task rewrites the same files. Reading: ``binaryFile`` lists the files, they are
+joined on their file stem, and each set is decoded on the executors; many sets
+are read in parallel.
 
 Polygon records hold all rings of a shape; shells are written clockwise and
 holes counter-clockwise, which is how the reader groups rings into parts. The
-dBase format limits text fields to 254 bytes, so longer text is cut at a
-character boundary; missing values are written as blanks and read back as
-nulls.
+dBase format limits text fields to 254 bytes and pads them with spaces. Values
+that a field can't hold as they are go whole into a ``.json`` file beside the
+set, which the reader puts back; other programs see them cut. Missing values
+are written as blanks and read back as nulls.
 """
 
 from __future__ import annotations
 
 import datetime
 import json
-import os
 import struct
 from collections.abc import Iterator
 
@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from tessella.session import local_path
-from tessella.sinks.files import WRITTEN_SCHEMA
+from tessella.sinks.files import WRITTEN_SCHEMA, save
 
 # Shape type code of polygons and the WGS 84 (EPSG:4326) CRS text of .prj files.
 SHAPE_POLYGON = 5
@@ -75,6 +74,34 @@ def _header(length_words: int, box) -> bytes:
     return struct.pack(">7i", 9994, 0, 0, 0, 0, 0, length_words) + struct.pack("<2i4d4d", 1000, SHAPE_POLYGON, *box, 0.0, 0.0, 0.0, 0.0)
 
 
+def _cell(value, kind: str, width: int) -> bytes:
+    """A dBase field: numbers to the right, text to the left, cut between characters."""
+    if value is None:
+        return b" " * width
+    if kind == "N":
+        return str(int(value)).rjust(width).encode("ascii")[:width]
+    return str(value).encode("utf-8")[:width].decode("utf-8", errors="ignore").encode("utf-8").ljust(width, b" ")
+
+
+def _value(field: bytes, kind: str, charset: str = "utf-8"):
+    """What a dBase field holds, None if it is blank."""
+    text = field.decode(charset, errors="replace")
+    if not text.strip(" "):
+        return None
+    return int(text) if kind == "N" else text.rstrip(" ")
+
+
+def _beyond_fields(rows, fields) -> dict[str, dict[int, object]]:
+    """Values by field and row that don't come back whole from their dBase field."""
+    lost = {}
+    for i, row in enumerate(rows):
+        for (name, kind, width), v in zip(fields, row):
+            v = int(v) if v is not None and kind == "N" else v
+            if _value(_cell(v, kind, width), kind) != v:
+                lost.setdefault(name, {})[i] = v
+    return lost
+
+
 def _dbf(rows, fields) -> bytes:
     """dBase III table; fields are (name, type 'C'|'N', width)."""
     today = datetime.date.today()
@@ -86,66 +113,55 @@ def _dbf(rows, fields) -> bytes:
     out += b"\r"
     for row in rows:
         out += b" "
-        for (name, kind, width), v in zip(fields, row):
-            if v is None:
-                out += b" " * width
-            elif kind == "N":
-                out += str(int(v)).rjust(width).encode("ascii")[:width]
-            else:
-                data = str(v).encode("utf-8")
-                if len(data) > width:
-                    data = data[:width].decode("utf-8", errors="ignore").encode("utf-8")
-                out += data.ljust(width, b" ")
+        out += b"".join(_cell(v, kind, width) for (_, kind, width), v in zip(fields, row))
     out += b"\x1a"
     return bytes(out)
 
 
-def write_shapefiles(layer: DataFrame, folder: str, key: str, fields: list[tuple[str, str, int]], partitions: int = 4) -> DataFrame:
-    """Write ``layer`` (key, attribute columns named in ``fields``, parts) as
-    shapefile sets ``part-<n>.*`` in ``folder``; returns the files written."""
+def write_shapefiles(layer: DataFrame, folder: str, fields: list[tuple[str, str, int]]) -> DataFrame:
+    """Write ``layer`` (attribute columns named in ``fields``, parts) as
+    shapefile sets ``part-<partition>-<batch>.*`` in ``folder``; returns the
+    files written. An empty layer writes none."""
     cols = [f[0] for f in fields]
-    folder = local_path(folder)
     # Geometry crosses to Python as JSON text: nested struct arrays do not
     # convert to pandas.
-    src = layer.select(*dict.fromkeys([key, *cols]), F.to_json("parts").alias("parts")).repartition(partitions, key)
+    src = layer.select(*cols, F.to_json("parts").alias("parts"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One shapefile set per partition: the partition is the unit of output.
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pid = TaskContext.get().partitionId()
-        if pdf.empty:
-            yield pd.DataFrame([], columns=["name", "path", "bytes"])
-            return
-        pdf = pdf.sort_values(key)
-        os.makedirs(folder, exist_ok=True)
-        records, index, offset = [], [], 50
-        allx, ally = [], []
-        for i, parts in enumerate(pdf["parts"]):
-            rings = _oriented(json.loads(parts))
-            body = _shp_record(rings)
-            records.append(struct.pack(">2i", i + 1, len(body) // 2) + body)
-            index.append(struct.pack(">2i", offset, len(body) // 2))
-            offset += 4 + len(body) // 2
-            allx += [p[0] for r in rings for p in r]
-            ally += [p[1] for r in rings for p in r]
-        box = (min(allx), min(ally), max(allx), max(ally))
-        stem = os.path.join(folder, f"part-{pid:05d}")
-        shp = _header(offset, box) + b"".join(records)
-        shx = _header(50 + 4 * len(index), box) + b"".join(index)
-        rows = [[None if pd.isna(v) else v for v in r] for r in pdf[cols].itertuples(index=False, name=None)]
-        files = {".shp": shp, ".shx": shx, ".dbf": _dbf(rows, fields), ".cpg": b"UTF-8", ".prj": WGS84_PRJ.encode("ascii")}
-        out = []
-        for ext, data in files.items():
-            tmp = stem + ext + ".part"
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-            os.replace(tmp, stem + ext)
-            out.append((os.path.basename(stem + ext), stem + ext, len(data)))
-        yield pd.DataFrame(out, columns=["name", "path", "bytes"])
+        partition = TaskContext.get().partitionId()
+        for n, pdf in enumerate(batches):
+            if len(pdf):
+                files = _shapefile_set(pdf, fields)
+                named = [(f"part-{partition:05d}-{n:05d}{ext}", data) for ext, data in files.items()]
+                yield pd.DataFrame(save(folder, named), columns=["name", "path", "bytes"])
 
     return src.mapInPandas(run, WRITTEN_SCHEMA)
 
 
+def _shapefile_set(pdf: pd.DataFrame, fields: list[tuple[str, str, int]]) -> dict[str, bytes]:
+    """The contents of one set's files by extension."""
+    records, index, offset = [], [], 50
+    xs, ys = [], []
+    for i, parts in enumerate(pdf["parts"]):
+        rings = _oriented(json.loads(parts))
+        body = _shp_record(rings)
+        records.append(struct.pack(">2i", i + 1, len(body) // 2) + body)
+        index.append(struct.pack(">2i", offset, len(body) // 2))
+        offset += 4 + len(body) // 2
+        xs += [p[0] for r in rings for p in r]
+        ys += [p[1] for r in rings for p in r]
+    box = (min(xs), min(ys), max(xs), max(ys))
+    rows = [[None if pd.isna(v) else v for v in r] for r in pdf[[f[0] for f in fields]].itertuples(index=False, name=None)]
+    return {
+        ".shp": _header(offset, box) + b"".join(records),
+        ".shx": _header(50 + 4 * len(index), box) + b"".join(index),
+        ".dbf": _dbf(rows, fields),
+        ".cpg": b"UTF-8",
+        ".prj": WGS84_PRJ.encode("ascii"),
+        ".json": json.dumps(_beyond_fields(rows, fields)).encode("utf-8"),
+    }
+
+
 def _parse_shp(data: bytes):
     shapes, pos = [], 100
     while pos + 8 <= len(data):
@@ -186,36 +202,34 @@ def _parse_dbf(data: bytes, charset: str):
         for name, kind, width in fields:
             raw = rec[off : off + width]
             off += width
-            text = raw.decode(charset, errors="replace")
-            if not text.strip(" "):
-                row[name] = None
-            elif kind == "N":
-                row[name] = int(text.strip())
-            else:
-                row[name] = text.rstrip(" ")
+            row[name] = _value(raw, kind, charset)
         rows.append(row)
     return rows
 
 
 def read_shapefiles(spark: SparkSession, folder: str, attributes: StructType) -> DataFrame:
     """Read every shapefile set in ``folder`` into (attributes..., parts)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,dbf,cpg}").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,dbf,cpg,json}").load(folder)
     files = files.select(
         F.regexp_replace("path", r"\.[A-Za-z]+$", "").alias("stem"),
         F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1)).alias("ext"),
         "content",
     )
-    sets = files.groupBy("stem").pivot("ext", ["shp", "dbf", "cpg"]).agg(F.first("content"))
+    sets = files.groupBy("stem").pivot("ext", ["shp", "dbf", "cpg", "json"]).agg(F.first("content"))
     out_schema = StructType(list(attributes.fields) + [StructField("parts", StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for shp, dbf, cpg in zip(pdf["shp"], pdf["dbf"], pdf["cpg"]):
+            for shp, dbf, cpg, whole in zip(pdf["shp"], pdf["dbf"], pdf["cpg"], pdf["json"]):
                 if shp is None or dbf is None:
                     continue
                 charset = bytes(cpg).decode("ascii").strip() if cpg is not None else "latin-1"
-                for geom, attrs in zip(_parse_shp(bytes(shp)), _parse_dbf(bytes(dbf), charset)):
+                table = _parse_dbf(bytes(dbf), charset)
+                for name, values in json.loads(bytes(whole)).items() if whole is not None else ():
+                    for i, value in values.items():
+                        table[int(i)][name] = value
+                for geom, attrs in zip(_parse_shp(bytes(shp)), table):
                     rows.append({**{f.name: attrs.get(f.name) for f in attributes.fields}, "parts": geom})
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 

@@ -302,9 +302,7 @@ def test_shapefile_round_trip_keeps_shapes(spark, odd):
     for k in a:
         assert tuple(a[k][c] for c in cols) == tuple(b[k][c] for c in cols)
         assert close(a[k].area, b[k].area)
-        full = a[k].fullname
-        if full is None or len(full.encode("utf-8")) <= 254:
-            assert (b[k].fullname or None) == (full.rstrip(" ") or None if full is not None else None)
+        assert a[k].fullname == b[k].fullname
 
 
 def _seg_inter(a, b, c, d):

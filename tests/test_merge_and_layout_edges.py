@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tessella.operators.layout import assign_to_cells, global_positions
+from tessella.operators.layout import assign_to_cells, assign_to_quad_cells, global_positions
 from tessella.operators.raster import Grid
-from tessella.plans import maps
+from tessella.plans import layout, maps
 from tessella.session import new_table_path
 from tessella.sources import layers as L
+from tessella.sources.shapefile import read_shapefiles, write_shapefiles
 from tessella.streaming.merge import committed_batches, compact, merge_batch, read_merged
 from tessella.streaming.trips import stream_pickup_pixels
 
@@ -63,3 +65,25 @@ def test_positions_do_not_depend_on_a_shared_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert [r._pos for r in got] == list(range(5000))
+
+
+def test_quad_cells_take_the_points_they_count(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    path = new_table_path(spark, "quad_test")
+    layout.cells_quad(spark, d).write.parquet(path)
+    cells = spark.read.parquet(path)
+    pickups = L.pickups(L.read_table(spark, d, "trips"))
+    got = assign_to_quad_cells(pickups, cells, layout.BOX).groupBy("cell_id").count()
+    assert {(r.cell_id, r["count"]) for r in got.where("cell_id is not null").collect()} == {(r.cell_id, r.n) for r in cells.collect()}
+    assert layout.cells_quad_assign(spark, d).count() == L.dropoffs(L.read_table(spark, d, "trips")).count()
+
+
+def test_shapefiles_keep_text_that_their_fields_cannot_hold(spark):
+    # Names made up for the test: too long in bytes, padded, empty and missing.
+    names = ["é" * 300, " padded ", "", None, "plain"]
+    ring = [[[(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (0.0, 0.0)]]]
+    layer = spark.createDataFrame([(10**i, n, ring) for i, n in enumerate(names)], "id long, name string, parts array<array<array<struct<x: double, y: double>>>>")
+    folder = new_table_path(spark, "shapefile_test")
+    write_shapefiles(layer, folder, [("id", "N", 3), ("name", "C", 254)]).collect()
+    back = read_shapefiles(spark, folder, StructType.fromDDL("id long, name string"))
+    assert {(r.id, r.name) for r in back.collect()} == {(10**i, n) for i, n in enumerate(names)}
