@@ -18,16 +18,25 @@ sample), so the same input always gives the same cells.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessella.session import new_table_path
+from tessella.storage import open_store
 
 HISTOGRAM_BINS = 4096
 # Cells with at most this many points rank their distinct values directly;
 # larger ones first narrow the median to one histogram bin.
 DIRECT_RANK_LIMIT = 200_000
+# Rows of a stored point layer that make a file of some 100 MB.
+ROWS_PER_FILE = 4_000_000
+ROW_GROUPS = pa.schema([("file", pa.string()), ("rows", pa.int64()), *((c, pa.float64()) for c in ("xmin", "ymin", "xmax", "ymax"))])
 
 
 def quad_paths(points: DataFrame, box, depth: int, x: str = "x", y: str = "y") -> DataFrame:
@@ -306,6 +315,11 @@ def z_key(x: str, y: str, box, bits: int = 16) -> F.Column:
     return F.when(inside, z)
 
 
+def file_count(rows: int, parallelism: int) -> int:
+    """Files for a stored layer: enough to keep all cores busy, none over ROWS_PER_FILE."""
+    return max(1, parallelism, -(-rows // ROWS_PER_FILE))
+
+
 def write_clustered(df: DataFrame, path: str, key: str = "z_key", partitions: int = 16, tie: str | None = None) -> None:
     """Store a layer range-partitioned and sorted by ``key`` (nulls last), so
     each file and row group covers a narrow key range and its min/max
@@ -313,10 +327,28 @@ def write_clustered(df: DataFrame, path: str, key: str = "z_key", partitions: in
     equal keys, so a hot key or the null keys spread over several ranges
     instead of one task."""
     order = [F.col(key).asc_nulls_last()] + ([F.col(tie)] if tie else [])
-    (
-        df.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("parquet.block.size", 1 << 20)
-        .parquet(path)
-    )
+    df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
+def row_group_boxes(layer: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """One row per row group of a stored layer: file, rows, and the box that its statistics give.
+
+    Tasks read the footers, so a layer of many files is no burden to one machine.
+    """
+    files = layer.sparkSession.createDataFrame([(f,) for f in layer.inputFiles()], "file string")
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for file in batch["file"].to_pylist():
+                store, path = open_store(unquote(file))
+                with store.open_input_file(path) as f:
+                    footer = pq.read_metadata(f)
+                place = {footer.schema.column(i).name: i for i in range(footer.num_columns)}
+                for g in range(footer.num_row_groups):
+                    group = footer.row_group(g)
+                    sx, sy = (group.column(place[c]).statistics for c in (x, y))
+                    rows.append({"file": file, "rows": group.num_rows, "xmin": sx.min, "ymin": sy.min, "xmax": sx.max, "ymax": sy.max})
+            yield pa.RecordBatch.from_pylist(rows, ROW_GROUPS)
+
+    return files.mapInArrow(footers, "file string, rows long, xmin double, ymin double, xmax double, ymax double")

@@ -62,7 +62,7 @@ def cells_quad_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cells_str(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sixty-four STR cells: eight x strips, each cut into eight by y."""
     pts = _pickups_in_box(spark, sf_dir, "received_at")
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    parts = LO.file_count(pts.count(), spark.sparkContext.defaultParallelism)
     return LO.str_cells(pts, 8, 8, parts).select(F.col("cell_id").cast("int"), "xmin", "ymin", "xmax", "ymax", F.col("n").cast("long"))
 
 
@@ -70,7 +70,7 @@ def clustered_pickups(spark: SparkSession, sf_dir: str, path: str | None = None)
     """Store every readable pickup with its Z-order key, sorted by the key."""
     pts = L.pickups(L.read_table(spark, sf_dir, "trips")).withColumn("z_key", LO.z_key("x", "y", BOX))
     path = path or new_table_path(spark, "pickups_clustered")
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    parts = LO.file_count(pts.count(), spark.sparkContext.defaultParallelism)
     LO.write_clustered(pts.select("trip_id", "x", "y", "z_key"), path, "z_key", parts, tie="trip_id")
     return path
 
@@ -106,6 +106,20 @@ def range_clustered(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+def range_clustered_files_read(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Files, row groups and rows that each window has to read of the clustered pickups, beside all there are."""
+    groups = LO.row_group_boxes(spark.read.parquet(clustered_pickups(spark, sf_dir)))
+    windows = [
+        F.struct(F.lit(wid).alias("window_id"), ((F.col("xmin") <= x1) & (F.col("xmax") >= x0) & (F.col("ymin") <= y1) & (F.col("ymax") >= y0)).alias("hit"))
+        for wid, x0, y0, x1, y1 in RANGE_WINDOWS
+    ]
+    return groups.select("file", "rows", F.inline(F.array(*windows))).groupBy("window_id").agg(
+        F.count_distinct(F.when(F.col("hit"), F.col("file"))).alias("files_read"), F.count_distinct("file").alias("files"),
+        F.count_if("hit").alias("row_groups_read"), F.count(F.lit(1)).alias("row_groups"),
+        F.coalesce(F.sum(F.when(F.col("hit"), F.col("rows"))), F.lit(0)).alias("rows_read"),
+    )
+
+
 # Reference SQL (DuckDB): window counts over a plain scan of the raw table.
 RANGE_CLUSTERED_SQL = r"""
 WITH p AS (

@@ -112,12 +112,16 @@ def road_outlines(roads: DataFrame, *keep: str) -> DataFrame:
 
 
 def as_layer(df: DataFrame, geometry: str = "parts", key: str | None = None) -> DataFrame:
-    """Treat a table's polygonal geometry column as a layer: checks that it
-    has the ``parts`` shape and adds the box and edge columns the spatial
-    operators need (other columns are kept as attributes)."""
+    """Treat a table's geometry column as a layer, its other columns as attributes.
+
+    A point column (struct of x and y) becomes the columns ``x`` and ``y``. A
+    polygonal one must have the ``parts`` shape and gets the box and edge
+    columns that the spatial operators need."""
     from pyspark.sql.types import ArrayType, StructType
 
     t = df.schema[geometry].dataType
+    if isinstance(t, StructType) and t.fieldNames() == ["x", "y"]:
+        return df.withColumns({"x": F.col(geometry)["x"], "y": F.col(geometry)["y"]}).drop(geometry)
     ok = (
         isinstance(t, ArrayType)
         and isinstance(t.elementType, ArrayType)
@@ -126,7 +130,7 @@ def as_layer(df: DataFrame, geometry: str = "parts", key: str | None = None) ->
         and {"x", "y"} <= set(t.elementType.elementType.elementType.fieldNames())
     )
     if not ok:
-        raise TypeError(f"column {geometry!r} is not array<array<array<struct<x, y>>>>")
+        raise TypeError(f"column {geometry!r} is neither struct<x, y> nor array<array<array<struct<x, y>>>>")
     if key is not None and key not in df.columns:
         raise KeyError(key)
     out = df.withColumnRenamed(geometry, "parts") if geometry != "parts" else df

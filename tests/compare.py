@@ -1,5 +1,6 @@
 """Helpers to compare a Spark result with a DuckDB reference result."""
 
+import datetime
 import math
 import os
 
@@ -26,6 +27,8 @@ def _norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

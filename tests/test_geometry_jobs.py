@@ -11,8 +11,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tessella.functions.sql import register_spatial_sql
 from tessella.operators.render import decode_png
-from tessella.plans import joins, layout, loading, maps, queries, stats
+from tessella.plans import joins, layout, loading, maps, queries, sql_jobs, stats
 from tessella.streaming import trips as streams
 from tests import brute as B
 
@@ -629,3 +630,62 @@ def test_colocation_sampled_within_bound(spark, data_root):
             assert abs(approx[i].observed_l - e.observed_l) <= 0.02 * e.observed_l
             assert approx[i].status == ("Co-located" if approx[i].observed_l - e.radius > 0 else "Dispersed")
     assert checked > 0
+
+
+def test_curbside_dropoffs_in_sql(spark, odd):
+    drops = [(B.dec(r.dropoff_lon), B.dec(r.dropoff_lat)) for r in B.table(odd, "trips").itertuples(index=False)]
+    want = {}
+    for r, parts in B.landmarks(odd):
+        es = B.edges(parts)
+        inside, near = 0, []
+        for x, y in drops:
+            if x is None or y is None:
+                continue
+            within, on = B.pip(x, y, es)
+            inside += within and not on
+            if within or on or min(B.seg_dist(x, y, *e) for e in es) < sql_jobs.CURBSIDE:
+                near.append((x, y))
+        if near:
+            xs, ys = zip(*near, strict=True)
+            want[r.landmark_id] = (inside, len(near), min(xs), min(ys), max(xs), max(ys))
+    got = {r.landmark_id: tuple(r)[1:] for r in sql_jobs.sql_curbside_dropoffs(spark, odd).collect()}
+    assert got == want and want
+
+
+def test_sql_polygons_refuse_what_is_no_polygon(spark):
+    register_spatial_sql(spark)
+    # Made-up geometry texts, the first two readable.
+    texts = ["polygon (( 0 0,0 4, 4 4,4 0,0 0 ), (1 1,2 1,2 2,1 1))", "MULTIPOLYGON(((0 0,0 1,1 1,0 0)),((5 5,5 6,6 6,5 5)))",
+             "POLYGON ((0 0, 0 1, 1 1))", "POLYGON ((0 0, 0 x, 1 1, 0 0))", "POLYGON EMPTY", "POINT (1 2)", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, wkt string").selectExpr("i", "st_geomfromwkt(wkt) AS g").orderBy("i").collect()
+    assert [r.g is not None for r in rows] == [True, True] + [False] * 6
+    assert [len(p) for p in rows[0].g] == [2] and [len(p) for p in rows[1].g] == [1, 1]
+
+
+def test_places_envelope_and_landmark_pairs(spark, odd):
+    places = B.table(odd, "places").dropna(subset=["lon", "lat"])
+    box = stats.places_envelope(spark, odd).first()
+    assert (box.xmin, box.ymin, box.xmax, box.ymax) == (places.lon.min(), places.lat.min(), places.lon.max(), places.lat.max())
+    ring = B.parse_wkt(box.envelope_wkt)[0][0]
+    assert {x for x, _ in ring} == {box.xmin, box.xmax} and {y for _, y in ring} == {box.ymin, box.ymax}
+    pk = B.pickups(odd)
+    want = Counter((r.landmark_id, t) for r, parts in B.landmarks(odd) for t, x, y in pk if any(B.pip(x, y, B.edges(parts))))
+    assert Counter(tuple(r) for r in joins.landmark_trip_pairs(spark, odd).collect()) == want
+
+
+def test_files_and_row_groups_read_by_each_window(spark, small):
+    read = {r.window_id: r for r in layout.range_clustered_files_read(spark, small).collect()}
+    assert sorted(read) == [w[0] for w in layout.RANGE_WINDOWS]
+    everything, one_block = read[3], read[4]
+    assert 0 < one_block.files_read < everything.files_read <= everything.files
+    assert one_block.files_read <= one_block.row_groups_read <= one_block.row_groups
+    for r in layout.range_clustered(spark, small).collect():
+        assert r.pickups == 0 or read[r.window_id].rows_read >= r.pickups
+
+
+def test_kdb_cells_are_the_same_by_histogram(spark, small, monkeypatch):
+    """Cells too large to rank their values at once go through a histogram first; that changes no cell."""
+    rows = lambda: sorted(tuple(r) for r in layout.LO.kdb_cells(spark, layout._pickups_in_box(spark, small), layout.BOX, 300, 16)[0].collect())
+    direct = rows()
+    monkeypatch.setattr(layout.LO, "DIRECT_RANK_LIMIT", 50)
+    assert rows() == direct and len(direct) > 2
