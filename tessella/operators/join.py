@@ -25,6 +25,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tessella.functions import predicates as P
 
@@ -176,7 +177,7 @@ def join_points_to_shapes(
     test = P.code_covers(code) if predicate == "covers" else P.code_contains(code)
     hits = joined.where(test).drop("edges", "_k")
     if len(attrs.columns) > 1:
-        small_attrs = _should_broadcast(float(st["edge_bytes"] or 0), broadcast_limit)
+        small_attrs = _should_broadcast(float(attrs.agg(F.sum(_row_bytes(attrs))).first()[0] or 0), broadcast_limit)
         hits = hits.join(_maybe_broadcast(attrs, small_attrs), "_sid")
     return hits.withColumnRenamed("_sid", shape_id)
 
@@ -259,6 +260,22 @@ def distance_join(
     return out
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes in memory, its arrays measured."""
+    total = F.lit(16)
+    for field in df.schema:
+        value, kind = F.col(field.name), field.dataType
+        while isinstance(kind, ArrayType) and isinstance(kind.elementType, ArrayType):
+            value, kind = F.flatten(value), kind.elementType
+        if isinstance(kind, ArrayType):
+            width = 16 + 8 * len(kind.elementType) if isinstance(kind.elementType, StructType) else 16
+            total += F.coalesce(F.size(value), F.lit(0)) * width
+        elif isinstance(kind, StringType):
+            total += F.coalesce(F.octet_length(value), F.lit(0))
+        total += 16
+    return total
+
+
 def box_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -268,25 +285,48 @@ def box_pairs(
     r_box=("r_xmin", "r_ymin", "r_xmax", "r_ymax"),
     broadcast_right: bool | None = None,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    max_cells: int = MAX_CELLS_PER_SHAPE,
 ) -> DataFrame:
     """Pairs of rows whose closed boxes overlap, each pair once.
 
     Both sides are replicated to the cells their boxes overlap; a pair is kept
     only in the cell holding the lower-left corner of the boxes' intersection.
     Callers then apply the exact predicate.
+
+    A box over more than ``max_cells`` cells has a coarser grid level as its
+    own. Two boxes meet on the coarser of their own levels: rows on their own
+    level are joined with the rows of the other side that are as fine or
+    finer, never finer ones with each other.
     """
-    lx0, ly0, lx1, ly1 = l_box
-    rx0, ry0, rx1, ry1 = r_box
-    L = explode_box_cells(left.where(F.col(lx0).isNotNull()), cell_size, lx0, ly0, lx1, ly1)
-    R = explode_box_cells(right.where(F.col(rx0).isNotNull()), cell_size, rx0, ry0, rx1, ry1)
-    if broadcast_right is None:
-        n = right.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        broadcast_right = _should_broadcast(n * 64.0 * len(right.columns), broadcast_limit)
-    j = L.join(_maybe_broadcast(R, broadcast_right), ["cx", "cy"])
-    overlap = (F.col(lx0) <= F.col(rx1)) & (F.col(rx0) <= F.col(lx1)) & (F.col(ly0) <= F.col(ry1)) & (F.col(ry0) <= F.col(ly1))
-    ref_x = F.floor(F.greatest(F.col(lx0), F.col(rx0)) / F.lit(float(cell_size))).cast("long")
-    ref_y = F.floor(F.greatest(F.col(ly0), F.col(ry0)) / F.lit(float(cell_size))).cast("long")
-    return j.where(overlap & (ref_x == F.col("cx")) & (ref_y == F.col("cy"))).drop("cx", "cy")
+    sides = []
+    for df, (x0, y0, x1, y1), level in ((left, l_box, "_l_level"), (right, r_box, "_r_level")):
+        sides.append(df.where(F.col(x0).isNotNull()).withColumn(level, _level_for(F.col(x1) - F.col(x0), F.col(y1) - F.col(y0), cell_size, max_cells)))
+    L, R = sides
+    found = R.select(F.struct("_r_level", *r_box).alias("b"), _row_bytes(right).alias("bytes")).select("b.*", "bytes")
+    side = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_r_level"))
+    cells = (F.floor(F.col(r_box[2]) / side) - F.floor(F.col(r_box[0]) / side) + 1) * (F.floor(F.col(r_box[3]) / side) - F.floor(F.col(r_box[1]) / side) + 1)
+    size = found.agg(F.collect_set("_r_level").alias("levels"), F.sum(cells * F.col("bytes")).alias("own"), F.sum("bytes").alias("once")).first()
+    levels = sorted({*size["levels"], *L.agg(F.collect_set("_l_level")).first()[0]})
+    if broadcast_right is None:  # on each coarser level a box covers a few cells more
+        broadcast_right = _should_broadcast(float(size["own"] or 0) + 4.0 * (len(levels) - 1) * (size["once"] or 0), broadcast_limit)
+
+    def keyed(df: DataFrame, box: tuple[str, ...], own: str, on: str) -> DataFrame:
+        """Rows by cell on their own level ('own'), on coarser ones ('above'), or on both ('all')."""
+        if on == "own" or len(levels) == 1:
+            df = df.withColumn("_at", F.col(own))
+        else:
+            fits = lambda at: (at > F.col(own)) if on == "above" else (at >= F.col(own))
+            df = df.withColumn("_at", F.explode(F.filter(F.array(*map(F.lit, levels)), fits)))
+        return explode_box_cells(df.drop(own), cell_size, *box, level="_at")
+
+    pairs = keyed(L, l_box, "_l_level", "own").join(_maybe_broadcast(keyed(R, r_box, "_r_level", "all"), broadcast_right), ["_at", "cx", "cy"])
+    if len(levels) > 1:
+        pairs = pairs.unionByName(keyed(L, l_box, "_l_level", "above").join(_maybe_broadcast(keyed(R, r_box, "_r_level", "own"), broadcast_right), ["_at", "cx", "cy"]))
+    lx0, ly0, lx1, ly1 = (F.col(c) for c in l_box)
+    rx0, ry0, rx1, ry1 = (F.col(c) for c in r_box)
+    side = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_at"))
+    corner = (F.floor(F.greatest(lx0, rx0) / side).cast("long") == F.col("cx")) & (F.floor(F.greatest(ly0, ry0) / side).cast("long") == F.col("cy"))
+    return pairs.where((lx0 <= rx1) & (rx0 <= lx1) & (ly0 <= ry1) & (ry0 <= ly1) & corner).drop("_at", "cx", "cy")
 
 
 def join_points_to_boxes(

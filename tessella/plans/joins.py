@@ -15,6 +15,7 @@ from tessella.functions import geometry as G
 from tessella.functions import predicates as P
 from tessella.operators import join as J
 from tessella.operators.groups import sorted_lists
+from tessella.session import stored
 from tessella.sources import layers as L
 from tessella.sources.swath import swath_points
 from tessella.streaming.merge import latest_version
@@ -153,7 +154,7 @@ def road_county_intersections(spark: SparkSession, sf_dir: str) -> DataFrame:
         "geoid", "_k", "_last", "_y0", "_y1", "edges",
         F.col("xmin").alias("r_xmin"), F.col("_y0").alias("r_ymin"), F.col("xmax").alias("r_xmax"), F.col("_y1").alias("r_ymax"),
     )
-    cand = J.box_pairs(segs, strips, COUNTY_CELL)
+    cand = J.box_pairs(segs, stored(strips, "county_strips"), COUNTY_CELL)
     hit = (
         (J.in_strip(F.col("y1")) & P.polygon_covers_point("x1", "y1", "edges"))
         | (J.in_strip(F.col("y2")) & P.polygon_covers_point("x2", "y2", "edges"))
@@ -173,7 +174,7 @@ def zip_landmark_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "landmark_id", "fullname", "mtfcc", "parts", "edges",
         F.col("xmin").alias("r_xmin"), F.col("ymin").alias("r_ymin"), F.col("xmax").alias("r_xmax"), F.col("ymax").alias("r_ymax"),
     )
-    cand = J.box_pairs(rects, lms, CITY_CELL)
+    cand = J.box_pairs(rects, stored(lms, "landmark_shapes"), CITY_CELL)
     x0, y0, x1, y1 = (F.col(c) for c in ("l_xmin", "l_ymin", "l_xmax", "l_ymax"))
     vertex_in = F.exists(G.vertices_of(F.col("parts")), lambda v: (v["x"] >= x0) & (v["x"] <= x1) & (v["y"] >= y0) & (v["y"] <= y1))
     corner_in = (

@@ -3,6 +3,7 @@ edges and vertices, in holes, repeated rows, zero-area shapes, pairs exactly
 at the radius, kNN ties. Cell joins must equal brute force at any cell size."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -130,6 +131,20 @@ def test_box_pairs_keep_each_pair_once(spark):
         assert got == Counter({(1, 7): 1, (2, 7): 1, (1, 8): 1, (2, 8): 1})
 
 
+def test_box_pairs_of_very_unequal_boxes(spark):
+    """A country-wide rectangle, city blocks and points: every overlap once, without a key per small cell."""
+    rng = random.Random(5)
+    boxes = [(0, -120.0, 25.0, -65.0, 49.0), (1, -75.0, 40.0, -73.0, 41.0), (2, -74.0, 40.5, -74.0, 40.5)]
+    for i in range(3, 60):
+        x, y, w = rng.uniform(-74.3, -73.7), rng.uniform(40.4, 40.9), rng.choice([0.0, 0.01, 0.3, 5.0])
+        boxes.append((i, x, y, x + w, y + w / 2))
+    left = spark.createDataFrame(boxes, "a long, l_xmin double, l_ymin double, l_xmax double, l_ymax double")
+    right = spark.createDataFrame(boxes[::2] + boxes[:1], "b long, r_xmin double, r_ymin double, r_xmax double, r_ymax double")
+    want = Counter((a, b) for a, ax, ay, aX, aY in boxes for b, bx, by, bX, bY in boxes[::2] + boxes[:1] if ax <= bX and bx <= aX and ay <= bY and by <= aY)
+    for small in (True, False):
+        assert Counter((r.a, r.b) for r in J.box_pairs(left, right, 0.01, broadcast_right=small).collect()) == want
+
+
 def test_delimited_readers_and_policies(spark, tmp_path):
     from tessella.sources import delimited as D
 
