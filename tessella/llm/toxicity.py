@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessella.llm.text import remainder
+from tessella.llm.text import remainder, stored
 
 #: Insults in English, German, French and Spanish, as word beginnings.
 LEXICON = (
@@ -35,8 +36,12 @@ PATTERNS = {
 WORDS = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that can become voters.
 BEGINNINGS = range(3, 9)
-#: A beginning can vote if its likelihood ratio statistic is this high; the clearest are kept.
-STANDS_OUT, MOST_VOTERS = 15.0, 1000
+#: A beginning can vote if its likelihood ratio statistic is this high, and at least RIGHT of its documents are toxic.
+STANDS_OUT, RIGHT = 15.0, 0.8
+#: Fewest toxic documents that a voter must find by itself, and fewest votes in the sample for a weight of its own.
+FEWEST = 3
+#: Word beginnings counted by a task before it hands its counts on.
+COUNTS_AT_ONCE = 1_000_000
 HUMAN_ACCURACY = 0.97
 
 
@@ -45,11 +50,13 @@ def beginnings(word: str) -> list[str]:
 
 
 class Voters(dict):
-    """The voters that a word sets off, remembered per word; and a text's votes."""
+    """The voters that a word sets off, remembered per word; and a text's votes.
 
-    def __init__(self, stems: list[str]):
-        self.place = {s: i + len(PATTERNS) for i, s in enumerate(stems)}
-        self.count = len(PATTERNS) + len(stems)
+    The first ``own`` stems are voters of their own, all others vote as one.
+    """
+
+    def __init__(self, stems: list[str], own: int | None = None):
+        self.place = {s: len(PATTERNS) + (i if own is None else min(i, own)) for i, s in enumerate(stems)}
         self.lengths = sorted({len(s) for s in stems})
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -58,24 +65,45 @@ class Voters(dict):
         self[word] = found = tuple(self.place[word[:n]] for n in self.lengths if n <= len(word) and word[:n] in self.place)
         return found
 
+    def words(self, words: Iterable[str]) -> list[int]:
+        return sorted({v for w in words for v in self[w]})
+
     def votes(self, text: str) -> list[int]:
-        words = {v for w in set(WORDS.findall(text.lower())) for v in self[w]}
-        return [i for i, p in enumerate(PATTERNS.values()) if p.search(text)] + sorted(words)
+        return [i for i, p in enumerate(PATTERNS.values()) if p.search(text)] + self.words(set(WORDS.findall(text.lower())))
 
 
-def outstanding(sample: DataFrame) -> list[str]:
-    """Word beginnings that mark toxic documents of a labelled sample (text, toxic), the clearest first."""
+def labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Columns words, toxic of all labelled documents: their distinct words, cut to the longest beginning."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [" ".join({w[: BEGINNINGS[-1]] for w in WORDS.findall((t or "").lower())}) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(words, pa.string())], ["doc_id", "words"])
+
+    words = documents.where("doc_id is not null").mapInArrow(run, "doc_id long, words string")
+    return stored(words.join(labels, "doc_id").select("words", F.col("toxic").cast("int").alias("toxic")), "labelled_words")
+
+
+def outstanding(labelled: DataFrame) -> list[str]:
+    """Word beginnings that mark toxic documents (words, toxic), the clearest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                found = {b for w in set(WORDS.findall((text or "").lower())) for b in beginnings(w)}
-                (toxic if label else clean).update(found | {""})
-        stems = [*toxic, *(clean.keys() - toxic.keys())]
-        yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array([toxic[s] for s in stems], pa.int64()), pa.array([clean[s] for s in stems], pa.int64())], ["stem", "toxic", "clean"])
 
-    counts = sample.select("text", "toxic").mapInArrow(count, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
+        def counted() -> pa.RecordBatch:
+            stems = [*toxic, *(clean.keys() - toxic.keys())]
+            return pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array([toxic[s] for s in stems], pa.int64()), pa.array([clean[s] for s in stems], pa.int64())], ["stem", "toxic", "clean"])
+
+        for batch in batches:
+            for words, label in zip(batch["words"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+                (toxic if label else clean).update({b for w in words.split() for b in beginnings(w)} | {""})
+            if len(toxic) + len(clean) > COUNTS_AT_ONCE:
+                yield counted()
+                toxic.clear()
+                clean.clear()
+        yield counted()
+
+    counts = stored(labelled.select("words", "toxic").mapInArrow(count, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where("a >= 3 or stem = ''"), "word_beginnings")
     total = counts.where("stem = ''").first()
     if total is None or not total.a or not total.b:
         return []
@@ -86,23 +114,54 @@ def outstanding(sample: DataFrame) -> list[str]:
         found, share = F.col(name), (F.col("a") + F.col("b")) / texts
         found, share = (size - found, 1 - share) if silent else (found, share)
         clear += F.when((found > 0) & (share > 0), 2 * found * F.log(found / (size * share))).otherwise(0.0)
-    more = F.col("a") * total.b > F.col("b") * total.a
-    found = counts.where("a >= 3 and stem != ''").where(more).withColumn("clear", clear).where(F.col("clear") >= STANDS_OUT).orderBy(F.desc("clear"), F.length("stem"), "stem").limit(MOST_VOTERS)
-    return [r.stem for r in found.select("stem").collect()]
+    more = (F.col("a") * total.b > F.col("b") * total.a) & (F.col("a") >= RIGHT * (F.col("a") + F.col("b")))
+    found = counts.where("stem != ''").where(more).withColumn("clear", clear).where(F.col("clear") >= STANDS_OUT)
+    return [r.stem for r in sorted(found.select("stem", "clear").collect(), key=lambda r: (-r.clear, len(r.stem), r.stem))]
 
 
-def telling(votes: np.ndarray, human: np.ndarray) -> list[int]:
-    """Voters that find toxic texts which those before them missed.
+def telling(labelled: DataFrame, stems: list[str]) -> list[str]:
+    """Those of the stems, clearest first, that find toxic documents which the others kept miss.
 
     Words that merely stand next to insults, as in a passage that many texts share, add nothing and drop out.
+    A document counts for the clearest open stem it has. Stems that find enough are kept and
+    their documents settled; those that can't find enough any more are dropped; then the rest is counted again.
     """
-    left, kept = np.ones(len(votes), bool), []
-    for voter in range(votes.shape[1]):
-        new = human[left & (votes[:, voter] > 0)]
-        if new.sum() >= 3 and new.mean() >= 0.8:
-            kept.append(voter)
-            left &= votes[:, voter] == 0
-    return kept
+    if not stems:
+        return []
+    spark = labelled.sparkSession
+    known = spark.sparkContext.broadcast(stems)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters = Voters(known.value)
+        for batch in batches:
+            votes = pa.array([[v - len(PATTERNS) for v in voters.words(t.split())] for t in batch["words"].to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([votes, batch["toxic"]], ["votes", "toxic"])
+
+    lists = stored(labelled.select("words", "toxic").mapInArrow(vote, "votes array<int>, toxic int").where(F.size("votes") > 0), "word_votes")
+    kept, open_ = np.zeros(len(stems), bool), np.ones(len(stems), bool)
+    while open_.any():
+        state = spark.sparkContext.broadcast((kept, open_))
+
+        def count(batches: Iterator[pa.RecordBatch], state: Broadcast = state) -> Iterator[pa.RecordBatch]:
+            kept, open_ = state.value
+            counts = np.zeros((len(kept), 4), np.int64)
+            for batch in batches:
+                for votes, toxic in zip(batch["votes"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+                    left = [] if kept[votes].any() else [v for v in votes if open_[v]]
+                    if left:
+                        counts[left[0], 0 if toxic else 1] += 1
+                        counts[left, 2 if toxic else 3] += 1
+            some = np.flatnonzero(counts.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c) for c in counts[some].T)], ["voter", "a", "b", "c", "d"])
+
+        counts = np.zeros((len(stems), 4), np.int64)
+        for voter, *numbers in lists.mapInArrow(count, "voter long, a long, b long, c long, d long").groupBy("voter").agg(*(F.sum(x) for x in "abcd")).collect():  # at most one row for each stem
+            counts[voter] = numbers
+        first, every = counts[:, :2], counts[:, 2:]
+        kept_now = open_ & (first[:, 0] >= FEWEST) & (first[:, 0] >= RIGHT * first.sum(axis=1))
+        kept |= kept_now
+        open_ &= ~kept_now & (every[:, 0] >= FEWEST) & (first != every).any(axis=1)  # none is before a stem whose documents all count for it
+    return [stems[i] for i in np.flatnonzero(kept)]
 
 
 def label_model(votes: np.ndarray, human: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -154,20 +213,23 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_rows: in
 
     Takes documents (doc_id, text) and labels (doc_id, toxic 0 or 1). Only
     labels of documents whose crc32(doc_id) doesn't leave 0 modulo ``folds``
-    are learned from, at most ``sample_rows`` of them, drawn by a hash of the
-    id. Returns one row per document: doc_id, held_out, score from 0 to 1, and
+    are learned from. Words that mark toxic texts are sought in all of them;
+    the label model and the classifier are fitted on at most ``sample_rows``,
+    drawn by a hash of the id. Words too rare there share one weight. Returns one row per document: doc_id, held_out, score from 0 to 1, and
     predicted (score of 0.5 or more). Null and empty texts are scored as texts
     without votes; without labels of both kinds every score is 0. Rows without a doc_id are scored like any
     other. Other columns are ignored.
     """
     spark = docs.sparkSession
     documents = docs.select(F.col("doc_id").cast("long"), "text")
-    usable = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").alias("toxic"))
-    chosen = usable.where(remainder(F.col("doc_id"), folds) != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    usable = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
+    training = usable.where(remainder(F.col("doc_id"), folds) != 0)
+    labelled = labelled_words(documents, training)
+    stems = telling(labelled, outstanding(labelled))
+    stems += [w for w in LEXICON if w not in stems]
+    shared = spark.sparkContext.broadcast(stems)
+    chosen = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = documents.join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
-    candidates = outstanding(sample)
-    candidates += [w for w in LEXICON if w not in candidates]
-    shared = spark.sparkContext.broadcast(candidates)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         voters = Voters(shared.value)
@@ -176,22 +238,22 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_rows: in
 
     rows = sample.select("text", "toxic").mapInArrow(vote, "votes array<int>, toxic int").collect()  # short lists, at most one for each row of the sample
     human = np.array([r.toxic for r in rows])
-    stems, weights = LEXICON, None
+    own, weights = len(stems), None
     if len(set(human.tolist())) == 2:
-        votes = np.zeros((len(rows), len(PATTERNS) + len(candidates)), np.float32)
-        for i, r in enumerate(rows):
-            votes[i, r.votes] = 1
         first = len(PATTERNS)
-        found = telling(votes[:, first:], human)
-        found += [i for i, s in enumerate(candidates) if s in LEXICON and i not in found]
-        stems = [candidates[i] for i in found]
-        votes = votes[:, [*range(first), *(first + i for i in found)]].astype(float)
+        hits = Counter(v - first for r in rows for v in r.votes)
+        common = [i for i, s in enumerate(stems) if hits[i] >= FEWEST or s in LEXICON]
+        own, column = len(common), {first + i: first + at for at, i in enumerate(common)}
+        votes = np.zeros((len(rows), first + own + 1))
+        for i, r in enumerate(rows):
+            votes[i, [v if v < first else column.get(v, first + own) for v in r.votes]] = 1
+        stems = [stems[i] for i in common] + [s for i, s in enumerate(stems) if first + i not in column]
         weights = fit(features(votes), label_model(votes, human))
-    model = spark.sparkContext.broadcast((stems, weights))
+    model = spark.sparkContext.broadcast((stems, own, weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems, weights = model.value
-        voters = Voters(stems)
+        stems, own, weights = model.value
+        voters = Voters(stems, own)
         for batch in batches:
             scores = np.zeros(batch.num_rows)
             if weights is not None:

@@ -30,6 +30,19 @@ def test_new_insults_are_learned_and_odd_rows_scored(spark):
     assert all(r.predicted == want[r.doc_id] and 0 <= r.score <= 1 for r in got)
 
 
+def test_insults_too_rare_for_the_sample_are_learned(spark):
+    """More insults than the sample has toxic texts, each in few documents. They are made up for the test."""
+    rnd = random.Random(4)
+    words = [f"{a}{b}" for a in ("lin", "mor", "sta", "pel", "gru") for b in ("da", "ke", "so", "ti")]
+    insults = [f"z{a}{b}{c}q" for a in "aeiouy" for b in "bcdfghklmnprstvw" for c in "aeiouy"][::2]
+    rows = [(i, " ".join([*rnd.choices(words, k=12), *([insults[i // 10 % len(insults)]] if i % 10 == 0 else [])]), int(i % 10 == 0)) for i in range(30_000)]
+    labels = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = [(100_000 + i, f"linda {w} morso") for i, w in enumerate(insults)] + [(200_000, "linda morso")]
+    got = toxicity(labels.select("doc_id", "text").union(spark.createDataFrame(new, "doc_id long, text string")), labels.select("doc_id", "toxic"), sample_rows=1000)
+    found = {r.doc_id: r.predicted for r in got.where("doc_id >= 100000").collect()}
+    assert found.pop(200_000) == 0 and sum(found.values()) == len(insults)
+
+
 def test_empty_tables(spark):
     empty, none = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity(empty, none).count() == 0
