@@ -1,18 +1,19 @@
 """Find documents that hold benchmark items, also with other numbers, names or units.
 
-Words are first put into a template: numbers, capitalised words and units
-become typed slots, all else stays. Windows of template words from the
-benchmark are then looked up in every document. A match counts only if the
-slots agree: within one aligned passage, what one value of the item became
-must be the same everywhere, so a re-used question with new numbers is found,
-and a text that merely has names and numbers in like places is not.
+Words are first put into a template: numbers, runs of capitalised words and
+units become typed slots, all else stays. Windows of the template from the
+benchmark are then looked up in every document. Words may be put in or left
+out between them: windows count together if they lie about where one copy of the item
+would have them. They count only if the slots agree: what one value of the
+item became must be the same everywhere, so a re-used question with new
+numbers is found, and a text that merely has names and numbers in like places is not.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ UNITS = frozenset(
 EDGES = b".,;:!?\"'()[]{}"
 #: Items sent to the tasks at once; a larger benchmark takes several passes over the documents.
 ITEMS_AT_ONCE = 50_000
+#: Template names of a capitalised word, and of one whose punctuation ends the run.
+NAME, LAST_NAME = 3, 0
 
 
 def template(word: bytes) -> tuple[int, bytes | None]:
@@ -41,7 +44,7 @@ def template(word: bytes) -> tuple[int, bytes | None]:
     if core.lower() in UNITS:
         return 2, core.lower()
     if core[:1].isupper() and core[1:].islower():
-        return 3, core
+        return NAME if word.endswith(core) else LAST_NAME, core
     return xxhash.xxh3_64_intdigest(core.lower()) | 4, None
 
 
@@ -54,8 +57,13 @@ class Templates(dict):
         self[word] = name = template(word)[0]
         return name
 
-    def names(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    def names(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The template, a run of capitalised words as one slot, and where each part starts, with the end of the text."""
+        names = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        starts = np.ones(len(words), bool)
+        starts[1:] = (names[:-1] != NAME) | ((names[1:] != NAME) & (names[1:] != LAST_NAME))
+        names[names == LAST_NAME] = NAME
+        return names[starts], np.r_[np.flatnonzero(starts), len(words)]
 
 
 def window_hashes(names: np.ndarray, size: int) -> np.ndarray:
@@ -65,55 +73,74 @@ def window_hashes(names: np.ndarray, size: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def consistent(item: list[bytes], text: list[bytes]) -> bool:
-    """True if each slot value of one side always stands for the same value of the other."""
-    there, back = {}, {}
-    for a, b in zip(item, text, strict=True):
-        (kind, x), (_, y) = template(a), template(b)
-        if x is not None and (there.setdefault((kind, x), y) != y or back.setdefault((kind, y), x) != x):
-            return False
-    return True
-
-
 class Benchmark:
     """Template windows of some items, ready to be looked up."""
 
     def __init__(self, items: list[tuple[int, str]], size: int):
         self.words = {i: (t or "").encode().split() for i, t in items}
         self.names, found = Templates(), defaultdict(list)
-        self.size, self.sizes = size, {}
+        self.size, self.spans, self.starts, self.sizes = size, {}, {}, {}
         for item, words in self.words.items():
-            hashes = window_hashes(self.names.names(words), size).tolist()
-            self.sizes[item] = len(hashes)
+            names, starts = self.names.names(words)
+            span = min(size, len(names))  # names in a row can make an item of enough words shorter than a window
+            hashes = window_hashes(names, span).tolist() if len(words) >= size else []
+            self.sizes[item], self.spans[item], self.starts[item] = len(hashes), span, starts.tolist()
             for at, h in enumerate(hashes):
                 found[h].append((item, at))
         self.places = dict(found)
+        self.lengths = sorted({self.spans[i] for i, n in self.sizes.items() if n})
         self.mask = np.uint64((1 << 20) - 1)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[np.array(list(self.places), np.uint64) & self.mask] = True
 
-    def matches(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """(item, agreeing windows, first word in the text) for the best aligned passage of each item."""
+    def matches(self, text: bytes, share: float) -> Iterator[tuple[int, int, int]]:
+        """(item, agreeing windows, first word in the text) for the best passage of each item that has ``share`` of its windows."""
         words = text.split()
-        hashes = window_hashes(self.names.names(words), self.size)
-        aligned = defaultdict(list)
-        for at in np.flatnonzero(self.seen[hashes & self.mask]).tolist():
-            for item, place in self.places.get(int(hashes[at]), ()):
-                aligned[item, at - place].append(place)
-        best = {}
-        for (item, shift), places in aligned.items():
-            first, end = places[0], places[-1] + self.size
-            agree = len(places)
-            if not consistent(self.words[item][first:end], words[first + shift : end + shift]):
-                agree = sum(consistent(self.words[item][p : p + self.size], words[p + shift : p + shift + self.size]) and self.exact(item, p, words, shift) for p in places)
-            if agree > best.get(item, (0,))[0]:
-                best[item] = agree, first + shift
-        for item, (agree, first) in best.items():
-            yield item, agree, first
-
-    def exact(self, item: int, place: int, words: list[bytes], shift: int) -> bool:
-        """A window outside a consistent passage counts only word for word."""
-        return self.words[item][place : place + self.size] == words[place + shift : place + shift + self.size]
+        names, starts = self.names.names(words)
+        items = defaultdict(lambda: defaultdict(list))
+        for span in self.lengths:
+            hashes = window_hashes(names, span)
+            for at in np.flatnonzero(self.seen[hashes & self.mask]).tolist():
+                for item, place in self.places.get(int(hashes[at]), ()):
+                    if self.spans[item] == span:
+                        items[item][at - place].append(place)
+        for item, aligned in items.items():
+            least, slack = share * self.sizes[item], (len(self.starts[item]) - 1) // 4
+            shifts, best, end, total = sorted(aligned), (0, 0), 0, 0
+            for i, shift in enumerate(shifts):
+                while end < len(shifts) and shifts[end] <= shift + slack:
+                    total += len(aligned[shifts[end]])
+                    end += 1
+                if total >= least and total > best[0]:
+                    best = max(best, self.agreeing(item, {s: aligned[s] for s in shifts[i:end]}, words, starts), key=lambda b: b[0])
+                total -= len(aligned[shift])
+            if best[0] and best[0] >= least:
+                yield item, best[0], int(starts[best[1]])
+
+    def agreeing(self, item: int, aligned: dict[int, list[int]], words: list[bytes], starts: np.ndarray) -> tuple[int, int]:
+        """Number of distinct windows that agree over some alignments, by their slots or word for word, and where the first of them starts in the text."""
+        span, mine, own = self.spans[item], self.starts[item], self.words[item]
+
+        def value(kind: int, text: list[bytes], at: Sequence[int], place: int) -> bytes:
+            found = b" ".join(text[at[place] : at[place + 1]]).strip(EDGES)
+            return found.lower() if kind == 2 else found
+
+        became, slots, exact = {}, {}, {}  # windows by place, with their start in the text
+        for shift, places in sorted(aligned.items(), key=lambda a: -len(a[1])):
+            here, done, agree = {}, 0, 2 * span >= self.size  # few parts tell nothing but word for word
+            for place in places:
+                for p in range(max(done, place), place + span):
+                    kind, x = template(own[mine[p]])
+                    if x is not None:
+                        x, y = (kind or NAME, value(kind, own, mine, p)), value(kind, words, starts, p + shift)
+                        agree &= became.get(x, y) == here.setdefault(x, y) == y
+                done = place + span
+            if agree:
+                became |= here
+                slots |= {p: p + shift for p in places}
+            exact |= {p: p + shift for p in places if own[mine[p] : mine[p + span]] == words[starts[p + shift] : starts[p + shift + span]]}
+        best = max(slots, exact, key=len)
+        return len(best), min(best.values(), default=0)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5) -> DataFrame:
@@ -121,7 +148,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share:
 
     Takes documents (doc_id, text) and items (item_id, text). A pair counts if
     at least ``share`` of the item's template windows of ``window`` words
-    match in one aligned passage. Returns doc_id, item_id, matched (windows),
+    (names in a row count as one) match in one passage, which may have words more or less. Returns doc_id, item_id, matched (windows),
     item_windows and first_word, one row per input row and item. Null or empty
     texts match nothing, nor do items shorter than a window or of null id; repeated
     items count once. Other columns are ignored. Items are read in sets of
@@ -147,7 +174,7 @@ def find(spark: SparkSession, docs: DataFrame, items: list[tuple[int, str]], win
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), byte_texts(batch["text"]), strict=True):
-                rows += [(doc_id, i, n, known.sizes[i], at) for i, n, at in known.matches(text) if n >= share * known.sizes[i]]
+                rows += [(doc_id, i, n, known.sizes[i], at) for i, n, at in known.matches(text, share)]
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "matched", "item_windows", "first_word"])
 
