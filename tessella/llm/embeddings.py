@@ -27,6 +27,8 @@ CODES = 4
 #: Filters of each code that a vector passes on average, and vectors for each filter.
 PASSED, PER_FILTER = 12, 8
 ROWS_AT_ONCE = 512
+#: Vectors of a filter compared in one group; more are dealt to blocks, and every two blocks make a group.
+BLOCK = 2048
 
 
 @lru_cache(maxsize=8)
@@ -65,19 +67,22 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def compare(table: pa.Table, cosine: float) -> pa.Table:
-    """Links within one filter: per vector its number of partners not met under an earlier filter, and one vector it hangs on."""
+    """Links within one block of a filter or between two: per vector its number of partners not met under an earlier filter, and one vector it hangs on."""
     vectors, ids, weight = matrix(table["embedding"]), table["vec_id"].to_numpy(), table["copies"].to_numpy()
     this, lists = table["filter"][0].as_py(), table["filters"].combine_chunks()
-    near = lambda a, b: vectors[a] @ vectors[b].T >= cosine
+    block, alone = table["block"].to_numpy(), table["low"][0] == table["high"][0]
+    near = lambda a, b: (vectors[a] @ vectors[b].T >= cosine) & (alone | (block[a][:, None] != block[b]))
     some = np.zeros(len(ids), bool)
     for at in range(0, len(ids), ROWS_AT_ONCE):
-        some[at : at + ROWS_AT_ONCE] = near(slice(at, at + ROWS_AT_ONCE), slice(None)).sum(axis=1) > 1
+        some[at : at + ROWS_AT_ONCE] = near(slice(at, at + ROWS_AT_ONCE), slice(None)).sum(axis=1) > alone  # itself
     keep = np.flatnonzero(some)
     if not len(keep):
         return pa.table({"vec_id": ids[:0], "links": weight[:0], "hub": ids[:0]})
     owner = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
     earlier = lists.flatten().to_numpy()
     mine = (earlier < this) & some[owner]
+    _, column, holders = np.unique(earlier[mine], return_inverse=True, return_counts=True)
+    mine[mine] = holders[column] > 1  # others can't have brought two vectors together
     known, column = np.unique(earlier[mine], return_inverse=True)
     met = np.zeros((len(ids), len(known)), np.float32)
     met[owner[mine], column] = 1
@@ -131,8 +136,13 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(passed))
                     yield pa.RecordBatch.from_arrays([rows["vec_id"], rows["copies"], rows["embedding"], lists], ["vec_id", "copies", "embedding", "filters"])
 
-    listed = distinct.select("vec_id", "copies", "embedding").mapInArrow(filters, "vec_id long, copies long, embedding array<double>, filters array<long>")
-    met = listed.select("*", F.explode("filters").alias("filter"), F.size("embedding").alias("size")).groupBy("size", "filter").applyInArrow(lambda t: compare(t, cosine), "vec_id long, links long, hub long")
+    listed = stored(distinct.select("vec_id", "copies", "embedding").mapInArrow(filters, "vec_id long, copies long, embedding array<double>, filters array<long>"), "vector_filters")
+    passed = listed.select("*", F.explode("filters").alias("filter"), F.size("embedding").alias("size"))
+    large = stored(passed.groupBy("size", "filter").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1"), "large_filters")
+    dealt = passed.join(large, ["size", "filter"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other")
+    met = dealt.groupBy("size", "filter", "low", "high").applyInArrow(lambda t: compare(t, cosine), "vec_id long, links long, hub long")
     met = stored(met, "vector_links")
     links = met.groupBy("vec_id").agg(F.sum("links").alias("links"))
     roots = connected_components(met.select(F.col("vec_id").alias("a"), F.col("hub").alias("b")))

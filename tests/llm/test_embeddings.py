@@ -1,5 +1,6 @@
 import numpy as np
 
+from tessella.llm import embeddings
 from tessella.llm.embeddings import near_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string"
@@ -36,6 +37,21 @@ def test_links_equal_brute_force(spark):
     assert np.mean([got[i] == want[i] for i in want]) > 0.95
 
 
+def test_many_near_copies_are_compared_in_bounded_groups(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = np.float32(rng.standard_normal(16) + rng.standard_normal((500, 16)) * 0.02)
+    compare = embeddings.compare
+
+    def bounded(table, cosine):
+        assert table.num_rows <= 300
+        return compare(table, cosine)
+
+    monkeypatch.setattr(embeddings, "BLOCK", 100, raising=False)
+    monkeypatch.setattr(embeddings, "compare", bounded)
+    got = near_duplicates(spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(rows)], SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(i, 499, 0) for i in range(500)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, None), (2, []), (3, [0.0, 0.0, 0.0, 0.0]), (4, [1.0, None, 0.0, 0.0]), (5, [nan, 1.0, 0.0, 0.0]), (6, [inf, 0.0, 0.0, 0.0]), (7, [1.0, 0.0, 0.0, 0.0]), (8, [2.0, 0.0, 0.0, 0.0]), (8, [2.0, 0.0, 0.0, 0.0]), (9, [1.0, 0.0, 0.0, 0.0, 0.0])]
