@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import decontaminate, embeddings, mixing, ppm, repeats, simhash, token_counts, token_files, toxicity, warc
+from tessella.llm import decontaminate, divergence, embeddings, mixing, ppm, ranking, repeats, simhash, token_counts, token_files, toxicity, warc, weighted_fingerprints
 from tessella.session import table_path
 
 
@@ -71,3 +71,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from four fifths of the labels."""
     return toxicity.toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), folds=5)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.ranked(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=50)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"), fewest_docs=3, top_terms=200)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, set against an edited copy and the next document."""
+    return weighted_fingerprints.fingerprint_documents(read(spark, tables_dir, "documents"))
