@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 #: Words of documents that are sampled at once, each with all samples.
 WORDS_AT_ONCE = 50_000
+#: Words whose picks a task remembers, half a kilobyte each.
+WORDS_KEPT = 150_000
 #: Text in a block of neighbouring documents, and the most blocks; beyond them blocks get larger.
 BLOCK_BYTES, MOST_BLOCKS = 32 << 20, 100_000
 
@@ -45,35 +48,60 @@ def picks(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
     second = mixed(first + np.uint64(0x9E3779B97F4A7C15))
 
     def uniform(source: np.ndarray, shift: int) -> np.ndarray:
-        return ((source >> np.uint64(shift) & np.uint64(0xFFFFFF)).astype(np.float64) + 0.5) / (1 << 24)
+        return ((source >> np.uint64(shift)).astype(np.uint32) & np.uint32(0x7FFFFF)).astype(np.float32) * np.float32(2**-23) + np.float32(2**-24)
 
     r = -np.log(uniform(first, 0) * uniform(first, 24))
     log_c = np.log(-np.log(uniform(second, 0) * uniform(second, 24)))
     b = uniform(first ^ (second << np.uint64(11)), 40)
-    level = np.floor(np.log(weights)[:, None] / r + b)
-    rank = np.float32(log_c - r * (level - b + 1)).view(np.uint32)
+    level = np.floor(np.log(weights).astype(np.float32)[:, None] / r + b)
+    rank = (log_c - r * (level - b + 1)).view(np.uint32)
     rank = np.where(rank >> 31, ~rank, rank | np.uint32(1 << 31))  # floats in order as whole numbers
     pick = mixed(first + level.astype(np.int64).view(np.uint64)) >> np.uint64(32)
     return rank.astype(np.uint64) << np.uint64(32) | pick
 
 
-def fingerprints(texts: Sequence[str]) -> np.ndarray:
+class Picks(dict):
+    """The picks of words that occur once, by their row in ``table``; computed when first met."""
+
+    def __init__(self) -> None:
+        self.table = np.empty((0, SAMPLES), np.uint64)
+        self.hashes: list[int] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.hashes.append(xxhash.xxh3_64_intdigest(word))
+        self[word] = row = len(self)
+        return row
+
+    def rows(self, counts: list[Counter]) -> np.ndarray:
+        """The table's rows for all words of some documents in turn, repeated words in rows of their own at its end."""
+        if len(self) > WORDS_KEPT:
+            self.clear()
+            self.hashes.clear()
+        known, size = len(self), sum(map(len, counts))
+        rows = np.fromiter(map(self.__getitem__, chain.from_iterable(counts)), np.int64, size)
+        times = np.fromiter(chain.from_iterable(c.values() for c in counts), np.int64, size)
+        repeated, which = np.unique(np.stack([rows, times])[:, times > 1], axis=1, return_inverse=True)
+        rows[times > 1] = len(self) + which
+        end = len(self) + repeated.shape[1]
+        if end > len(self.table):
+            self.table = np.concatenate([self.table[:known], np.empty((end * 5 // 4 - known, SAMPLES), np.uint64)])
+        words = np.array([*self.hashes[known:], *map(self.hashes.__getitem__, repeated[0].tolist())], np.uint64)
+        weights = np.r_[np.ones(len(self) - known), repeated[1]]
+        for at in range(0, len(words), 1024):
+            self.table[known + at : min(known + at + 1024, end)] = picks(words[at : at + 1024], weights[at : at + 1024])
+        return rows
+
+
+def fingerprints(texts: Sequence[str], known: Picks | None = None) -> np.ndarray:
     """One row of ``SAMPLES`` 16-bit picks per text; all 0 for a text without words."""
+    known = Picks() if known is None else known
     counts = [Counter(t.encode().lower().split()) for t in texts]
-    sizes = np.array([len(c) for c in counts], np.int64)
-    seen: dict[tuple[bytes, int], int] = {}
-    entries = np.fromiter((seen.setdefault(item, len(seen)) for c in counts for item in c.items()), np.int64, int(sizes.sum()))
-    words = np.array([xxhash.xxh3_64_intdigest(w) for w, _ in seen], np.uint64)
-    weights = np.array([n for _, n in seen], np.float64)
-    table = np.empty((len(seen), SAMPLES), np.uint64)
-    for at in range(0, len(seen), 4096):
-        table[at : at + 4096] = picks(words[at : at + 4096], weights[at : at + 4096])
-    result, ends = np.zeros((len(texts), SAMPLES), np.uint16), np.cumsum(sizes)
-    some = np.flatnonzero(sizes)
-    starts = (ends - sizes)[some]
-    for i, start in zip(some.tolist(), starts.tolist(), strict=True):
-        least = table[entries[start : ends[i]]].min(axis=0)
-        result[i] = (least & np.uint64(0xFFFF)).astype(np.uint16)
+    rows, result, start = known.rows(counts), np.zeros((len(texts), SAMPLES), np.uint16), 0
+    for i, size in enumerate(map(len, counts)):
+        if size:
+            parts = [known.table[rows[at : min(at + 20_000, start + size)]].min(axis=0) for at in range(start, start + size, 20_000)]
+            result[i] = (np.min(parts, axis=0) & np.uint64(0xFFFF)).astype(np.uint16)
+            start += size
     return result
 
 
@@ -98,14 +126,14 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         texts = [r["text"] or "" for r in rows]
         follows = [a["doc_id"] is not None and a["block"] == b["block"] for a, b in zip(rows, rows[1:], strict=False)]
         changed = [edited(a, b if f else "") for a, b, f in zip(texts, texts[1:], follows, strict=False)]
-        own, other = fingerprints(texts), fingerprints(changed)
+        own, other = fingerprints(texts, known), fingerprints(changed, known)
         return [
             (r["doc_id"], len(t), hashlib.sha256(c.encode()).hexdigest(), p.tobytes().hex(), q.tobytes().hex(), likeness(p, q), likeness(p, n) if f else None)
             for r, t, c, p, q, n, f in zip(rows, texts, changed, own, other, own[1:], follows, strict=False)
             if not r["ahead"]
         ]
 
-    held, size = [], 0
+    known, held, size = Picks(), [], 0
     for batch in batches:
         for row in batch.to_pylist():
             held.append(row)
