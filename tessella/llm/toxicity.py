@@ -41,7 +41,11 @@ STANDS_OUT, RIGHT = 15.0, 0.8
 #: Fewest toxic documents that a voter must find by itself, and fewest votes in the sample for a weight of its own.
 FEWEST = 3
 #: Word beginnings counted by a task before it hands its counts on.
-COUNTS_AT_ONCE = 1_000_000
+COUNTS_AT_ONCE = 500_000
+#: Words whose voters a task remembers.
+WORDS_KEPT = 200_000
+#: Bits of the filter that tells which documents may have a label, 8 MB at any number of labels.
+LABEL_BITS = 1 << 26
 HUMAN_ACCURACY = 0.97
 
 
@@ -60,7 +64,7 @@ class Voters(dict):
         self.lengths = sorted({len(s) for s in stems})
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= 1_000_000:
+        if len(self) >= WORDS_KEPT:
             self.clear()
         self[word] = found = tuple(self.place[word[:n]] for n in self.lengths if n <= len(word) and word[:n] in self.place)
         return found
@@ -72,16 +76,33 @@ class Voters(dict):
         return [i for i, p in enumerate(PATTERNS.values()) if p.search(text)] + self.words(set(WORDS.findall(text.lower())))
 
 
+def label_filter(labels: DataFrame) -> np.ndarray:
+    """One bit for the hash of each labelled doc_id, in 64-bit words. Ids that share a bit with a labelled one pass too."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_BITS))
+    words = labels.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {LABEL_BITS}) % 64 as int))")).alias("bits")).toArrow()
+    found = np.zeros(LABEL_BITS // 64, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
+
+
 def labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Columns words, toxic of all labelled documents: their distinct words, cut to the longest beginning."""
+    """Columns words, toxic of all labelled documents: their distinct words, cut to the longest beginning.
+
+    Only documents that pass the filter of labels are read word by word and sent to the join.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(label_filter(labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch["bit"].to_numpy()
+            batch = batch.filter(pa.array((shared.value[bit >> 6] >> (bit & 63) & 1).astype(bool)))
             words = [" ".join({w[: BEGINNINGS[-1]] for w in WORDS.findall((t or "").lower())}) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(words, pa.string())], ["doc_id", "words"])
 
-    words = documents.where("doc_id is not null").mapInArrow(run, "doc_id long, words string")
-    return stored(words.join(labels, "doc_id").select("words", F.col("toxic").cast("int").alias("toxic")), "labelled_words")
+    known = documents.where("doc_id is not null").withColumn("bit", F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_BITS)))
+    words = known.mapInArrow(run, "doc_id long, words string")
+    joined = words.hint("shuffle_hash").join(labels.hint("shuffle_hash"), "doc_id")  # one way at every size
+    return stored(joined.select("words", F.col("toxic").cast("int").alias("toxic")), "labelled_words")
 
 
 def outstanding(labelled: DataFrame) -> list[str]:
@@ -208,18 +229,24 @@ def fit(x: np.ndarray, target: np.ndarray, penalty: float = 0.3, rounds: int = 2
     return weights
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_rows: int = 12_000) -> DataFrame:
-    """Score whole texts for toxicity.
+class Model:
+    """The voters and their weights; without weights every text scores 0."""
 
-    Takes documents (doc_id, text) and labels (doc_id, toxic 0 or 1). Only
-    labels of documents whose crc32(doc_id) doesn't leave 0 modulo ``folds``
-    are learned from. Words that mark toxic texts are sought in all of them;
-    the label model and the classifier are fitted on at most ``sample_rows``,
-    drawn by a hash of the id. Words too rare there share one weight. Returns one row per document: doc_id, held_out, score from 0 to 1, and
-    predicted (score of 0.5 or more). Null and empty texts are scored as texts
-    without votes; without labels of both kinds every score is 0. Rows without a doc_id are scored like any
-    other. Other columns are ignored.
-    """
+    def __init__(self, stems: list[str], own: int, weights: np.ndarray | None):
+        self.stems, self.own, self.weights = stems, own, weights
+
+    def scores(self, texts: list[str | None], voters: Voters) -> np.ndarray:
+        scores = np.zeros(len(texts))
+        if self.weights is not None:
+            for i, text in enumerate(texts):
+                found = voters.votes(text or "")
+                total = self.weights[found].sum() + self.weights[-1] + (self.weights[-2] if found and found[-1] >= len(PATTERNS) else 0)
+                scores[i] = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+        return scores
+
+
+def learned(docs: DataFrame, labels: DataFrame, folds: int, sample_rows: int) -> Broadcast:
+    """The model that the labels outside the held-out fold give."""
     spark = docs.sparkSession
     documents = docs.select(F.col("doc_id").cast("long"), "text")
     usable = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
@@ -249,19 +276,40 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_rows: in
             votes[i, [v if v < first else column.get(v, first + own) for v in r.votes]] = 1
         stems = [stems[i] for i in common] + [s for i, s in enumerate(stems) if first + i not in column]
         weights = fit(features(votes), label_model(votes, human))
-    model = spark.sparkContext.broadcast((stems, own, weights))
+    return spark.sparkContext.broadcast(Model(stems, own, weights))
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_rows: int = 12_000) -> DataFrame:
+    """Score whole texts for toxicity.
+
+    Takes documents (doc_id, text) and labels (doc_id, toxic 0 or 1). Only
+    labels of documents whose crc32(doc_id) doesn't leave 0 modulo ``folds``
+    are learned from. Words that mark toxic texts are sought in all of them;
+    the label model and the classifier are fitted on at most ``sample_rows``,
+    drawn by a hash of the id. Words too rare there share one weight. Returns
+    one row per document: doc_id, held_out, score from 0 to 1, and predicted
+    (score of 0.5 or more). Null and empty texts are scored as texts without
+    votes; without labels of both kinds every score is 0. Rows without a doc_id
+    are scored like any other. Other columns are ignored.
+    """
+    model = learned(docs, labels, folds, sample_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems, own, weights = model.value
-        voters = Voters(stems, own)
+        voters = Voters(model.value.stems, model.value.own)
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            if weights is not None:
-                for i, text in enumerate(batch["text"].to_pylist()):
-                    found = voters.votes(text or "")
-                    total = weights[found].sum() + weights[-1] + (weights[-2] if found and found[-1] >= len(PATTERNS) else 0)
-                    scores[i] = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
-
-    return documents.mapInArrow(score, "doc_id long, score double").select(
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.value.scores(batch["text"].to_pylist(), voters))], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double").select(
         "doc_id", F.coalesce(remainder(F.col("doc_id"), folds) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_rows: int = 12_000) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, with all their columns; rules as for ``toxicity``."""
+    model = learned(docs, labels, folds, sample_rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters = Voters(model.value.stems, model.value.own)
+        for batch in batches:
+            yield batch.filter(pa.array(model.value.scores(batch["text"].to_pylist(), voters) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
