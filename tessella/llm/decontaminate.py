@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ UNITS = frozenset(
 EDGES = b".,;:!?\"'()[]{}"
 #: Items sent to the tasks at once; a larger benchmark takes several passes over the documents.
 ITEMS_AT_ONCE = 50_000
+#: Shorter items would match anywhere.
+FEWEST_WORDS = 4
 #: Template names of a capitalised word, and of one whose punctuation ends the run.
 NAME, LAST_NAME = 3, 0
 
@@ -52,7 +55,7 @@ class Templates(dict):
     """Template names by word, remembered for the words of a task."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = name = template(word)[0]
         return name
@@ -83,7 +86,7 @@ class Benchmark:
         for item, words in self.words.items():
             names, starts = self.names.names(words)
             span = min(size, len(names))  # names in a row can make an item of enough words shorter than a window
-            hashes = window_hashes(names, span).tolist() if len(words) >= size else []
+            hashes = window_hashes(names, span).tolist() if len(words) >= min(size, FEWEST_WORDS) else []
             self.sizes[item], self.spans[item], self.starts[item] = len(hashes), span, starts.tolist()
             for at, h in enumerate(hashes):
                 found[h].append((item, at))
@@ -127,7 +130,7 @@ class Benchmark:
 
         became, slots, exact = {}, {}, {}  # windows by place, with their start in the text
         for shift, places in sorted(aligned.items(), key=lambda a: -len(a[1])):
-            here, done, agree = {}, 0, 2 * span >= self.size  # few parts tell nothing but word for word
+            here, done, agree = {}, 0, len(own) >= self.size <= 2 * span  # few parts tell nothing but word for word
             for place in places:
                 for p in range(max(done, place), place + span):
                     kind, x = template(own[mine[p]])
@@ -143,28 +146,48 @@ class Benchmark:
         return len(best), min(best.values(), default=0)
 
 
+def item_sets(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items (item_id, text) in sets of bounded size."""
+    items = benchmark.where("item_id is not null and text is not null").groupBy(F.col("item_id").cast("long")).agg(F.min("text").alias("text"))
+    sets = items.count() // ITEMS_AT_ONCE + 1
+    for part in range(sets):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(sets)) == part).collect()]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5) -> DataFrame:
     """Pairs of document and benchmark item where the document holds the item.
 
     Takes documents (doc_id, text) and items (item_id, text). A pair counts if
     at least ``share`` of the item's template windows of ``window`` words
-    (names in a row count as one) match in one passage, which may have words more or less. Returns doc_id, item_id, matched (windows),
-    item_windows and first_word, one row per input row and item. Null or empty
-    texts match nothing, nor do items shorter than a window or of null id; repeated
-    items count once. Other columns are ignored. Items are read in sets of
-    bounded size, so a benchmark of any length works.
+    (names in a row count as one) match in one passage, which may have words
+    more or less. Items shorter than a window must stand there word for word;
+    those under four words, of null id or without text match nothing. Returns
+    doc_id, item_id, matched (windows), item_windows and first_word, one row per
+    input row and item. Null or empty texts match nothing; repeated items count
+    once. Other columns are ignored. A benchmark of any length works.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, matched long, item_windows long, first_word long"
     pairs = spark.createDataFrame([], schema)
-    items = benchmark.where("item_id is not null and text is not null").groupBy(F.col("item_id").cast("long")).agg(F.min("text").alias("text"))
-    sets = items.count() // ITEMS_AT_ONCE + 1
-    for part in range(sets):
-        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(sets)) == part) if sets > 1 else items
-        pairs = pairs.unionByName(find(spark, docs, [tuple(r) for r in chosen.collect()], window, share, schema))
+    for items in item_sets(benchmark):
+        pairs = pairs.unionByName(find(spark, docs, items, window, share, schema))
     return pairs
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns; rules as for ``contaminated``."""
+    for items in item_sets(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            known = Benchmark(shared.value, window)
+            for batch in batches:
+                yield batch.filter(pa.array([next(known.matches(t, share), None) is None for t in byte_texts(batch["text"])], pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
+
+
 def find(spark: SparkSession, docs: DataFrame, items: list[tuple[int, str]], window: int, share: float, schema: str) -> DataFrame:
     """The pairs for one set of items."""
     shared = spark.sparkContext.broadcast(items)

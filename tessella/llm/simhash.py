@@ -148,3 +148,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(first, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each near-duplicate group with all its columns: the one of smallest doc_id.
+
+    Groups are those of ``near_duplicates``. Rows are told apart by a number of
+    their own, so repeated rows and rows without a doc_id keep one as well; a
+    row with a doc_id goes before one without.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_rows")
+    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), shingle_words, max_bits)
+    named = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", F.col("doc_id").alias("name")), "row_number")
+    first = F.min(F.struct(F.isnull("name"), "name", "row_number")).alias("first")
+    kept = named.groupBy("component_id").agg(first).select(F.col("first.row_number").alias("kept"), "component_id")
+    copies = stored(named.join(kept, "component_id").where("row_number != kept").select("row_number"), "near_duplicates")
+    return rows.join(copies, "row_number", "left_anti").select(*docs.columns)

@@ -35,7 +35,8 @@ from tessella.storage import open_store
 MAGIC = b"TOKSHRD1"
 #: One position of a set bit is kept for so many of them.
 SELECT_STEP = 256
-PIECES_KEPT = 1_000_000
+#: Pieces in a full set, some 150 bytes each. A process holds two sets at most, shared by its tasks.
+PIECES_KEPT = 300_000
 #: White space as the byte-level splitter sees it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: A word of Latin letters is a piece of its own where ASCII punctuation follows, so that it is encoded once with and without.
@@ -101,10 +102,12 @@ class Pieces(dict):
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         special = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(re.escape(t.content) for t in special) or r"(?!)")
+        self.before: dict[str, bytes] = {}  # the last full set: what is in use moves on from it
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array.array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = self.before.get(piece) or array.array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(self) >= PIECES_KEPT:
+            self.before = dict(self)
             self.clear()
         self[piece] = ids
         return ids
