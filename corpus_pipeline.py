@@ -14,26 +14,19 @@ from tessella.llm.queries import read, tokenizer
 from tessella.llm.text import stored
 
 
-def without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """The documents whose doc_id isn't among the rejected ones."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents with a toxicity score of 0.5 or more."""
-    scores = toxicity.toxicity(docs, read(spark, tables_dir, "labels"))
-    return without(docs, scores.where("predicted = 1"), "toxic_documents")
+    """Drop documents with a toxicity score of 0.5 or more, also those without a doc_id. Null texts aren't toxic."""
+    return toxicity.without_toxic(docs, read(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return without(docs, groups.where("doc_id != component_id"), "near_duplicates")
+    """Keep one row of each near-duplicate group: the smallest doc_id, once if repeated. Texts without words are one group."""
+    return simhash.without_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return without(docs, decontaminate.contaminated(docs, read(spark, tables_dir, "benchmark")), "benchmark_leaks")
+    """Drop documents that hold a benchmark item, also those without a doc_id."""
+    return decontaminate.without_leaks(docs, read(spark, tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
