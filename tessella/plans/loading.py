@@ -287,6 +287,24 @@ def swath_to_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def lst_daily_grid(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Land temperature of all granules in cells of an eighth of a degree, by day and by night, as a table kept by day.
+
+    A run on an existing ``table`` replaces only the days that its granules
+    fall on. A granule listed several times counts once, with its earliest time.
+    """
+    listed = L.read_table(spark, sf_dir, "granules")
+    taken = listed.groupBy(F.lower(F.trim("granule")).alias("name")).agg(F.min(F.struct("acquired_at", "listed_at", "day_night")).alias("first"))
+    taken = taken.select("name", utc_date("first.acquired_at").alias("day"), "first.day_night")
+    points = swath_points(listed, L.read_table(spark, sf_dir, "swath_rows"), ["LST"]).withColumn("name", F.lower(F.trim("granule"))).join(taken, "name")
+    cell = [F.floor(8 * F.col(c)).cast("int").alias(g) for c, g in (("lon", "gx"), ("lat", "gy"))]
+    kelvin = F.when(F.col("lst") != 0, 0.02 * F.col("lst"))
+    grid = points.groupBy("day", "day_night", *cell).agg(F.count("*").alias("points"), F.count(kelvin).alias("observations"), F.avg(kelvin).alias("mean_lst_k"))
+    table = table or new_table_path(spark, "lst_daily")
+    grid.repartition("day").write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    return spark.read.schema(grid.schema).parquet(table).select(*grid.columns)
+
+
 def landmark_geojson_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landmarks written as GeoJSON feature lines, then read back as a layer."""
     from tessella.sources.geojson import read_features, write_features

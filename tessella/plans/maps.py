@@ -7,6 +7,8 @@ below the session's checkpoint folder unless a folder is given.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tessella.functions import crs
 from tessella.functions import geometry as G
 from tessella.operators import raster as R
 from tessella.operators.render import base64_text, render_images
-from tessella.session import new_table_path
+from tessella.session import new_table_path, stored
 from tessella.sinks.files import tile_name, write_files
 from tessella.sources import layers as L
 from tessella.sources.swath import swath_points
@@ -323,3 +325,37 @@ SELECT DISTINCT CAST(least(999, floor((lon + 126.790180) / 62.159254 * 1000)) AS
        ((255::BIGINT << 24) + (30 << 16) + (60 << 8) + 200) AS argb
 FROM places WHERE lon BETWEEN -126.790180 AND -64.630926 AND lat BETWEEN 24.863836 AND 50
 """
+
+
+# Zoom levels of the web map, each twice as wide as the one before; tiles are 256 pixels wide.
+WEB_ZOOMS = range(9, 16)
+TILE_BITS = 8
+
+
+def web_tile_pyramid(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Zoomable web map of taxi pickups: one PNG per tile with pickups, and the index of all tiles.
+
+    Pickups are counted once, per pixel of the closest zoom; every farther
+    zoom adds up the pixels that fall together there.
+    """
+    closest = WEB_ZOOMS[-1]
+    p = _pickups(spark, sf_dir).where(L.in_box("x", "y", L.CITY_BOX))
+    side = float(1 << (TILE_BITS + closest))
+    gx = F.floor((F.col("x") + 180) / 360 * side)
+    gy = F.floor((1 - F.log(F.tan(F.lit(math.pi / 4) + F.col("y") * math.pi / 360)) / math.pi) / 2 * side)
+    close = stored(p.groupBy(gx.alias("gx"), gy.alias("gy")).agg(F.count("*").alias("n")), "web_pixels")
+    zoomed = close.withColumn("zoom", F.explode(F.array(*map(F.lit, WEB_ZOOMS))))
+    at = [F.expr(f"shiftright({g}, {closest} - zoom)").alias(g) for g in ("gx", "gy")]
+    tile = [F.shiftright(g, TILE_BITS).cast("int").alias(f"tile_{g[1]}") for g in ("gx", "gy")]
+    place = [F.col(g).bitwiseAND((1 << TILE_BITS) - 1).cast("int").alias(f"p{g[1]}") for g in ("gx", "gy")]
+    pixels = stored(zoomed.groupBy("zoom", *at).agg(F.sum("n").alias("n")).select("zoom", *tile, *place, "n"), "web_zooms")
+
+    key = ["zoom", "tile_x", "tile_y"]
+    index = pixels.groupBy(*key).agg(F.sum("n").alias("pickups"), F.count("*").cast("int").alias("filled_pixels"), F.max("n").alias("busiest_pixel"))
+    heat = F.least(F.floor(F.log2("n") * 24), F.lit(200)).cast("int")
+    south_up = ((1 << TILE_BITS) - 1 - F.col("py")).alias("py")  # images count rows from below
+    coloured = pixels.select(*key, "px", south_up, R.pack_argb(F.lit(255), 55 + heat, F.lit(40), 200 - heat).alias("argb"))
+    images = render_images(coloured, 1 << TILE_BITS, 1 << TILE_BITS, key)
+    name = F.format_string("tile-%d-%d-%d.png", *key)
+    stored(write_files(images, _out_dir(spark, "web_tiles", out_dir), name, "png"), "web_tile_files")
+    return index
