@@ -109,18 +109,22 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     (other rows linked directly), component_id (smallest vec_id reachable) and
     kept (is that itself). Vectors that are null, empty, zero, or hold null or
     non-finite numbers link with nothing, nor do vectors of different length.
-    Equal vectors are compared once and counted each. Rows with a null
-    vec_id get a null component. Other columns are ignored.
+    Equal vectors are compared once and counted each. Rows with a null vec_id
+    are linked like any other but never name a group; different vectors may
+    share a vec_id. Other columns are ignored.
 
     No pair below ``cosine`` is linked. Pairs at it are missed about once in a
     hundred times, closer ones hardly ever. The number of filters follows the
     number of vectors, so that as many of them share a filter at any size.
     """
-    whole = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind = "array<float>" if single else "array<double>"  # compared in double precision, but sent as it came
+    whole = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     usable = F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     good = whole.where(usable)
-    distinct = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).where("vec_id is not null"), "distinct_vectors")
+    distinct = good.groupBy("embedding").agg(F.min("vec_id").alias("name"), F.count(F.lit(1)).alias("copies"))
+    distinct = stored(distinct.withColumn("vec_id", F.monotonically_increasing_id()), "distinct_vectors")  # a number of its own for each
     words = max(3, round((distinct.count() / PER_FILTER) ** (1 / PARTS)))
 
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +140,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(passed))
                     yield pa.RecordBatch.from_arrays([rows["vec_id"], rows["copies"], rows["embedding"], lists], ["vec_id", "copies", "embedding", "filters"])
 
-    listed = stored(distinct.select("vec_id", "copies", "embedding").mapInArrow(filters, "vec_id long, copies long, embedding array<double>, filters array<long>"), "vector_filters")
+    listed = stored(distinct.select("vec_id", "copies", "embedding").mapInArrow(filters, f"vec_id long, copies long, embedding {kind}, filters array<long>"), "vector_filters")
     passed = listed.select("*", F.explode("filters").alias("filter"), F.size("embedding").alias("size"))
     large = stored(passed.groupBy("size", "filter").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1"), "large_filters")
     dealt = passed.join(large, ["size", "filter"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
@@ -146,8 +150,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     met = stored(met, "vector_links")
     links = met.groupBy("vec_id").agg(F.sum("links").alias("links"))
     roots = connected_components(met.select(F.col("vec_id").alias("a"), F.col("hub").alias("b")))
-    named = distinct.join(links, "vec_id", "left").join(roots, distinct["vec_id"] == roots["node"], "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
+    grouped = distinct.join(links, "vec_id", "left").join(roots, distinct["vec_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "vec_id"))
+    first = grouped.groupBy("root").agg(F.min("name").alias("component_id"))
+    named = grouped.join(first, "root").select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     found = good.join(named, "embedding").select("vec_id", "n_links", "component_id")
     alone = whole.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return found.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -4,11 +4,13 @@
 archive file is a partition. Equality filters on the record type, the target
 URI and the record id are pushed into the reader, which parses a record's header first and jumps
 over the payload of records that don't match; with ``payload`` set to "false"
-no payload is decoded at all.
+no payload is decoded at all. Archives may be gzipped, and may come from
+elsewhere: a folder without lists of its own archives is read whole.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import uuid
@@ -30,12 +32,13 @@ from pyspark.sql.datasource import (
 
 from tessella.llm.text import stored
 from tessella.session import new_table_path
-from tessella.storage import open_store
+from tessella.storage import names_in, open_store
 
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 #: Columns that a header alone decides, by header field.
-HEADER = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI"}
-FILES = "archives.txt"
+HEADER = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri"}
+#: Ends of the names of archives, and of the lists that name the archives of one finished write each.
+ARCHIVES, LIST = (".warc", ".warc.gz"), ".archives"
 DATE = "2026-01-01T00:00:00Z"
 ROWS_AT_ONCE, BYTES_AT_ONCE = 1000, 8 << 20
 
@@ -67,7 +70,7 @@ def header_fields(file: io.BufferedReader) -> dict[str, str] | None:
     fields = {}
     while (line := file.readline()).strip():
         name, _, value = line.decode().partition(":")
-        fields[name] = value.strip()
+        fields[name.lower()] = value.strip()
     return fields
 
 
@@ -95,23 +98,36 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Archive]:
         store, path = open_store(self.folder)
-        with store.open_input_stream(f"{path}/{FILES}") as f:
-            return [Archive(f"{self.folder}/{name}") for name in f.read().decode().split()]
+        names = names_in(self.folder)
+        lists = [n for n in names if n.endswith(LIST)]
+        if lists:
+            names = []
+            for name in lists:
+                with store.open_input_stream(f"{path}/{name}") as f:
+                    names += f.read().decode().split()
+        return [Archive(f"{self.folder}/{n}") for n in sorted(names) if n.endswith(ARCHIVES)]
 
     def records(self, file: io.BufferedReader) -> Iterator[dict]:
         while (fields := header_fields(file)) is not None:
-            end = int(fields["Content-Length"])
+            end = int(fields["content-length"])
             end += file.tell()
             if all(fields.get(HEADER[c]) == v for c, v in self.wanted.items()):
-                length = 0
-                while (line := file.readline()).strip():
-                    if line.lower().startswith(b"content-length:"):
-                        length = int(line.split(b":")[1])
-                digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-                payload = file.read(end - file.tell()) if self.with_payload and fields["WARC-Type"] != "revisit" else None
-                if payload is not None and hashlib.sha256(payload).hexdigest() != digest:
-                    raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
-                yield {c: fields.get(h) for c, h in HEADER.items()} | {"refers_to": fields.get("WARC-Refers-To"), "payload_digest": digest, "payload_bytes": length, "payload": payload}
+                length, revisit = None, fields["warc-type"] == "revisit"
+                if fields.get("content-type", "").startswith("application/http"):
+                    while file.tell() < end and (line := file.readline()).strip():
+                        if line.lower().startswith(b"content-length:"):
+                            length = int(line.split(b":")[1])
+                if not revisit or length is None:
+                    length = end - file.tell()
+                payload = file.read(length) if self.with_payload and not revisit else None
+                kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
+                digest = digest if kind == "sha256" else None  # other kinds are computed anew
+                if payload is not None:
+                    found = hashlib.sha256(payload).hexdigest()
+                    if digest not in (None, found):
+                        raise ValueError(f"damaged payload in record {fields['warc-record-id']}")
+                    digest = found
+                yield {c: fields.get(h) for c, h in HEADER.items()} | {"refers_to": fields.get("warc-refers-to"), "payload_digest": digest, "payload_bytes": length, "payload": payload}
             file.seek(end)
 
     def read(self, partition: Archive | None) -> Iterator[pa.RecordBatch]:
@@ -120,7 +136,8 @@ class WarcReader(DataSourceReader):
         store, path = open_store(partition.path)
         names = [c.split()[0] for c in SCHEMA.split(", ")]
         schema = pa.schema([(n, pa.binary() if n == "payload" else pa.int64() if n == "payload_bytes" else pa.string()) for n in names])
-        with io.BufferedReader(store.open_input_file(path), 1 << 16) as file:
+        source = store.open_input_file(path)
+        with io.BufferedReader(gzip.GzipFile(fileobj=source) if path.endswith(".gz") else source, 1 << 16) as file:
             rows, size = [], 0
             for row in self.records(file):
                 rows.append(row)
@@ -133,9 +150,11 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """One archive per task; only archives of finished tasks are listed and read."""
+    """One archive per task, added to those in the folder; only archives of finished writes are listed and read."""
 
-    def __init__(self, options: dict[str, str]):
+    def __init__(self, options: dict[str, str], overwrite: bool):
+        if overwrite:
+            raise ValueError("archives are added to a folder, never replaced: use mode append")
         self.folder = options["path"]
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Written:
@@ -153,7 +172,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, path = open_store(self.folder)
         store.create_dir(path, recursive=True)
-        with store.open_output_stream(f"{path}/{FILES}") as f:
+        with store.open_output_stream(f"{path}/{uuid.uuid4().hex}{LIST}") as f:
             f.write("\n".join(m.file for m in messages if m and m.file).encode())
 
 
@@ -169,7 +188,7 @@ class WarcSource(DataSource):
         return WarcReader(dict(self.options))
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(dict(self.options))
+        return WarcWriter(dict(self.options), overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -62,3 +62,10 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    a, b, c, d = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.99, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = [(4, a), (4, b), (7, c), (None, a), (None, d)]
+    got = near_duplicates(spark.createDataFrame([(*r, "") for r in rows], SCHEMA)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(4, 2, 4, True), (4, 0, 4, True), (7, 2, 4, False), (None, 2, 4, False), (None, 0, None, True)]))
