@@ -172,7 +172,7 @@ def neighbour_blocks(docs: DataFrame) -> DataFrame:
         return pa.array([[s % len(bounds)] if not valid else [a, (a - 1) % len(bounds)] if f else [a] for a, f, valid, s in rows], pa.list_(pa.int32()))
 
     dealt = docs.select("doc_id", "text", F.posexplode(blocks("doc_id", F.xxhash64("text"))).alias("ahead", "block"))
-    return dealt.withColumn("ahead", F.col("ahead") == 1).repartition(len(bounds), "block").sortWithinPartitions("block", "ahead", "doc_id", "text")
+    return dealt.withColumn("ahead", F.col("ahead") == 1).repartitionById(len(bounds), "block").sortWithinPartitions("block", "ahead", "doc_id", "text")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
