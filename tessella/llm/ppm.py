@@ -1,18 +1,17 @@
 """Language-model scores by prediction by partial matching.
 
-The model reads a text as words, each a run of bytes closed by a space, and
-predicts every byte from the bytes of the word before it. A trie holds how
-often each byte followed each context. If a byte never followed the longest
-context, the model pays for an escape and tries the next shorter one, leaving
+The model predicts every byte of a text from the bytes before it, across words.
+A trie holds how often each byte followed each context. If a byte never followed
+the longest context, the model pays for an escape and tries the next shorter one, leaving
 out the bytes that the longer context would have offered.
 
 On top of the trained trie, the model adapts to each text: words it has had
 already are offered first, and the trie is asked after an escape.
 
-As contexts start anew with each word, the trie gives a word the same chance
-wherever it stands. So the corpus is first reduced to its distinct words; the trie is
-built from them, spread over the cluster by context; each word is scored once;
-and the scores go back to the blocks of documents that hold the word.
+The trie is never in one place. Each block of documents asks for the chances of
+the distinct runs of bytes it has, with their counts; the runs are spread by
+the end of their context, so that one task knows all that followed it; and the
+chances go back to the block, which scores its texts.
 """
 
 from __future__ import annotations
@@ -29,26 +28,58 @@ from pyspark.sql import functions as F
 from tessella.llm.text import byte_texts, remainder, stored, text_blocks
 
 #: Longest context in bytes; with the byte predicted it fits one 64-bit number.
-ORDER = 6
+ORDER = 5
 #: Taken from the count of every byte seen in a context and given to the escape.
 DISCOUNT = 0.5
 #: The same for the words that a text has had, and the weight of the trie in words.
 OWN_DISCOUNT, TRIE_WEIGHT = 0.9, 30
 #: The token that ends a document: a byte that no UTF-8 text holds.
 END = b"\xff"
-BLOCK_BYTES, WORDS_A_PART = 24 << 20, 200_000
-ANSWER = "bucket int, part int, grams binary, numbers binary"
+BLOCK_BYTES = 24 << 20
+#: Most parts of the trie, and bytes of text that a task takes apart at once.
+MOST_PARTS, PIECE_BYTES = 1024, 1 << 20
+ANSWER = "bucket int, block int, grams binary, numbers binary"
 
 
-def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the words, closing space included: context and byte as one number; and where words start."""
-    text = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = text.copy()
+def grams_of(words: list[bytes], before: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the words, a space after each included: context and byte as one number; and where words start."""
+    text = np.frombuffer(before + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
+    grams = text[ORDER:].copy()
     for back in range(1, ORDER + 1):
-        grams[back:] |= np.where(place[back:] >= back, text[:-back], np.uint64(0)) << np.uint64(8 * back)
-    return grams[place > 0], np.cumsum(sizes - 1) - sizes + 1
+        grams |= text[ORDER - back : -back] << np.uint64(8 * back)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    return grams, np.cumsum(sizes) - sizes
+
+
+def pieces(texts: list[list[bytes]]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The grams of some texts (words), piece by piece: number of the text, of the piece's first word, grams, where words start.
+
+    Before a text stand spaces, before a further piece of it the end of the last one.
+    """
+    for i, words in enumerate(texts):
+        before = b" " * ORDER
+        for at in range(0, len(words), PIECE_BYTES // 8):
+            part = words[at : at + PIECE_BYTES // 8]
+            yield i, at, *grams_of(part, before)
+            before = (before + b" ".join(part[-ORDER:]) + b" ")[-ORDER:]
+
+
+def merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams with their summed counts."""
+    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
+    return distinct, np.bincount(at, np.concatenate(counts), len(distinct))
+
+
+def own_grams(texts: list[list[bytes]], trained: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts, counted in those to train on."""
+    done, open_, size = [], [], 0
+    for i, _, grams, _ in pieces(texts):
+        open_.append((grams, np.full(len(grams), float(trained[i]))))
+        size += len(grams)
+        if size > PIECE_BYTES:
+            done.append(merged(*zip(*open_, strict=True)))
+            open_, size = [], 0
+    return merged(*zip(*done, *open_, strict=True))
 
 
 def last_bytes(x: np.ndarray, count: int) -> np.ndarray:
@@ -115,58 +146,29 @@ def adapted(words: np.ndarray, scores: np.ndarray) -> float:
     return float((np.where(chance > 0, np.log10(np.maximum(chance, 1e-300)), ahead) - np.log10(np.arange(len(words)) + TRIE_WEIGHT)).sum())
 
 
-def word_scores(words: DataFrame) -> DataFrame:
-    """Add ``score``, the log10 chance of each word, to distinct words (word, count, ...)."""
-    parts = words.count() // WORDS_A_PART + 1
+def gram_chances(asked: DataFrame, parts: int) -> DataFrame:
+    """Turn the counts of grams that blocks ask for (see ``ANSWER``) into log10 chances, by the counts of all blocks."""
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16)
         for batch in batches:
-            if batch.num_rows:
-                grams, starts = grams_of(batch["word"].to_pylist())
-                total += np.bincount(last_bytes(grams, 2).astype(np.int64), np.repeat(batch["count"].to_numpy(), np.diff(np.r_[starts, len(grams)])), 1 << 16)
+            for grams, counts in zip(batch["grams"].to_pylist(), batch["numbers"].to_pylist(), strict=True):
+                total += np.bincount(last_bytes(np.frombuffer(grams, np.uint64), 2).astype(np.int64), np.frombuffer(counts), 1 << 16)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair].astype(np.int64))], ["pair", "n"])
 
     pairs = np.zeros((256, 256))
-    for pair, n in words.select("word", "count").mapInArrow(pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():  # at most 65,536 rows
+    for pair, n in asked.select("grams", "numbers").mapInArrow(pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():  # at most 65,536 rows
         pairs[pair >> 8, pair & 255] = n
 
-    def ask(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        grams, starts = grams_of(table["word"].to_pylist())
-        grams, at = np.unique(grams, return_inverse=True)
-        counts = np.bincount(at, np.repeat(table["count"].to_numpy(), np.diff(np.r_[starts, len(at)])))
-        bucket = (grams >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40503) % np.uint64(parts)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-        return answer(bucket[order][np.r_[0, cuts]], [key[0].as_py()] * (len(cuts) + 1), np.split(grams[order], cuts), np.split(counts[order], cuts))
-
     def reply(table: pa.Table) -> pa.Table:
         grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
         distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
         counts = np.bincount(at, np.frombuffer(b"".join(table["numbers"].to_pylist())))
         chances = np.split(log_chances(distinct, counts, pairs)[at], np.cumsum([len(g) for g in grams])[:-1])
-        return answer(table["bucket"], table["part"], grams, chances)
-
-    def score(table: pa.Table, replies: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return table.append_column("score", pa.array([], pa.float64()))
-        known = np.frombuffer(b"".join(replies["grams"].to_pylist()), np.uint64)
-        chances = np.frombuffer(b"".join(replies["numbers"].to_pylist()))
-        order = np.argsort(known)
-        grams, starts = grams_of(table["word"].to_pylist())
-        each = chances[order][np.searchsorted(known[order], grams)]
-        return table.append_column("score", pa.array(np.add.reduceat(each, starts)))
+        return table.set_column(3, "numbers", pa.array([c.tobytes() for c in chances], pa.binary()))
 
-    dealt = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int"))
-    replies = dealt.groupBy("part").applyInArrow(ask, ANSWER).groupBy("bucket").applyInArrow(reply, ANSWER)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema) + ", score double"
-    return dealt.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(score, schema).drop("part")
-
-
-def answer(bucket: object, part: object, grams: list[np.ndarray], numbers: list[np.ndarray]) -> pa.Table:
-    columns = [pa.array(np.asarray(bucket).astype(np.int32)), pa.array(np.asarray(part).astype(np.int32)), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in (grams, numbers))]
-    return pa.table(columns, ["bucket", "part", "grams", "numbers"])
+    return asked.groupBy("bucket").applyInArrow(reply, ANSWER)
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -180,35 +182,55 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     alone, each raised by 0.1). Null and empty texts are an end token alone.
     Rows without a doc_id are trained on. Other columns are ignored.
     """
-    blocks, _ = text_blocks(docs.withColumn("doc_id", F.col("doc_id").cast("long")), BLOCK_BYTES)
+    blocks, count = text_blocks(docs.withColumn("doc_id", F.col("doc_id").cast("long")), BLOCK_BYTES)
     blocks = blocks.withColumn("held_out", F.coalesce(remainder(F.col("doc_id"), folds) == 0, F.lit(False)))
+    parts = min(count, MOST_PARTS)
 
-    def own_words(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        seen, other = Counter(), set()
-        for text, held_out in zip(byte_texts(table["text"]), table["held_out"].to_pylist(), strict=True):
-            (other if held_out else seen).update(chain(text.lower().split(), (END,)))
-        other -= seen.keys()
-        counts = np.r_[np.fromiter(seen.values(), np.int64, len(seen)), np.zeros(len(other), np.int64)]
-        return pa.table([pa.array([*seen, *other], pa.binary()), pa.array(counts), pa.array(np.full(len(counts), key[0].as_py(), np.int32))], ["word", "count", "block"])
+    def tokens(table: pa.Table) -> list[list[bytes]]:
+        return [[*text.lower().split(), END] for text in byte_texts(table["text"])]
 
-    def score(table: pa.Table, lexicon: pa.Table) -> pa.Table:
+    def own(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        """The block's words and grams with their counts in its training texts."""
+        texts, trained = tokens(table), [not h for h in table["held_out"].to_pylist()]
+        seen = Counter(chain.from_iterable(t for t, use in zip(texts, trained, strict=True) if use))
+        other = set(chain.from_iterable(t for t, use in zip(texts, trained, strict=True) if not use)) - seen.keys()
+        grams, counts = own_grams(texts, trained)
+        bucket = (grams >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40503) % np.uint64(parts)
+        order = np.argsort(bucket, kind="stable")
+        bucket, cuts = bucket[order], np.flatnonzero(np.diff(bucket[order])) + 1
+        blobs = [[x.tobytes() for x in np.split(v[order], cuts)] for v in (grams, counts)]
+        n, m = len(seen) + len(other), len(cuts) + 1
+        return pa.table({
+            "word": pa.array([*seen, *other, *[None] * m], pa.binary()), "count": pa.array([*seen.values(), *[0] * (len(other) + m)], pa.int64()),
+            "bucket": pa.array([None] * n + bucket[np.r_[0, cuts]].tolist(), pa.int32()), "block": pa.array([key[0].as_py()] * (n + m), pa.int32()),
+            "grams": pa.array([None] * n + blobs[0], pa.binary()), "numbers": pa.array([None] * n + blobs[1], pa.binary())})
+
+    def score(table: pa.Table, known: pa.Table) -> pa.Table:
+        replies, lexicon = known.filter(pa.compute.is_null(known["word"])), known.filter(pa.compute.is_valid(known["word"]))
         place = {w: i for i, w in enumerate(lexicon["word"].to_pylist())}
         counts = lexicon["count"].to_numpy()
-        known, base, trie = counts > 0, np.log10(counts + 0.1), lexicon["score"].to_numpy()
+        seen, base = counts > 0, np.log10(counts + 0.1)
+        grams = np.frombuffer(b"".join(replies["grams"].to_pylist()), np.uint64)
+        order = np.argsort(grams)
+        grams, chances = grams[order], np.frombuffer(b"".join(replies["numbers"].to_pylist()))[order]
+        texts = tokens(table)
+        trie = [np.empty(len(t)) for t in texts]
+        for i, at, own_, starts in pieces(texts):
+            trie[i][at : at + len(starts)] = np.add.reduceat(chances[np.searchsorted(grams, own_)], starts)
         rows = []
-        for text in byte_texts(table["text"]):
-            words = text.lower().split()
-            words.append(END)
+        for words, ahead in zip(texts, trie, strict=True):
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            rows.append((len(words), int(known[at].sum()), float(base[at].sum()), adapted(at, trie[at])))
+            rows.append((len(words), int(seen[at].sum()), float(base[at].sum()), adapted(at, ahead)))
         return pa.table([table["doc_id"], table["held_out"], *(pa.array(c) for c in zip(*rows, strict=True))], ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
 
     grouped = blocks.groupBy("block")
-    words = grouped.applyInArrow(own_words, "word binary, count long, block int")
-    words = stored(words.groupBy("word").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks")), "corpus_words")  # a word names each block once
-    tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    lexicon = word_scores(words).select("word", "count", "score", F.explode("blocks").alias("block"))
-    sums = grouped.cogroup(lexicon.groupBy("block")).applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
+    counted = stored(grouped.applyInArrow(own, f"word binary, count long, {ANSWER}"), "block_counts")
+    words = counted.where("word is not null").groupBy("word").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks"))
+    words = stored(words, "corpus_words")  # a word names each block once
+    total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    chances = gram_chances(counted.where("word is null").select("bucket", "block", "grams", "numbers"), parts)
+    known = words.select("word", "count", F.explode("blocks").alias("block")).unionByName(chances.drop("bucket"), allowMissingColumns=True)
+    sums = grouped.cogroup(known.groupBy("block")).applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
     return sums.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(tokens + 0.1 * (kinds + 1)))).alias("base_score"), "score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (kinds + 1)))).alias("base_score"), "score")
