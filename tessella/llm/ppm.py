@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +27,14 @@ from pyspark.sql import functions as F
 from tessella.llm.text import byte_texts, remainder, stored, text_blocks
 
 #: Longest context in bytes; with the byte predicted it fits one 64-bit number.
-ORDER = 5
+ORDER = 4
 #: Taken from the count of every byte seen in a context and given to the escape.
 DISCOUNT = 0.5
 #: The same for the words that a text has had, and the weight of the trie in words.
 OWN_DISCOUNT, TRIE_WEIGHT = 0.9, 30
 #: The token that ends a document: a byte that no UTF-8 text holds.
 END = b"\xff"
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 #: Most parts of the trie, and bytes of text that a task takes apart at once.
 MOST_PARTS, PIECE_BYTES = 1024, 1 << 20
 ANSWER = "bucket int, block int, grams binary, numbers binary"
@@ -51,35 +50,36 @@ def grams_of(words: list[bytes], before: bytes) -> tuple[np.ndarray, np.ndarray]
     return grams, np.cumsum(sizes) - sizes
 
 
-def pieces(texts: list[list[bytes]]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """The grams of some texts (words), piece by piece: number of the text, of the piece's first word, grams, where words start.
+def pieces(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of a text piece by piece: grams, and where words start.
 
-    Before a text stand spaces, before a further piece of it the end of the last one.
+    Before the text stand spaces, before a further piece of it the end of the last one.
     """
-    for i, words in enumerate(texts):
-        before = b" " * ORDER
-        for at in range(0, len(words), PIECE_BYTES // 8):
-            part = words[at : at + PIECE_BYTES // 8]
-            yield i, at, *grams_of(part, before)
-            before = (before + b" ".join(part[-ORDER:]) + b" ")[-ORDER:]
+    before = b" " * ORDER
+    for at in range(0, len(words), PIECE_BYTES // 8):
+        part = words[at : at + PIECE_BYTES // 8]
+        yield grams_of(part, before)
+        before = (before + b" ".join(part[-ORDER:]) + b" ")[-ORDER:]
 
 
-def merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams with their summed counts."""
-    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
-    return distinct, np.bincount(at, np.concatenate(counts), len(distinct))
+class GramCounts:
+    """Counts of distinct grams, gathered piece by piece."""
 
+    def __init__(self) -> None:
+        self.open: list[np.ndarray] = []
+        self.size, self.grams, self.counts = 0, np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-def own_grams(texts: list[list[bytes]], trained: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of some texts, counted in those to train on."""
-    done, open_, size = [], [], 0
-    for i, _, grams, _ in pieces(texts):
-        open_.append((grams, np.full(len(grams), float(trained[i]))))
-        size += len(grams)
-        if size > PIECE_BYTES:
-            done.append(merged(*zip(*open_, strict=True)))
-            open_, size = [], 0
-    return merged(*zip(*done, *open_, strict=True))
+    def add(self, grams: np.ndarray) -> None:
+        self.open.append(grams)
+        self.size += len(grams)
+        if self.size > PIECE_BYTES:
+            self.settle()
+
+    def settle(self) -> None:
+        grams, counts = np.unique(np.concatenate([*self.open, self.grams[:0]]), return_counts=True)
+        self.grams, at = np.unique(np.concatenate([self.grams, grams]), return_inverse=True)
+        self.counts = np.bincount(at, np.concatenate([self.counts, counts]), len(self.grams))
+        self.open, self.size = [], 0
 
 
 def last_bytes(x: np.ndarray, count: int) -> np.ndarray:
@@ -186,15 +186,19 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     blocks = blocks.withColumn("held_out", F.coalesce(remainder(F.col("doc_id"), folds) == 0, F.lit(False)))
     parts = min(count, MOST_PARTS)
 
-    def tokens(table: pa.Table) -> list[list[bytes]]:
-        return [[*text.lower().split(), END] for text in byte_texts(table["text"])]
-
     def own(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         """The block's words and grams with their counts in its training texts."""
-        texts, trained = tokens(table), [not h for h in table["held_out"].to_pylist()]
-        seen = Counter(chain.from_iterable(t for t, use in zip(texts, trained, strict=True) if use))
-        other = set(chain.from_iterable(t for t, use in zip(texts, trained, strict=True) if not use)) - seen.keys()
-        grams, counts = own_grams(texts, trained)
+        seen, other, trained, rest = Counter(), set(), GramCounts(), GramCounts()
+        for text, held_out in zip(byte_texts(table["text"]), table["held_out"].to_pylist(), strict=True):
+            words = [*text.lower().split(), END]
+            (other if held_out else seen).update(words)
+            for grams, _ in pieces(words):
+                (rest if held_out else trained).add(grams)
+        trained.settle()
+        rest.settle()
+        other -= seen.keys()
+        new = np.setdiff1d(rest.grams, trained.grams, assume_unique=True)
+        grams, counts = np.r_[trained.grams, new], np.r_[trained.counts, np.zeros(len(new))]
         bucket = (grams >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40503) % np.uint64(parts)
         order = np.argsort(bucket, kind="stable")
         bucket, cuts = bucket[order], np.flatnonzero(np.diff(bucket[order])) + 1
@@ -213,14 +217,12 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         grams = np.frombuffer(b"".join(replies["grams"].to_pylist()), np.uint64)
         order = np.argsort(grams)
         grams, chances = grams[order], np.frombuffer(b"".join(replies["numbers"].to_pylist()))[order]
-        texts = tokens(table)
-        trie = [np.empty(len(t)) for t in texts]
-        for i, at, own_, starts in pieces(texts):
-            trie[i][at : at + len(starts)] = np.add.reduceat(chances[np.searchsorted(grams, own_)], starts)
         rows = []
-        for words, ahead in zip(texts, trie, strict=True):
+        for text in byte_texts(table["text"]):
+            words = [*text.lower().split(), END]
+            trie = np.concatenate([np.add.reduceat(chances[np.searchsorted(grams, own_)], starts) for own_, starts in pieces(words)])
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            rows.append((len(words), int(seen[at].sum()), float(base[at].sum()), adapted(at, ahead)))
+            rows.append((len(words), int(seen[at].sum()), float(base[at].sum()), adapted(at, trie)))
         return pa.table([table["doc_id"], table["held_out"], *(pa.array(c) for c in zip(*rows, strict=True))], ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
 
     grouped = blocks.groupBy("block")
