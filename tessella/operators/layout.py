@@ -8,10 +8,9 @@ sample), so the same input always gives the same cells.
 * Quadrant cells: every pickup gets its full quadrant path once; counting all
   prefixes of the paths gives every candidate cell's count in one aggregate,
   and a cell is a leaf when its parent split and it does not.
-* KDB cells: recursive median splits, one level per pass. Each median is found
-  in two bounded steps: a 4096-bin histogram per splitting cell picks the bin
-  holding the median, then only the distinct values in that bin are ranked.
-  No step gathers a whole cell in one task.
+* KDB cells: recursive median splits. Large cells are split a level at a time,
+  each median found by histograms that narrow down to one value; cells small
+  enough for one task are split down to their leaves there.
 * STR cells: global positions from a range-partitioned sort plus per-partition
   offsets, never a single-partition window.
 """
@@ -21,19 +20,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessella.session import new_table_path
+from tessella.session import new_table_path, stored
 from tessella.storage import open_store
 
 HISTOGRAM_BINS = 4096
-# Cells with at most this many points rank their distinct values directly;
-# larger ones first narrow the median to one histogram bin.
-DIRECT_RANK_LIMIT = 200_000
+# Distinct places that one task splits into cells by itself, some 10 MB.
+TASK_ROWS = 250_000
+CELL_SCHEMA = "cell_id string, depth int, xmin double, ymin double, xmax double, ymax double, n bigint"
+CELL_ARROW = pa.schema([("cell_id", pa.string()), ("depth", pa.int32()), *((c, pa.float64()) for c in ("xmin", "ymin", "xmax", "ymax")), ("n", pa.int64())])
+CELL_COLUMNS = CELL_ARROW.names
 # Rows of a stored point layer that make a file of some 100 MB.
 ROWS_PER_FILE = 4_000_000
 ROW_GROUPS = pa.schema([("file", pa.string()), ("rows", pa.int64()), *((c, pa.float64()) for c in ("xmin", "ymin", "xmax", "ymax"))])
@@ -132,105 +134,95 @@ def _checkpoint(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000, max_depth: int = 16) -> tuple[DataFrame, DataFrame]:
-    """Recursive median splits, x at even depth and y at odd depth.
+def _medians(pts: DataFrame, cells: dict[str, tuple], axis: str) -> dict[str, tuple[float, int]]:
+    """Split value of each cell, the ceil(n / 2)-th smallest of its ``axis``, and how many points lie below it.
 
-    Returns (leaves with at least one point: cell_id, depth, bounds, n;
-    all leaves including empty ones, which tile ``box``).
-
-    The points stay distributed, collapsed to weighted distinct coordinates
-    and narrowed each level to the cells still splitting. The split tree
-    itself (at most 2^max_depth cells) is small metadata kept as rows, as a
-    partitioner's boundaries are, so the plan does not grow with the depth.
+    Each pass counts the values between the bounds known so far in
+    HISTOGRAM_BINS bins and goes on with the bin that holds the median, until
+    that bin holds a single value. So no task ranks or gathers values.
     """
-    x0, y0, x1, y1 = box
-    cell_schema = "cell_id string, depth int, xmin double, ymin double, xmax double, ymax double, n bigint"
-    pts = _checkpoint(spark, points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")).withColumn("cell_id", F.lit("")), "kdb_points")
-    total = pts.agg(F.sum("w")).first()[0] or 0
-    level = [("", 0, float(x0), float(y0), float(x1), float(y1), int(total))]
-    leaves: list[tuple] = []
-    stale = None
-    for depth in range(max_depth + 1):
-        splitting = [c for c in level if c[6] > capacity and depth < max_depth]
-        leaves.extend(c for c in level if not (c[6] > capacity and depth < max_depth))
-        if not splitting:
+    found = {}
+    low_high = slice(2, 5, 2) if axis == "x" else slice(3, 6, 2)
+    open_cells = [(k, *c[low_high], -(-c[6] // 2), 0) for k, c in cells.items()]
+    while open_cells:
+        found |= {cid: (lo, below) for cid, lo, hi, _, below in open_cells if lo == hi}
+        open_cells = [c for c in open_cells if c[1] < c[2]]
+        if not open_cells:
             break
-        axis = "x" if depth % 2 == 0 else "y"
-        lo_i, hi_i = (2, 4) if axis == "x" else (3, 5)
-        wv = Window.partitionBy("cell_id").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-        def kth(vals):
-            # The split value and the weight strictly below it: weight before
-            # the ranked values (k - k2) plus the weight before the value.
-            vals = vals.withColumn("_cum", F.sum("_c").over(wv))
-            return vals.where(F.col("_cum") >= F.col("_k2")).groupBy("cell_id").agg(
-                F.min_by(F.struct(F.col("_v").alias("s"), (F.col("_k") - F.col("_k2") + F.col("_cum") - F.col("_c")).alias("below")), F.col("_v")).alias("_r")
-            ).select("cell_id", "_r.s", "_r.below")
-
-        small = [c for c in splitting if c[6] <= DIRECT_RANK_LIMIT]
-        large = [c for c in splitting if c[6] > DIRECT_RANK_LIMIT]
-        parts = []
-        if small:
-            sp = spark.createDataFrame([(c[0], -(-c[6] // 2)) for c in small], "cell_id string, _k long")
-            # These cells hold at most DIRECT_RANK_LIMIT points, so clustering
-            # by cell once serves the aggregate, the window and the pick.
-            vals = (
-                pts.join(F.broadcast(sp), "cell_id")
-                .repartition("cell_id")
-                .groupBy("cell_id", "_k", F.col(axis).alias("_v"))
-                .agg(F.sum("w").alias("_c"))
-            )
-            parts.append(kth(vals.withColumn("_k2", F.col("_k"))))
-        if large:
-            sp = spark.createDataFrame([(c[0], c[lo_i], c[hi_i], -(-c[6] // 2)) for c in large], "cell_id string, _lo double, _hi double, _k long")
-            ps = pts.join(F.broadcast(sp), "cell_id")
-            span = F.col("_hi") - F.col("_lo")
-            ps = ps.withColumn(
-                "_b",
-                F.least(
-                    F.lit(HISTOGRAM_BINS - 1),
-                    F.greatest(F.lit(0), F.floor((F.col(axis) - F.col("_lo")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * HISTOGRAM_BINS)),
-                ).cast("int"),
-            )
-            # Step 1: the histogram bin holding the k-th value (at most 4096 rows per cell).
-            hist = ps.groupBy("cell_id", "_k", "_b").agg(F.sum("w").alias("_c"))
-            wb = Window.partitionBy("cell_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            hist = hist.withColumn("_cum", F.sum("_c").over(wb))
-            target = hist.where(F.col("_cum") >= F.col("_k")).groupBy("cell_id", "_k").agg(
-                F.min_by(F.struct("_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k2")), F.col("_b")).alias("_t")
-            )
-            target = target.select("cell_id", "_k", F.col("_t._b").alias("_tb"), F.col("_t._k2").alias("_k2"))
-            # Step 2: rank only the distinct values inside that bin.
-            inbin = ps.drop("_k").join(F.broadcast(target), "cell_id").where(F.col("_b") == F.col("_tb"))
-            parts.append(kth(inbin.groupBy("cell_id", "_k", "_k2", F.col(axis).alias("_v")).agg(F.sum("w").alias("_c"))))
-        found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        split_at = {r["cell_id"]: (r["s"], int(r["below"])) for r in found.collect()}
-        if stale is not None:
-            stale.unpersist()
-            stale = None
-        level = []
-        for c in splitting:
-            sv, below = split_at[c[0]]
-            cid, _, xa, ya, xb, yb, n = c
-            if axis == "x":
-                level += [(cid + "0", depth + 1, xa, ya, sv, yb, below), (cid + "1", depth + 1, sv, ya, xb, yb, n - below)]
-            else:
-                level += [(cid + "0", depth + 1, xa, ya, xb, sv, below), (cid + "1", depth + 1, xa, sv, xb, yb, n - below)]
-        next_splitting = {c[0] for c in level if c[6] > capacity and depth + 1 < max_depth}
-        sdf = spark.createDataFrame([(k, float(v[0])) for k, v in split_at.items()], "cell_id string, s double")
-        moved = pts.join(F.broadcast(sdf), "cell_id").select(
-            "x", "y", "w", F.concat("cell_id", F.when(F.col(axis) < F.col("s"), F.lit("0")).otherwise(F.lit("1"))).alias("cell_id")
-        )
-        # Only points of cells that split again are carried to the next level.
-        keep = spark.createDataFrame([(k,) for k in sorted(next_splitting)] or [("\u0000",)], "cell_id string")
-        moved = moved.join(F.broadcast(keep), "cell_id", "left_semi")
-        # Persist each level; cut the lineage with a stored copy every fourth.
-        # The level before is released after the next level's job has
-        # computed (and cached) this one.
-        stale = pts
-        pts = _checkpoint(spark, moved, "kdb_points") if depth % 4 == 3 else moved.persist()
-    all_leaves = spark.createDataFrame(leaves, cell_schema)
-    return all_leaves.where(F.col("n") > 0), all_leaves
+        at = pts.sparkSession.createDataFrame(open_cells, "cell_id string, _lo double, _hi double, _k long, _below long")
+        within = pts.join(F.broadcast(at), "cell_id").where(F.col(axis).between(F.col("_lo"), F.col("_hi")))
+        step = F.floor((F.col(axis) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * (HISTOGRAM_BINS - 1))
+        bins = within.groupBy("cell_id", "_k", "_below", step.alias("_bin")).agg(F.sum("w").alias("_w"), F.min(axis).alias("_lo"), F.max(axis).alias("_hi"))
+        before = F.sum("_w").over(Window.partitionBy("cell_id").orderBy("_bin")) - F.col("_w")
+        held = bins.withColumn("_before", before).where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_w") >= F.col("_k")))
+        open_cells = [tuple(r) for r in held.select("cell_id", "_lo", "_hi", F.col("_k") - F.col("_before"), F.col("_below") + F.col("_before")).collect()]
+    return found
+
+
+def _halves(cell: tuple, split: float, below: int) -> list[tuple]:
+    """The two cells that a cell is cut into at ``split``, x at even depth and y at odd depth."""
+    cid, depth, xa, ya, xb, yb, n = cell
+    if depth % 2 == 0:
+        return [(cid + "0", depth + 1, xa, ya, split, yb, below), (cid + "1", depth + 1, split, ya, xb, yb, n - below)]
+    return [(cid + "0", depth + 1, xa, ya, xb, split, below), (cid + "1", depth + 1, xa, split, xb, yb, n - below)]
+
+
+def _split_within(cell: tuple, x: np.ndarray, y: np.ndarray, w: np.ndarray, capacity: int, max_depth: int) -> list[tuple]:
+    """All leaves below one cell, from its distinct places and how many points lie at each."""
+    leaves, todo = [], [(cell, np.arange(len(x)))]
+    while todo:
+        cell, rows = todo.pop()
+        if cell[6] <= capacity or cell[1] >= max_depth:
+            leaves.append(cell)
+            continue
+        values = (x if cell[1] % 2 == 0 else y)[rows]
+        order = np.argsort(values)
+        split = values[order][np.searchsorted(np.cumsum(w[rows][order]), -(-cell[6] // 2))]
+        low = values < split
+        todo += zip(_halves(cell, float(split), int(w[rows][low].sum())), (rows[low], rows[~low]))
+    return leaves
+
+
+def kdb_cells(spark: SparkSession, points: DataFrame, box, capacity: int = 1000, max_depth: int = 16, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Recursive median splits, x at even depth and y at odd depth: (cell_id, depth, bounds, n).
+
+    Returns all leaves, which tile ``box``; ``n`` is 0 where one holds no point.
+
+    Points are collapsed to distinct places first. A cell of more than
+    ``task_rows`` places is split by Spark, one level at a time; one task then
+    splits each smaller cell down to its leaves. Only the splits, at most
+    2^max_depth of them, are kept as rows here, as a partitioner's bounds are.
+    """
+    pts = stored(points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")).withColumn("cell_id", F.lit("")), "kdb_points")
+    cells = {"": ("", 0, *map(float, box), 0)}
+    done, parts = [], []
+    while cells:
+        sizes = {r["cell_id"]: (r["n"], r["places"]) for r in pts.groupBy("cell_id").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("places")).collect()}
+        cells = {k: (*c[:6], sizes.get(k, (0, 0))[0]) for k, c in cells.items()}
+        done += [c for c in cells.values() if c[6] <= capacity or c[1] >= max_depth]
+        cells = {k: c for k, c in cells.items() if c[6] > capacity and c[1] < max_depth}
+        fitting = {k: c for k, c in cells.items() if sizes[k][1] <= task_rows}
+        if fitting:
+            parts.append(pts.join(F.broadcast(spark.createDataFrame(list(fitting.values()), CELL_SCHEMA)), "cell_id"))
+        cells = {k: c for k, c in cells.items() if k not in fitting}
+        if not cells:
+            break
+        axis = "xy"[next(iter(cells.values()))[1] % 2]
+        splits = _medians(pts, cells, axis)
+        at = spark.createDataFrame([(k, s) for k, (s, _) in splits.items()], "cell_id string, _split double")
+        side = F.when(F.col(axis) < F.col("_split"), "0").otherwise("1")
+        pts = stored(pts.join(F.broadcast(at), "cell_id").select("x", "y", "w", F.concat("cell_id", side).alias("cell_id")), "kdb_points")
+        cells = {half[0]: half for k, c in cells.items() for half in _halves(c, *splits[k])}
+
+    def finish(table: pa.Table) -> pa.Table:
+        cell = tuple(table[c][0].as_py() for c in CELL_COLUMNS)
+        leaves = _split_within(cell, *(table[c].to_numpy() for c in ("x", "y", "w")), capacity, max_depth)
+        return pa.table(dict(zip(CELL_COLUMNS, map(list, zip(*leaves))))).cast(CELL_ARROW)
+
+    leaves = spark.createDataFrame(done, CELL_SCHEMA)
+    for part in parts:
+        leaves = leaves.unionByName(part.groupBy("cell_id").applyInArrow(finish, CELL_SCHEMA))
+    return leaves
 
 
 def _flat_neighbour(cells: DataFrame, axis: str, other: str, edge: float) -> DataFrame:

@@ -32,9 +32,8 @@ def cells_quad(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kdb_cell_table(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, str]:
     """Build and store the KDB cell table; returns (non-empty leaves, path of
     the stored table of all leaves)."""
-    leaves, all_leaves = LO.kdb_cells(spark, _pickups_in_box(spark, sf_dir), BOX, CELL_CAPACITY, 16)
     path = new_table_path(spark, "kdb_cells")
-    all_leaves.write.mode("overwrite").parquet(path)
+    LO.kdb_cells(spark, _pickups_in_box(spark, sf_dir), BOX, CELL_CAPACITY, 16).write.parquet(path)
     return spark.read.parquet(path).where(F.col("n") > 0), path
 
 

@@ -216,13 +216,16 @@ def test_swapped_axes_twice_is_identity(spark, odd):
     assert sorted(tuple(r) for r in twice.select("trip_id", "x", "y").collect()) == sorted(tuple(r) for r in orig.collect())
 
 
-def _kdb(points, box, cap=1000, maxd=16):
+def _kdb(points, box, cap=1000, maxd=16, splits=None):
+    """Leaves with points; ``splits`` receives the split value of each inner cell."""
     leaves = []
 
     def split(cid, depth, b, pts):
         if len(pts) > cap and depth < maxd:
             ax = 0 if depth % 2 == 0 else 1
             s = sorted(p[ax] for p in pts)[math.ceil(len(pts) / 2) - 1]
+            if splits is not None:
+                splits[cid] = s
             lo = [p for p in pts if p[ax] < s]
             hi = [p for p in pts if p[ax] >= s]
             b0 = (b[0], b[1], s, b[3]) if ax == 0 else (b[0], b[1], b[2], s)
@@ -248,13 +251,18 @@ def test_cells_kdb_and_quad(spark, data_root):
 
 
 def test_cells_assign_puts_dropoffs_in_their_leaf(spark, small):
-    cells = {r.cell_id: r for r in layout.cells_kdb(spark, small).collect()}
-    got = layout.cells_assign(spark, small).collect()
-    drops = 0
-    for r in got:
-        if r.cell_id is not None and r.cell_id in cells:
-            drops += 1
-    assert len(got) == sum(1 for r in B.table(small, "trips").itertuples() if B.dec(r.dropoff_lon) is not None and B.dec(r.dropoff_lat) is not None)
+    x0, y0, x1, y1 = layout.BOX
+    splits, want = {}, Counter()
+    _kdb([(x, y) for _, x, y in B.pickups(small) if x0 <= x <= x1 and y0 <= y <= y1], layout.BOX, splits=splits)
+    for r in B.table(small, "trips").itertuples():
+        place = B.dec(r.dropoff_lon), B.dec(r.dropoff_lat)
+        if None in place:
+            continue
+        cell = "" if x0 <= place[0] <= x1 and y0 <= place[1] <= y1 else None
+        while cell in splits:
+            cell += "0" if place[len(cell) % 2] < splits[cell] else "1"
+        want[r.trip_id, cell] += 1
+    assert Counter(tuple(r) for r in layout.cells_assign(spark, small).collect()) == want
 
 
 def test_approx_landmark_cabs(spark, small):
@@ -683,9 +691,21 @@ def test_files_and_row_groups_read_by_each_window(spark, small):
         assert r.pickups == 0 or read[r.window_id].rows_read >= r.pickups
 
 
-def test_kdb_cells_are_the_same_by_histogram(spark, small, monkeypatch):
-    """Cells too large to rank their values at once go through a histogram first; that changes no cell."""
-    rows = lambda: sorted(tuple(r) for r in layout.LO.kdb_cells(spark, layout._pickups_in_box(spark, small), layout.BOX, 300, 16)[0].collect())
-    direct = rows()
-    monkeypatch.setattr(layout.LO, "DIRECT_RANK_LIMIT", 50)
-    assert rows() == direct and len(direct) > 2
+@pytest.mark.parametrize("task_rows", [50, 400])
+def test_kdb_cells_split_by_spark_or_within_a_task(spark, small, task_rows):
+    """Where the work of a single task begins changes no cell."""
+    points = layout._pickups_in_box(spark, small)
+    want = _kdb([(r.x, r.y) for r in points.collect()], layout.BOX, 100)
+    got = layout.LO.kdb_cells(spark, points, layout.BOX, 100, 16, task_rows).where("n > 0")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want) and len(want) > 4
+
+
+def test_kdb_cells_of_one_hot_place_and_of_none(spark):
+    schema = "x double, y double"
+    hot = spark.createDataFrame([(1.0, 1.0)] * 9 + [(0.25, 0.5)], schema)
+    for task_rows in (0, 100):
+        leaves = layout.LO.kdb_cells(spark, hot, (0, 0, 1, 1), 3, 6, task_rows).collect()
+        assert sorted(tuple(r) for r in leaves if r.n) == sorted(_kdb([(1.0, 1.0)] * 9 + [(0.25, 0.5)], (0, 0, 1, 1), 3, 6))
+        assert sum(r.n for r in leaves) == 10
+    none = layout.LO.kdb_cells(spark, hot.limit(0), (0, 0, 1, 1)).collect()
+    assert [tuple(r) for r in none] == [("", 0, 0.0, 0.0, 1.0, 1.0, 0)]
