@@ -18,6 +18,7 @@ from tessella.operators import raster as R
 from tessella.operators.render import base64_text, render_images
 from tessella.session import new_table_path, stored
 from tessella.sinks.files import tile_name, write_files
+from tessella.sinks.vector import write_svg
 from tessella.sources import layers as L
 from tessella.sources.swath import swath_points
 
@@ -130,8 +131,8 @@ def road_scatter_map(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     folder = _out_dir(spark, "road_scatter_map", out_dir)
     img = render_images(pix, US_GRID.w, US_GRID.h).withColumn("_name", F.lit("road_scatter_map.png"))
     write_files(img, folder, "_name", "png").collect()
-    svg = svg_documents(road_svg_elements(spark, sf_dir), US_GRID.w, US_GRID.h).withColumn("_name", F.lit("road_scatter_map.svg"))
-    write_files(svg, folder, "_name", "svg", binary=False).collect()
+    elements = road_svg_elements(spark, sf_dir).withColumn("document", F.lit("road_scatter_map"))
+    write_svg(elements, "road_id", {"road_scatter_map": (0, 0, US_GRID.w, US_GRID.h)}, folder)
     return pix
 
 
@@ -210,28 +211,22 @@ def road_svg_elements(spark: SparkSession, sf_dir: str) -> DataFrame:
     return o.select("road_id", el.alias("element"), px0.alias("px0"), px1.alias("px1"), py0.alias("py0"), py1.alias("py1"))
 
 
-def svg_documents(elements: DataFrame, w: int, h: int, keys: list[str] | None = None) -> DataFrame:
-    """One SVG document per key group; elements ordered for a stable file."""
-    keys = list(keys or [])
-    grouped = elements.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_list("element")), "\n").alias("_body")) if keys else elements.agg(
-        F.array_join(F.array_sort(F.collect_list("element")), "\n").alias("_body")
-    )
-    head = f'<svg xmlns="http://www.w3.org/2000/svg" width="{w}" height="{h}" viewBox="0 0 {w} {h}">\n'
-    if keys:
-        view = F.concat(
-            F.lit('<svg xmlns="http://www.w3.org/2000/svg" width="'), F.lit(str(w)), F.lit('" height="'), F.lit(str(h)),
-            F.lit('" viewBox="'), (F.col("tile_x") * w).cast("string"), F.lit(" "), (F.lit(US_GRID.h) - (F.col("tile_y") + 1) * h).cast("string"),
-            F.lit(f' {w} {h}">\n'),
-        )
-        return grouped.select(*keys, F.concat(view, F.col("_body"), F.lit("\n</svg>\n")).alias("svg"))
-    return grouped.select(F.concat(F.lit(head), F.coalesce(F.col("_body"), F.lit("")), F.lit("\n</svg>\n")).alias("svg"))
+def _write_road_svg(spark, sf_dir, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Save the road map whole and as 4 x 4 tiles; returns the written files, and the elements with their tiles.
 
+    An element that overlaps several tiles is drawn in each."""
+    el = stored(road_svg_elements(spark, sf_dir), "road_elements")
+    tw, th = US_GRID.w // 4, US_GRID.h // 4
+
+    def tiles(low: str, high: str, side: int) -> F.Column:
+        first, last = F.greatest(F.lit(0), F.floor(F.col(low) / side)), F.least(F.lit(3), F.floor(F.col(high) / side))
+        return F.explode(F.when(first <= last, F.sequence(first, last)).cast("array<int>"))
 
-def _with_blank_tiles(spark: SparkSession, tiled: DataFrame, n: int = 4) -> DataFrame:
-    """Add an empty element for every tile of the n x n grid, so each tile
-    gets its document even where no feature is drawn."""
-    blank = spark.createDataFrame([(tx, ty, "") for tx in range(n) for ty in range(n)], "tile_x int, tile_y int, element string")
-    return tiled.select("tile_x", "tile_y", "element").unionByName(blank)
+    tiled = el.withColumn("tile_x", tiles("px0", "px1", tw)).withColumn("tile_y", tiles("py0", "py1", th))
+    views = {f"roads-{x}-{y}": (x * tw, US_GRID.h - (y + 1) * th, tw, th) for x in range(4) for y in range(4)}
+    named = tiled.withColumn("document", F.format_string("roads-%d-%d", "tile_x", "tile_y")).unionByName(el.withColumn("document", F.lit("roads")), True)
+    files = write_svg(named, "road_id", views | {"roads": (0, 0, US_GRID.w, US_GRID.h)}, folder)
+    return files, tiled.select("tile_x", "tile_y", "road_id", "element")
 
 
 def vector_map_svg(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -239,16 +234,7 @@ def vector_map_svg(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
 
     Returns the element table with the tile each element is drawn in (an
     element overlapping several tiles appears in each)."""
-    el = road_svg_elements(spark, sf_dir).persist()
-    tw, th = US_GRID.w // 4, US_GRID.h // 4
-    tiled = el.withColumn("tile_x", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("px0") / tw)).cast("int"), F.least(F.lit(3), F.floor(F.col("px1") / tw)).cast("int"))))
-    tiled = tiled.withColumn("tile_y", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("py0") / th)).cast("int"), F.least(F.lit(3), F.floor(F.col("py1") / th)).cast("int"))))
-    tiled = tiled.where(F.col("tile_x") <= 3)
-    folder = _out_dir(spark, "vector_map", out_dir)
-    write_files(svg_documents(el, US_GRID.w, US_GRID.h).withColumn("_name", F.lit("roads.svg")), folder, "_name", "svg", binary=False).collect()
-    docs = svg_documents(_with_blank_tiles(spark, tiled), tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("roads", "svg"))
-    write_files(docs, folder, "_name", "svg", binary=False).collect()
-    return tiled.select("tile_x", "tile_y", "road_id", "element")
+    return _write_road_svg(spark, sf_dir, _out_dir(spark, "vector_map", out_dir))[1]
 
 
 def write_png_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -265,15 +251,8 @@ def write_png_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None
 
 
 def write_svg_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the road vector map whole and one SVG file per tile."""
-    folder = _out_dir(spark, "svg_files", out_dir)
-    el = road_svg_elements(spark, sf_dir)
-    whole = write_files(svg_documents(el, US_GRID.w, US_GRID.h).withColumn("_name", F.lit("roads.svg")), folder, "_name", "svg", binary=False)
-    tw, th = US_GRID.w // 4, US_GRID.h // 4
-    tiled = el.withColumn("tile_x", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("px0") / tw)).cast("int"), F.least(F.lit(3), F.floor(F.col("px1") / tw)).cast("int"))))
-    tiled = tiled.withColumn("tile_y", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("py0") / th)).cast("int"), F.least(F.lit(3), F.floor(F.col("py1") / th)).cast("int"))))
-    docs = svg_documents(_with_blank_tiles(spark, tiled), tw, th, keys=["tile_x", "tile_y"]).withColumn("_name", tile_name("roads", "svg"))
-    return whole.unionByName(write_files(docs, folder, "_name", "svg", binary=False))
+    """Save the road vector map whole and one SVG document per tile, each in parts; returns the written files."""
+    return _write_road_svg(spark, sf_dir, _out_dir(spark, "svg_files", out_dir))[0]
 
 
 def colocation_map(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,12 @@ import pytest
 
 from tessella.operators import raster as R
 from tessella.operators.render import decode_png
-from tessella.plans import loading, maps, queries
+from tessella.plans import joins, loading, maps, queries
+from tessella.sinks.vector import write_svg
 from tests import brute as B
 
+SVG = "{http://www.w3.org/2000/svg}"
+
 
 @pytest.fixture(scope="module")
 def small(data_root):
@@ -77,13 +80,74 @@ def test_png_and_svg_files(spark, small, tmp_path):
     assert "pickups.png" in pngs and len([n for n in pngs if n.startswith("zip-heat-")]) == 16
     assert decode_png(open(pngs["pickups.png"], "rb").read()).shape == (1000, 1000, 4)
     assert decode_png(open(pngs["zip-heat-0-0.png"], "rb").read()).shape == (150, 250, 4)
-    svgs = {r.name: r.path for r in maps.write_svg_files(spark, small, out_dir=str(tmp_path / "svg")).collect()}
-    assert "roads.svg" in svgs
-    for path in svgs.values():
-        root = ET.parse(path).getroot()
-        assert root.tag.endswith("svg")
-    paths = ET.parse(svgs["roads.svg"]).getroot().findall("{http://www.w3.org/2000/svg}path")
-    assert len(paths) == loading.roads_outline_load(spark, small).count()
+
+
+def _drawn(path):
+    """Ids of the elements that an SVG document shows, part by part."""
+    parts = [image.get("href") for image in ET.parse(path).getroot().findall(f"{SVG}image")]
+    return [e.get("id") for part in parts for e in ET.parse(os.path.join(os.path.dirname(path), part)).getroot().findall(f"{SVG}path")]
+
+
+def test_svg_maps_show_every_road_whole_and_by_tile(spark, small, tmp_path):
+    files = {r.name: r for r in maps.write_svg_files(spark, small, out_dir=str(tmp_path)).collect()}
+    assert all(os.path.getsize(r.path) == r.bytes for r in files.values())
+    roads = loading.roads_outline_load(spark, small).collect()
+    assert sorted(_drawn(files["roads.svg"].path)) == sorted(f"road-{r.road_id}" for r in roads)
+    tiled = maps.vector_map_svg(spark, small).collect()
+    for x in range(4):
+        for y in range(4):
+            assert sorted(_drawn(files[f"roads-{x}-{y}.svg"].path)) == sorted(f"road-{r.road_id}" for r in tiled if (r.tile_x, r.tile_y) == (x, y))
+
+
+def test_svg_documents_in_parts(spark, tmp_path):
+    shapes = spark.range(200).selectExpr("id", "if(id % 4 = 0, 'a', 'b') AS document", """if(id = 7, null, concat('<path id="', id, '"/>')) AS element""")
+    files = {r.name: r.path for r in write_svg(shapes, "id", {n: (0, 0, 9, 9) for n in "abc"}, str(tmp_path), part_bytes=100).collect()}
+    assert _drawn(files["a.svg"]) == [str(i) for i in range(0, 200, 4)]
+    assert _drawn(files["b.svg"]) == [str(i) for i in range(200) if i % 4 and i != 7]
+    assert _drawn(files["c.svg"]) == [] and max(os.path.getsize(p) for n, p in files.items() if "part" in n) < 300
+
+
+def test_pixels_coloured_by_weight(spark, small):
+    counts = {(r.px, r.py): r.n for r in maps.pickup_pixel_counts(spark, small).collect()}
+    green = {k: _half_up(255 * (1 - n / max(counts.values()))) for k, n in counts.items()}
+    assert {(r.px, r.py): r.argb for r in maps.color_ramp(spark, small).collect()} == {k: 0xFFFF0000 | g << 8 for k, g in green.items()}
+
+
+def _us_pixel(x, y):
+    x0, y0, x1, y1 = maps.L.US_BOUNDS
+    return min(999, math.floor((x - x0) / maps.US_GRID.span_x * 1000)), min(599, math.floor((y - y0) / maps.US_GRID.span_y * 600))
+
+
+def test_land_temperature_map(spark, small, tmp_path):
+    x0, y0, x1, y1 = maps.L.US_BOUNDS
+    hottest = {}
+    for r in loading.swath_to_points(spark, small).collect():
+        if r.lst and x0 <= r.lon <= x1 and y0 <= r.lat <= y1:
+            at = _us_pixel(r.lon, r.lat)
+            hottest[at] = max(hottest.get(at, 0), r.lst * 0.02)
+    low, high = min(hottest.values()), max(hottest.values())
+    got = {(r.px, r.py): r for r in maps.swath_value_map(spark, small, out_dir=str(tmp_path)).collect()}
+    image = decode_png((tmp_path / "swath_value_map.png").read_bytes())
+    assert {k: r.value for k, r in got.items()} == hottest and (image[:, :, 3] > 0).sum() == len(hottest)
+    for (px, py), value in hottest.items():
+        share = (value - low) / (high - low)
+        red, green, blue, alpha = (int(c) for c in image[599 - py, px])
+        assert abs(red - 255 * share) <= 0.51 and abs(blue - 255 * (1 - share)) <= 0.51 and (green, alpha) == (0, 255)
+
+
+def test_zip_choropleth_fills_by_pickups(spark, small, tmp_path):
+    counts, fills = {r.zcta: r.pickups for r in joins.zip_pickup_counts(spark, small).collect()}, {}
+    for z in B.table(small, "zip_boxes").dropna(subset=["x1", "y1", "x2", "y2"]).itertuples():
+        if z.zcta in counts:
+            (a, b), (c, d) = _us_pixel(min(z.x1, z.x2), min(z.y1, z.y2)), _us_pixel(max(z.x1, z.x2), max(z.y1, z.y2))
+            for at in ((x, y) for x in range(a, c + 1) for y in range(b, d + 1)):
+                fills[at] = max(fills.get(at, 0), counts[z.zcta])
+    got = {(r.px, r.py): r.argb for r in maps.zip_choropleth(spark, small, out_dir=str(tmp_path)).collect()}
+    for at, argb in got.items():
+        red = math.ceil(255 * fills[at] / max(fills.values())) if at in fills else 0
+        # Fills cover 200 / 255 of a black outline where there is one.
+        assert argb in ({200 << 24 | red << 16, 255 << 24 | _half_up(red * 200 / 255) << 16} if at in fills else {255 << 24})
+    assert fills.keys() <= got.keys() and fills
 
 
 def test_window_jobs(spark, odd):
@@ -112,8 +176,3 @@ def test_road_vertices_and_zip_rings(spark, odd):
         rings[(z.zcta, ((x0, y0), (x0, y1), (x1, y1), (x1, y0), (x0, y0)))] += 1
     got = Counter((r.zcta, tuple((v.x, v.y) for v in r.ring)) for r in loading.zip_envelope_rings(spark, odd).collect())
     assert got == rings
-
-
-def test_every_svg_tile_is_written(spark, small, tmp_path):
-    files = {r.name for r in maps.write_svg_files(spark, small, out_dir=str(tmp_path)).collect()}
-    assert {f"roads-{x}-{y}.svg" for x in range(4) for y in range(4)} <= files
