@@ -79,6 +79,35 @@ def cross_pair_counts(
     return j.select(*group, "step", "radius", F.coalesce(F.sum("_pw").over(cum), F.lit(0)).cast("long").alias("pairs"))
 
 
+def sampled_pair_counts(centres: DataFrame, events: DataFrame, n_events: int, rs: list[float], error: float = 0.04, fewest: int = 1000, start: int = 10_000, seed: int = 5) -> list[tuple[float, float]]:
+    """For each radius the estimated pairs within it, and the share of the events that they were counted from.
+
+    About ``start`` events are drawn first. As long as some radii that may
+    hold ``fewest`` pairs could be off by more than ``error``, four times as
+    many events are drawn for these. They are the small radii, so a large
+    sample is never joined far out. How far off is judged by four standard
+    errors, from how unevenly the sampled events have centres near them.
+    """
+    c = centres.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_cw"))
+    settled: list[tuple[float, float]] = []
+    share = min(1.0, start / n_events)
+    while len(settled) < len(rs):
+        left = rs[: len(rs) - len(settled)]
+        drawn = events if share == 1 else events.sample(share, seed)
+        near = J.distance_join(c, drawn.groupBy("x", "y").agg(F.count(F.lit(1)).alias("_ew")), left[-1], distance_col="_d")
+        around = near.groupBy("x", "y", "_ew").agg(*[F.sum(F.when(F.col("_d") <= r, F.col("_cw")).otherwise(0)).cast("double").alias(f"c{i}") for i, r in enumerate(left)])
+        sums = around.agg(*[F.coalesce(F.sum(F.col("_ew") * F.col(f"c{i}") ** power), F.lit(0.0)) for power in (1, 2) for i in range(len(left))]).first()
+        counts = list(zip(sums[: len(left)], sums[len(left) :]))
+        while counts:
+            found, squares = counts.pop()
+            off = 4 * math.sqrt((1 - share) * squares)
+            if share < 1 and not 0 < off <= error * found and found + off + 8 >= fewest * share:
+                break
+            settled.insert(0, (found / share, share))
+        share = min(1.0, 4 * share)
+    return settled
+
+
 def l_curve(pairs: DataFrame, area: float, n_centres, n_events: float) -> DataFrame:
     """observed_k, observed_l, difference and verdict from pair counts."""
     nc = F.col(n_centres).cast("double") if isinstance(n_centres, str) else F.lit(float(n_centres))

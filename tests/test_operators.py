@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions import geometry as G
 from tessella.operators import join as J
+from tessella.operators import stats as S
 from tessella.operators.knn import knn_points
 from tests import brute as B
 
@@ -256,3 +257,18 @@ def test_sorted_lists_split_a_hot_group(spark):
     assert got == {1: sorted(hot), 2: [3, 5], 3: [9]}
     ranged = df.repartitionByRange(8, "k", "v").where(F.col("k") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
     assert ranged > 1
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sampled_pairs_keep_their_error_bound(spark, seed):
+    """Centres on a lattice, events spread evenly and a fifth of them in one hot place."""
+    centres = spark.range(400).selectExpr("cast(id % 20 as double) AS cx", "cast(id div 20 as double) AS cy")
+    spread = "if(id % 5 = 0, 7.05D, (xxhash64(id{}) & 1048575) / 1048576D * 19)"
+    events = spark.range(400_000).selectExpr(f"{spread.format('')} AS x", f"{spread.format(', 1')} AS y").persist()
+    rs = S.radii(0.4)
+    exact = [r.pairs for r in S.cross_pair_counts(spark, centres, events, rs).orderBy("step").collect()]
+    got = S.sampled_pair_counts(centres, events, 400_000, rs, seed=seed)
+    shares = [share for _, share in got]
+    assert all(abs(found - pairs) <= 0.04 * pairs for (found, _), pairs in zip(got, exact) if pairs >= 1000)
+    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.5
+    events.unpersist()
