@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,11 +80,11 @@ def compare_cell(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
     Rows without a term name the sources, with their share of terms they don't have.
     """
     lang, first, second, _ = (k.as_py() for k in key)
-    heads = cell.filter(pa.compute.is_null(cell["term"]))
-    rows = cell.filter(pa.compute.is_valid(cell["term"]))
+    heads = cell.filter(pc.is_null(cell["term"]))
+    rows = cell.filter(pc.is_valid(cell["term"]))
     names, absent, blocks = heads["source"].to_pylist(), heads["share"].to_numpy(), heads["block"].to_numpy()
     column = rows["term"].combine_chunks().dictionary_encode()
-    row = pa.compute.index_in(rows["source"], heads["source"].combine_chunks()).to_numpy()
+    row = pc.index_in(rows["source"], heads["source"].combine_chunks()).to_numpy()
     shares = np.repeat(absent[:, None], len(column.dictionary), axis=1)
     shares[row, column.indices.to_numpy()] = rows["share"].to_numpy()
     out = []

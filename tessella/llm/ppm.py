@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -210,7 +211,7 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
             "grams": pa.array([None] * n + blobs[0], pa.binary()), "numbers": pa.array([None] * n + blobs[1], pa.binary())})
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        replies, lexicon = known.filter(pa.compute.is_null(known["word"])), known.filter(pa.compute.is_valid(known["word"]))
+        replies, lexicon = known.filter(pc.is_null(known["word"])), known.filter(pc.is_valid(known["word"]))
         place = {w: i for i, w in enumerate(lexicon["word"].to_pylist())}
         counts = lexicon["count"].to_numpy()
         seen, base = counts > 0, np.log10(counts + 0.1)

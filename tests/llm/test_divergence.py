@@ -1,6 +1,10 @@
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tessella.llm import divergence
@@ -60,3 +64,20 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert result(spark, []) == []
+
+
+def test_cell_in_a_fresh_process():
+    """A worker gets its cells as Arrow streams and has imported nothing but what the module itself asks for."""
+    code = """
+import sys
+import pyarrow as pa
+from tessella.llm.divergence import compare_cell
+cell = pa.ipc.open_stream(sys.stdin.buffer).read_all()
+print(compare_cell((cell["lang"][0], cell["block"][0], cell["block"][0], cell["block"][0]), cell)["sum"].to_pylist())
+"""
+    cell = pa.table({"lang": ["en"] * 3, "source": ["a", "b", "a"], "term": [None, None, "fox"], "share": [2, 2, 6], "block": [0, 0, 0]})
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, cell.schema) as writer:
+        writer.write_table(cell)
+    run = subprocess.run([sys.executable, "-c", code], cwd=Path(divergence.__file__).parents[2], input=stream.getvalue().to_pybytes(), capture_output=True, check=True)
+    assert run.stdout == b"[8, 2]\n"
