@@ -22,3 +22,11 @@ def test_long_outline_is_read_once(spark):
     row = L.road_outlines(spark.createDataFrame([(1, text)], "road_id long, outline string")).select(F.size("edges"), "xmin").first()
     assert tuple(row) == (n, -1.0)
     assert time.monotonic() - start < 20
+
+
+def test_strips_of_a_slanting_shape_are_narrow(spark):
+    up = [(i / 100, i / 100) for i in range(101)]
+    ring = [*up, *((x + 0.01, y) for x, y in reversed(up)), up[0]]
+    shape = spark.createDataFrame([(1, 0.0, 0.0, 1.01, 1.0, [[[{"x": x, "y": y} for x, y in ring]]])], "id long, xmin double, ymin double, xmax double, ymax double, parts array<array<array<struct<x:double,y:double>>>>")
+    widths = [r[0] for r in shape_strips(shape.withColumn("edges", edges_of(F.col("parts"))), "id").select(F.col("xmax") - F.col("xmin")).collect()]
+    assert len(widths) > 10 and max(widths) < 0.1
