@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessella.session import stored
+
 
 def sorted_lists(pairs: DataFrame, key: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """(key, out = ascending list of every value of the key, repeats kept)."""
     n = partitions or int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = pairs.select(key, value).repartitionByRange(n, key, value).withColumn("_part", F.spark_partition_id())
+    # Cutting into ranges reads the pairs twice, which must not run their join twice.
+    ranged = stored(pairs.select(key, value), "list_values").repartitionByRange(n, key, value).withColumn("_part", F.spark_partition_id())
     chunks = ranged.groupBy(key, "_part").agg(F.sort_array(F.collect_list(value)).alias("_chunk"))
     merged = chunks.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_part", "_chunk"))).alias("_chunks"))
     return merged.select(key, F.flatten(F.transform("_chunks", lambda c: c["_chunk"])).alias(out))

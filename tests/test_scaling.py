@@ -30,3 +30,16 @@ def test_strips_of_a_slanting_shape_are_narrow(spark):
     shape = spark.createDataFrame([(1, 0.0, 0.0, 1.01, 1.0, [[[{"x": x, "y": y} for x, y in ring]]])], "id long, xmin double, ymin double, xmax double, ymax double, parts array<array<array<struct<x:double,y:double>>>>")
     widths = [r[0] for r in shape_strips(shape.withColumn("edges", edges_of(F.col("parts"))), "id").select(F.col("xmax") - F.col("xmin")).collect()]
     assert len(widths) > 10 and max(widths) < 0.1
+
+
+def test_lists_compute_their_pairs_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    pairs = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("v")).mapInArrow(count, "k long, v long")
+    got = {r.k: r.vs for r in sorted_lists(pairs, "k", "v", "vs").collect()}
+    assert got == {k: list(range(k, 100, 3)) for k in range(3)} and seen.value == 100
