@@ -43,3 +43,11 @@ def test_lists_compute_their_pairs_once(spark):
     pairs = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("v")).mapInArrow(count, "k long, v long")
     got = {r.k: r.vs for r in sorted_lists(pairs, "k", "v", "vs").collect()}
     assert got == {k: list(range(k, 100, 3)) for k in range(3)} and seen.value == 100
+
+
+def test_small_files_of_a_feed_share_a_batch(spark, data_root):
+    folder, job = new_table_path(spark, "feed"), new_table_path(spark, "merge")
+    trips = L.read_table(spark, f"{data_root}/sf0.001", "trips")
+    trips.repartition(6).write.parquet(f"{folder}/trips.parquet")
+    assert streams.stream_trip_merge(spark, folder, job).count() == trips.select("trip_id").distinct().count()
+    assert len(committed_batches(f"{job}/table")) == 1
