@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from tessella.functions.geometry import edges_of
+from tessella.operators import knn
 from tessella.operators.groups import sorted_lists
 from tessella.operators.join import shape_strips
 from tessella.session import new_table_path
@@ -51,3 +52,18 @@ def test_small_files_of_a_feed_share_a_batch(spark, data_root):
     trips.repartition(6).write.parquet(f"{folder}/trips.parquet")
     assert streams.stream_trip_merge(spark, folder, job).count() == trips.select("trip_id").distinct().count()
     assert len(committed_batches(f"{job}/table")) == 1
+
+
+def test_denser_lines_are_sought_in_a_smaller_radius(spark, monkeypatch):
+    reach = []
+    pairs = knn.J.box_pairs
+
+    def noted(queries, *args, **options):
+        reach.append(queries.select((F.col("l_xmax") - F.col("l_xmin")) / 2).first()[0])
+        return pairs(queries, *args, **options)
+
+    monkeypatch.setattr(knn.J, "box_pairs", noted)
+    points = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 1.0)], "qid long, qx double, qy double")
+    lines = spark.range(10_000).selectExpr("id as lid", "id % 100 / 100 as x1", "id div 100 / 100 as y1").selectExpr("*", "x1 + 0.001 as x2", "y1 as y2")
+    got = knn.knn_join_lines(spark, points, lines, 1, qid="qid", lid="lid", start_radius=0.5).collect()
+    assert {(r.qid, r.lid) for r in got} == {(1, 0), (2, 9999)} and reach[0] < 0.05
