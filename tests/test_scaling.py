@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from tessella.functions.geometry import edges_of
+from tessella.functions.sql import register_spatial_sql
 from tessella.operators import knn
 from tessella.operators.groups import sorted_lists
 from tessella.operators.join import shape_strips
@@ -67,3 +68,11 @@ def test_denser_lines_are_sought_in_a_smaller_radius(spark, monkeypatch):
     lines = spark.range(10_000).selectExpr("id as lid", "id % 100 / 100 as x1", "id div 100 / 100 as y1").selectExpr("*", "x1 + 0.001 as x2", "y1 as y2")
     got = knn.knn_join_lines(spark, points, lines, 1, qid="qid", lid="lid", start_radius=0.5).collect()
     assert {(r.qid, r.lid) for r in got} == {(1, 0), (2, 9999)} and reach[0] < 0.05
+
+
+def test_near_an_edge_means_nearer_than_the_limit(spark):
+    register_spatial_sql(spark)
+    edges = "array(named_struct('x1', 0D, 'y1', 0D, 'x2', 3D, 'y2', 4D), named_struct('x1', 9D, 'y1', 9D, 'x2', 9D, 'y2', 9D))"
+    spots = "(4D, 4D), (3D, 5D), (-0.5D, 0D), (9D, 8.5D), (6D, 6D), (1.5D, 2D)"
+    rows = spark.sql(f"SELECT st_edgeswithin({edges}, st_point(x, y), 1D), st_edgesdistance({edges}, st_point(x, y)) < 1 FROM VALUES {spots} AS t(x, y)").collect()
+    assert [r[0] for r in rows] == [r[1] for r in rows] and {r[0] for r in rows} == {True, False}
