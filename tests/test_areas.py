@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessella.operators import borders
 from tessella.plans import areas, stats
+from tessella.session import new_table_path
 from tessella.sources import layers as L
 from tests import brute
 
@@ -150,3 +151,25 @@ def test_significance_equals_shuffled_labels(spark, data_root):
     share = 2 * sum(labels) * (len(labels) - sum(labels)) / (len(labels) * (len(labels) - 1))
     for k, r in enumerate(got):
         assert (r.expected_pairs, r.p_value) == (pytest.approx(share * len(near[k])), pytest.approx(more[k] / 400, abs=0.09))
+
+
+def test_labels_are_dealt_once_and_by_several_tasks(spark, monkeypatch):
+    rows, tasks = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    deal = stats.dealt_labels
+
+    def counted(labelled, *args):
+        def count(batches):
+            kept = list(batches)
+            found = sum(b.num_rows for b in kept)
+            rows.add(found)
+            tasks.add(found > 0)
+            yield from kept
+
+        return deal(labelled, *args).mapInArrow(count, "_pos long, x double, y double, labels binary")
+
+    monkeypatch.setattr(stats, "dealt_labels", counted)
+    folder = new_table_path(spark, "places")
+    places = spark.range(200).selectExpr("id as place_id", "id % 20 / 10 as lon", "id div 20 / 10 as lat", "if(id % 3 = 0, 'school', 'clinic') as category")
+    places.write.parquet(f"{folder}/places.parquet")
+    assert len(stats.colocation_significance(spark, folder, relabellings=9).collect()) == 10
+    assert rows.value == 200 and tasks.value > 1
