@@ -147,40 +147,59 @@ def great_circle_km(lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2:
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1)))
 
 
+def _odd_crossings(at: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Even-odd test of points (x, y) against all edges."""
+    c, d = edges[:, :2], edges[:, 2:]
+    spans = (c[:, 1] > at[:, 1:]) != (d[:, 1] > at[:, 1:])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        right = at[:, :1] < c[:, 0] + (at[:, 1:] - c[:, 1]) * (d[:, 0] - c[:, 0]) / (d[:, 1] - c[:, 1])
+    return (spans & right).sum(axis=1) % 2 == 1
+
+
+def _counted_km(start: np.ndarray, end: np.ndarray) -> float:
+    km = great_circle_km(*start.T, *end.T)
+    return float(km[km >= LEAST_KM].sum())
+
+
+def _cut_length(a: np.ndarray, way: np.ndarray, edges: np.ndarray, near: np.ndarray) -> float:
+    """Kilometres inside of one segment, from ``a`` along ``way``, that may meet the ``near`` ones of the edges."""
+    c, d, size = near[:, :2], near[:, 2:], float(np.hypot(*way))
+    s, q = d - c, c - a
+    cross = way[0] * s[:, 1] - way[1] * s[:, 0]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t, u = (q[:, 0] * s[:, 1] - q[:, 1] * s[:, 0]) / cross, (q[:, 0] * way[1] - q[:, 1] * way[0]) / cross
+    cuts = [0.0, 1.0, *t[(cross != 0) & (u >= -1e-9) & (u <= 1 + 1e-9)].tolist()]
+    for p in (q, d - a):  # ends of edges that lie on the line
+        on = np.abs(way[0] * p[:, 1] - way[1] * p[:, 0]) / size <= ON_EDGE
+        cuts += (p[on] @ way / size**2).tolist()
+    cuts = np.unique(np.clip(cuts, 0.0, 1.0))
+    middle = a + ((cuts[:-1] + cuts[1:]) / 2)[:, None] * way
+    p = middle[:, None] - c
+    along = np.clip((p * s).sum(axis=2) / np.maximum((s**2).sum(axis=1), 1e-300), 0, 1)
+    on = (np.hypot(*np.moveaxis(p - along[:, :, None] * s, 2, 0)) <= ON_EDGE).any(axis=1)
+    steps = np.diff(np.r_[False, _odd_crossings(middle, edges) | on, False].astype(int))  # neighbouring parts make one
+    return _counted_km(*(a + cuts[np.flatnonzero(steps == way_)][:, None] * way for way_ in (1, -1)))
+
+
 def length_inside(line: np.ndarray, edges: np.ndarray) -> float:
-    """Kilometres of a line (vertices) inside a polygon or on its edges (x1, y1, x2, y2)."""
-    total, c, d = 0.0, edges[:, :2], edges[:, 2:]
-    side = d - c
-    for a, b in zip(line[:-1], line[1:], strict=True):
-        way, size = b - a, float(np.hypot(*(b - a)))
-        if size == 0:
-            continue
+    """Kilometres of a line (vertices) inside a polygon or on its edges (x1, y1, x2, y2).
+
+    Most segments are nowhere near an edge and lie inside or outside as a
+    whole: these are settled together, and only the others are cut.
+    """
+    total, moved = 0.0, (line[:-1] != line[1:]).any(axis=1)
+    starts, ends = line[:-1][moved], line[1:][moved]
+    lows, highs = np.minimum(edges[:, :2], edges[:, 2:]), np.maximum(edges[:, :2], edges[:, 2:])
+    at_once = max(1, (1 << 18) // max(1, len(edges)))
+    for i in range(0, len(starts), at_once):
+        a, b = starts[i : i + at_once], ends[i : i + at_once]
         low, high = np.minimum(a, b) - ON_EDGE, np.maximum(a, b) + ON_EDGE
-        near = ((np.maximum(c, d) >= low) & (np.minimum(c, d) <= high)).all(axis=1)
-        cuts = [0.0, 1.0]
-        if near.any():
-            s, q = side[near], c[near] - a
-            cross = way[0] * s[:, 1] - way[1] * s[:, 0]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                t, u = (q[:, 0] * s[:, 1] - q[:, 1] * s[:, 0]) / cross, (q[:, 0] * way[1] - q[:, 1] * way[0]) / cross
-            cuts += t[(cross != 0) & (u >= -1e-9) & (u <= 1 + 1e-9)].tolist()
-            for p in (q, d[near] - a):  # ends of edges that lie on the line
-                on = np.abs(way[0] * p[:, 1] - way[1] * p[:, 0]) / size <= ON_EDGE
-                cuts += (p[on] @ way / size**2).tolist()
-        cuts = np.unique(np.clip(cuts, 0.0, 1.0))
-        middle = a + ((cuts[:-1] + cuts[1:]) / 2)[:, None] * way
-        spans = (c[:, 1] > middle[:, 1:]) != (d[:, 1] > middle[:, 1:])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            right = middle[:, :1] < c[:, 0] + (middle[:, 1:] - c[:, 1]) * side[:, 0] / side[:, 1]
-        inside = (spans & right).sum(axis=1) % 2 == 1
-        if near.any():
-            p = middle[:, None] - c[near]
-            along = np.clip((p * side[near]).sum(axis=2) / np.maximum((side[near] ** 2).sum(axis=1), 1e-300), 0, 1)
-            inside |= (np.hypot(*np.moveaxis(p - along[:, :, None] * side[near], 2, 0)) <= ON_EDGE).any(axis=1)
-        steps = np.diff(np.r_[False, inside, False].astype(int))  # neighbouring parts make one
-        start, end = (a + cuts[np.flatnonzero(steps == way_)][:, None] * way for way_ in (1, -1))
-        km = great_circle_km(*start.T, *end.T)
-        total += float(km[km >= LEAST_KM].sum())
+        near = (highs[:, 0] >= low[:, :1]) & (lows[:, 0] <= high[:, :1]) & (highs[:, 1] >= low[:, 1:]) & (lows[:, 1] <= high[:, 1:])
+        alone = ~near.any(axis=1)
+        start, way = a[alone], (b - a)[alone]
+        inside = _odd_crossings(start + 0.5 * way, edges)
+        total += _counted_km(start[inside], (start + way)[inside])
+        total += sum(_cut_length(a[k], b[k] - a[k], edges, edges[near[k]]) for k in np.flatnonzero(~alone).tolist())
     return total
 
 

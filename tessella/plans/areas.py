@@ -36,8 +36,10 @@ def state_outlines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def county_road_length(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kilometres of road in each county by road class, every line cut at the county borders."""
-    roads = L.road_lines(L.read_table(spark, sf_dir, "roads"), "mtfcc")
-    counties = L.county_shapes(L.read_table(spark, sf_dir, "counties"))
+    # Cutting a road is much work for its few bytes, so the roads are dealt to all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    roads = L.road_lines(L.read_table(spark, sf_dir, "roads").repartition(tasks, "road_id"), "mtfcc")
+    counties = stored(L.county_shapes(L.read_table(spark, sf_dir, "counties")).select("geoid", "edges", "xmin", "ymin", "xmax", "ymax"), "county_edges")
     km = B.lengths_in_shapes(roads, counties, ["road_id", "mtfcc"], "geoid")
     return km.groupBy("geoid", "mtfcc").agg(F.count("*").alias("roads"), F.sum("km").alias("length_km"))
 

@@ -2,6 +2,7 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,16 @@ def test_a_road_on_a_border_counts_on_both_sides(spark):
     assert {(r.id, r.k): r.km for r in got.collect()} == pytest.approx(want)
 
 
+def test_segments_far_from_a_border_are_measured_together(monkeypatch):
+    calls = []
+    measure = borders.great_circle_km
+    monkeypatch.setattr(borders, "great_circle_km", lambda *ends: calls.append(1) or measure(*ends))
+    square = np.array([(0.0, 0.0, 9.0, 0.0), (9.0, 0.0, 9.0, 9.0), (9.0, 9.0, 0.0, 9.0), (0.0, 9.0, 0.0, 0.0)])
+    line = np.column_stack([np.linspace(1, 10, 901), np.full(901, 5.0)])
+    want = sum(great_circle(a, b) for a, b in zip(line[:800].tolist(), line[1:801].tolist()))
+    assert borders.length_inside(line, square) == pytest.approx(want) and len(calls) < 10
+
+
 def test_density_of_neighbours(spark, data_root):
     sf = f"{data_root}/sf0.01"
     got = {r.geoid: r for r in areas.county_place_autocorrelation(spark, sf).collect()}
