@@ -9,7 +9,7 @@ from tessella.functions.geometry import edges_of
 from tessella.functions.sql import register_spatial_sql
 from tessella.operators import knn
 from tessella.operators.groups import sorted_lists
-from tessella.operators.join import shape_strips
+from tessella.operators.join import clear_stretch, join_points_to_shapes, shape_strips
 from tessella.session import new_table_path
 from tessella.sources import layers as L
 from tessella.streaming import trips as streams
@@ -34,6 +34,18 @@ def test_strips_of_a_slanting_shape_are_narrow(spark):
     assert len(widths) > 10 and max(widths) < 0.1
 
 
+def test_points_well_inside_a_shape_need_no_edges(spark):
+    ring = lambda a, b: [{"x": x, "y": y} for x, y in [(a, a), (b, a), (b, b), (a, b), (a, a)]]
+    shape = spark.createDataFrame([(1, 0.0, 0.0, 9.0, 9.0, [[ring(0.0, 9.0), ring(1.0, 3.0)]])], "id long, xmin double, ymin double, xmax double, ymax double, parts array<array<array<struct<x:double,y:double>>>>")
+    shape = shape.withColumn("edges", edges_of(F.col("parts"))).drop("parts")
+    found = shape_strips(shape, "id").select(clear_stretch().alias("c")).select("c.x0", "c.x1").collect()
+    assert len(found) == 1 and abs(found[0].x0 - 3) < 1e-9 and abs(found[0].x1 - 9) < 1e-9
+    points = spark.range(0, 400).selectExpr("id % 20 / 2D as x", "id div 20 / 2D as y")
+    inside = {(r.x, r.y) for r in join_points_to_shapes(points, shape, "id").collect()}
+    halves = [i / 2 for i in range(20)]
+    assert inside == {(x, y) for x in halves for y in halves if x <= 9 and y <= 9 and not (1 < x < 3 and 1 < y < 3)}
+
+
 def test_lists_compute_their_pairs_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
