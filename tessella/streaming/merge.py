@@ -35,10 +35,11 @@ def _one_per_trip(df: DataFrame, rank: F.Column) -> DataFrame:
     """The row of greatest ``rank`` per trip_id. Of several, the one with the
     fewest nulls, so a damaged re-send never replaces a whole row, then the
     greatest by its columns from left to right: the order of rows and the cut
-    into batches make no difference."""
+    into batches make no difference. Few trips have several rows, so rows are
+    sorted and compared only after the shuffle."""
     filled = sum((F.col(c).isNotNull().cast("int") for c in df.columns), F.lit(0))
     best = F.max(F.struct(rank.alias("_rank"), filled.alias("_filled"), F.struct(*df.columns).alias("_row")))
-    return df.groupBy("trip_id").agg(best.alias("_best")).select("_best._row.*")
+    return df.repartition("trip_id").groupBy("trip_id").agg(best.alias("_best")).select("_best._row.*")
 
 
 def committed_batches(table: str) -> set[int]:

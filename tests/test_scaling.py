@@ -1,6 +1,7 @@
 """Work that must not grow faster than its input."""
 
 import math
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tessella.operators.join import clear_stretch, join_points_to_shapes, shape_
 from tessella.session import new_table_path
 from tessella.sources import layers as L
 from tessella.streaming import trips as streams
-from tessella.streaming.merge import committed_batches
+from tessella.streaming.merge import committed_batches, latest_version
+from tests.test_plans import plan
 
 
 def test_long_outline_is_read_once(spark):
@@ -88,3 +90,8 @@ def test_near_an_edge_means_nearer_than_the_limit(spark):
     spots = "(4D, 4D), (3D, 5D), (-0.5D, 0D), (9D, 8.5D), (6D, 6D), (1.5D, 2D)"
     rows = spark.sql(f"SELECT st_edgeswithin({edges}, st_point(x, y), 1D), st_edgesdistance({edges}, st_point(x, y)) < 1 FROM VALUES {spots} AS t(x, y)").collect()
     assert [r[0] for r in rows] == [r[1] for r in rows] and {r[0] for r in rows} == {True, False}
+
+
+def test_versions_of_trips_are_sorted_once(spark, data_root):
+    trips = L.read_table(spark, f"{data_root}/sf0.001", "trips")
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan(latest_version(trips)), re.M)) == 1
