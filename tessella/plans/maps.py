@@ -119,19 +119,15 @@ def swath_value_map(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     return pix
 
 
-def _road_outline_segments(spark, sf_dir) -> DataFrame:
-    o = L.road_outlines(L.read_table(spark, sf_dir, "roads"))
-    return o.select("road_id", F.explode("edges").alias("e")).select("road_id", "e.*")
-
-
 def road_scatter_map(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Road corridor outlines on the US map, saved as PNG and as SVG."""
-    segs = _road_outline_segments(spark, sf_dir)
+    outlines = stored(L.road_outlines(L.read_table(spark, sf_dir, "roads")).drop("edges"), "road_outlines")
+    segs = outlines.select(F.explode(G.edges_of(F.col("parts"))).alias("e")).select("e.*")
     pix = R.outline_pixels(segs, US_GRID).select("px", "py", R.pack_argb(F.lit(255), F.lit(80), F.lit(80), F.lit(80)).alias("argb")).persist()
     folder = _out_dir(spark, "road_scatter_map", out_dir)
     img = render_images(pix, US_GRID.w, US_GRID.h).withColumn("_name", F.lit("road_scatter_map.png"))
     write_files(img, folder, "_name", "png").collect()
-    elements = road_svg_elements(spark, sf_dir).withColumn("document", F.lit("road_scatter_map"))
+    elements = stored(road_svg_elements(outlines), "road_elements").withColumn("document", F.lit("road_scatter_map"))
     write_svg(elements, "road_id", {"road_scatter_map": (0, 0, US_GRID.w, US_GRID.h)}, folder)
     return pix
 
@@ -190,9 +186,8 @@ def heat_map_tiled_stitched(spark: SparkSession, sf_dir: str, out_dir: str | Non
     return img
 
 
-def road_svg_elements(spark: SparkSession, sf_dir: str) -> DataFrame:
+def road_svg_elements(outlines: DataFrame) -> DataFrame:
     """Road corridor polygons as SVG path elements in US-map screen space."""
-    o = L.road_outlines(L.read_table(spark, sf_dir, "roads"))
     g = US_GRID
 
     def sx(v):
@@ -208,14 +203,14 @@ def road_svg_elements(spark: SparkSession, sf_dir: str) -> DataFrame:
     px1 = F.floor((F.col("xmax") - g.xmin) / g.span_x * g.w)
     py0 = F.floor((F.col("ymin") - g.ymin) / g.span_y * g.h)
     py1 = F.floor((F.col("ymax") - g.ymin) / g.span_y * g.h)
-    return o.select("road_id", el.alias("element"), px0.alias("px0"), px1.alias("px1"), py0.alias("py0"), py1.alias("py1"))
+    return outlines.select("road_id", el.alias("element"), px0.alias("px0"), px1.alias("px1"), py0.alias("py0"), py1.alias("py1"))
 
 
 def _write_road_svg(spark, sf_dir, folder: str) -> tuple[DataFrame, DataFrame]:
     """Save the road map whole and as 4 x 4 tiles; returns the written files, and the elements with their tiles.
 
     An element that overlaps several tiles is drawn in each."""
-    el = stored(road_svg_elements(spark, sf_dir), "road_elements")
+    el = stored(road_svg_elements(L.road_outlines(L.read_table(spark, sf_dir, "roads"))), "road_elements")
     tw, th = US_GRID.w // 4, US_GRID.h // 4
 
     def tiles(low: str, high: str, side: int) -> F.Column:

@@ -11,6 +11,7 @@ from tessella.functions.sql import register_spatial_sql
 from tessella.operators import knn
 from tessella.operators.groups import sorted_lists
 from tessella.operators.join import clear_stretch, join_points_to_shapes, shape_strips
+from tessella.plans import maps
 from tessella.session import new_table_path
 from tessella.sources import layers as L
 from tessella.streaming import trips as streams
@@ -95,3 +96,16 @@ def test_near_an_edge_means_nearer_than_the_limit(spark):
 def test_versions_of_trips_are_sorted_once(spark, data_root):
     trips = L.read_table(spark, f"{data_root}/sf0.001", "trips")
     assert len(re.findall(r"^\(\d+\) Sort\b", plan(latest_version(trips)), re.M)) == 1
+
+
+def test_a_road_map_reads_the_roads_once(spark, data_root, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    roads = L.read_table(spark, f"{data_root}/sf0.001", "roads")
+    monkeypatch.setattr(L, "read_table", lambda *_: roads.mapInArrow(count, roads.schema))
+    assert maps.road_scatter_map(spark, "").count() > 0 and seen.value == roads.count()
