@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessella.functions.geometry import edges_of
 from tessella.functions.sql import register_spatial_sql
 from tessella.operators import knn
+from tessella.operators.counts import count_points_in_boxes
 from tessella.operators.groups import sorted_lists
 from tessella.operators.join import clear_stretch, join_points_to_shapes, shape_strips
 from tessella.plans import maps
@@ -93,6 +94,24 @@ def test_near_an_edge_means_nearer_than_the_limit(spark):
     assert [r[0] for r in rows] == [r[1] for r in rows] and {r[0] for r in rows} == {True, False}
 
 
+def test_points_in_boxes_are_counted_without_pairs(spark):
+    seen = spark.range(3000).selectExpr("id % 7 as hour", "id % 60 / 4D as x", "id div 60 / 4D as y")
+    boxes = spark.range(400).selectExpr("id as box", "id % 20 / 4D as xmin", "id div 20 / 4D as ymin", "id % 20 / 4D + id % 3 as xmax", "id div 20 / 4D + id % 5 as ymax")
+    counted = count_points_in_boxes(seen, boxes, "box", "hour", groups=3)
+    points, want = seen.collect(), {}
+    for b in boxes.collect():
+        for p in points:
+            if b.xmin <= p.x <= b.xmax and b.ymin <= p.y <= b.ymax:
+                want[b.box, p.hour] = want.get((b.box, p.hour), 0) + 1
+    assert {(r.box, r.hour): r.n for r in counted.collect()} == want
+
+
+def test_hourly_counts_join_no_pickups_with_rectangles(spark):
+    trips = spark.createDataFrame([], streams.TRIP_SCHEMA)
+    rects = spark.createDataFrame([], "zcta string, xmin double, ymin double, xmax double, ymax double")
+    assert "Join" not in plan(streams.zip_hour_counts(trips, rects, 2))
+
+
 def test_versions_of_trips_are_sorted_once(spark, data_root):
     trips = L.read_table(spark, f"{data_root}/sf0.001", "trips")
     assert len(re.findall(r"^\(\d+\) Sort\b", plan(latest_version(trips)), re.M)) == 1
