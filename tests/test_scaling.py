@@ -10,9 +10,10 @@ from tessella.functions.geometry import edges_of
 from tessella.functions.sql import register_spatial_sql
 from tessella.operators import knn
 from tessella.operators.counts import count_points_in_boxes
+from tessella.operators.covers import covering_shapes
 from tessella.operators.groups import sorted_lists
 from tessella.operators.join import clear_stretch, join_points_to_shapes, shape_strips
-from tessella.plans import maps
+from tessella.plans import joins, maps
 from tessella.session import new_table_path
 from tessella.sources import layers as L
 from tessella.streaming import trips as streams
@@ -128,3 +129,20 @@ def test_a_road_map_reads_the_roads_once(spark, data_root, monkeypatch):
     roads = L.read_table(spark, f"{data_root}/sf0.001", "roads")
     monkeypatch.setattr(L, "read_table", lambda *_: roads.mapInArrow(count, roads.schema))
     assert maps.road_scatter_map(spark, "").count() > 0 and seen.value == roads.count()
+
+
+def test_flows_make_no_row_for_each_end_and_landmark(spark, data_root):
+    assert "Join" not in plan(joins.trip_landmark_flows(spark, f"{data_root}/sf0.001"))
+
+
+def test_lists_of_covering_shapes_equal_the_join(spark):
+    ring = lambda a, b: [{"x": x, "y": y} for x, y in [(a, a), (b, a), (b + 1, b), (a, b), (a, a)]]
+    rows = [(i, float(i), float(i), i + 4.0, i + 3.0, [[ring(float(i), i + 3.0), ring(i + 1.0, i + 2.0)]]) for i in range(6)]
+    shapes = spark.createDataFrame(rows, "id long, xmin double, ymin double, xmax double, ymax double, parts array<array<array<struct<x:double,y:double>>>>")
+    shapes = shapes.withColumn("edges", edges_of(F.col("parts"))).drop("parts")
+    points = spark.range(900).selectExpr("id % 30 / 3D as x", "id div 30 / 3D as y", "id as spot")
+    want = {}
+    for r in join_points_to_shapes(points, shapes, "id").collect():
+        want.setdefault(r.spot, set()).add(r.id)
+    got = covering_shapes(points, shapes, "id", "x", "y", "over", 3).collect()
+    assert {r.spot: set(r.over) for r in got} == want and sum(len(r.over) for r in got) == sum(map(len, want.values()))
