@@ -13,7 +13,6 @@ All arithmetic is on whole numbers: a share is in billionths.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,39 +21,65 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessella.llm.text import byte_texts, stored
+from tessella.llm.text import stored
 
 #: A to Z lower-cased, everything else in ASCII to white space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 #: Sources and terms along the sides of a cell, on average.
 SOURCES_IN_CELL, TERMS_IN_CELL = 32, 20_000
-#: Counts that a task holds before it hands them on.
-COUNTS_AT_ONCE = 500_000
+#: Bytes of text whose terms a task counts at once.
+COUNTS_AT_ONCE = 32 << 20
+
+
+def letters_only(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with its texts lower-cased and all that is no part of a term turned to spaces."""
+    text = batch["text"]
+    valid, offsets, data = text.buffers()
+    data = pa.py_buffer(data.to_pybytes().translate(LETTERS) if data else b"")
+    return batch.set_column(batch.schema.get_field_index("text"), "text", pa.Array.from_buffers(text.type, len(text), [valid, offsets, data], offset=text.offset))
+
+
+def count_block(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Counts of the terms in some documents, as ``count_terms`` returns them.
+
+    Documents are put in order of lang and source, so that one sort of all
+    (term, document) numbers brings the occurrences of each count together.
+    """
+    docs = pa.Table.from_batches(block).sort_by([("lang", "ascending"), ("source", "ascending")]).combine_chunks()
+    lang, source, text = (docs[c].chunk(0) for c in ("lang", "source", "text"))
+    words = pc.ascii_split_whitespace(text)
+    terms = pc.list_flatten(words).dictionary_encode()
+    found = np.sort(terms.indices.to_numpy().astype(np.int64) * len(docs) + pc.list_parent_indices(words).to_numpy())
+    term, doc = np.divmod(found, len(docs))
+    sources = source.dictionary_encode()
+    group = lang.dictionary_encode().indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(group[doc], prepend=-1))
+    n = np.diff(first, append=len(found))
+    with_term = np.add.reduceat(np.diff(found, prepend=-1) > 0, first, dtype=np.int64)
+    columns = [lang.take(pa.array(doc[first])), source.take(pa.array(doc[first])), terms.dictionary.take(pa.array(term[first])), pa.array(n), pa.array(with_term)]
+    counts = pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+    return counts.filter(pc.not_equal(counts["term"], ""))
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
     """Occurrences ``n`` of each term and documents ``docs`` that have it, by lang and source: one row or more for each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, documents = defaultdict(Counter), defaultdict(Counter)
-
-        def rows() -> pa.RecordBatch:
-            keys = [(*group, term, n, documents[group][term]) for group, terms in counts.items() for term, n in terms.items()]
-            columns = zip(*keys, strict=True) if keys else [[]] * 5
-            types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            counts.clear()
-            documents.clear()
-            return pa.RecordBatch.from_arrays([a.cast(pa.string()) for a in arrays[:3]] + arrays[3:], ["lang", "source", "term", "n", "docs"])
-
-        for batch in batches:
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), byte_texts(batch["text"]), strict=True):
-                words = Counter(text.translate(LETTERS).split())
-                counts[lang, source].update(words)
-                documents[lang, source].update(words.keys())
-            if sum(map(len, counts.values())) > COUNTS_AT_ONCE:
-                yield rows()
-        yield rows()
+        block, size = [], 0
+        for batch in map(letters_only, batches):
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+            start = 0
+            while start < len(ends):
+                before = ends[start - 1] if start else 0
+                stop = min(int(np.searchsorted(ends, before + COUNTS_AT_ONCE - size)) + 1, len(ends))
+                block.append(batch.slice(start, stop - start))
+                size += int(ends[stop - 1] - before)
+                start = stop
+                if size >= COUNTS_AT_ONCE:
+                    yield count_block(block)
+                    block, size = [], 0
+        if block:
+            yield count_block(block)
 
     return docs.mapInArrow(run, "lang string, source string, term string, n long, docs long")
 

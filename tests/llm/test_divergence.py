@@ -62,6 +62,15 @@ def test_odd_rows(spark):
     assert ("de", "a", "pair", "b", 0, 1) in got and ("en", "empty", "pair", "a") in {r[:4] for r in got}
 
 
+def test_terms_are_counted_in_blocks_of_text(spark, monkeypatch):
+    """However many long documents come at once, a task counts a bounded part of them at a time."""
+    monkeypatch.setattr(divergence, "COUNTS_AT_ONCE", 1_000)
+    docs = spark.createDataFrame([("Fox, fox " * 30 + "é", "en", "a")] * 40 + [(None, "en", "a"), ("", "en", "b"), (" 1 ", "en", "b")], "text string, lang string, source string").coalesce(1)
+    rows = [r for r in divergence.count_terms(docs).collect() if r.term == "fox"]
+    assert len(rows) > 5 and max(r.docs for r in rows) <= 5
+    assert sum(r.n for r in rows) == 40 * 60 and sum(r.docs for r in rows) == 40
+
+
 def test_empty_table(spark):
     assert result(spark, []) == []
 
